@@ -131,8 +131,8 @@ def user_features(events: DataFrame, top: Sequence[int] | None = None, top_n: in
     aggs.append(F.count_if(purchase & other).alias("_c_other"))
     per_user = ev.groupBy("user_id").agg(*aggs)
 
-    latest = ev.agg(F.max("ts").alias("_latest"))
-    per_user = per_user.crossJoin(F.broadcast(latest))
+    # the latest event of the whole input, kept in the plan as a scalar subquery
+    per_user = per_user.withColumn("_latest", ev.agg(F.max("ts")).scalar())
 
     def share(num: str, den: str, decimals: int) -> Column:
         if job:

@@ -199,10 +199,12 @@ def max_purchases(events: DataFrame) -> DataFrame:
     """Most purchase rows by one user and within one session."""
     purchases = events.where(is_type("purchase")).select("user_id", "user_session")
     per_user = (purchases.where(F.col("user_id").isNotNull()).groupBy("user_id").count()
-                .agg(F.max("count").alias("max_per_user")))
+                .agg(F.max("count")))
     per_session = (purchases.where(F.col("user_session").isNotNull()).groupBy("user_session")
-                   .count().agg(F.max("count").alias("max_per_session")))
-    return per_user.crossJoin(per_session)
+                   .count().agg(F.max("count")))
+    one = purchases.sparkSession.range(1)
+    return one.select(per_user.scalar().alias("max_per_user"),
+                      per_session.scalar().alias("max_per_session"))
 
 
 def daily_purchases(events: DataFrame) -> DataFrame:

@@ -99,3 +99,68 @@ def test_larger_eps_never_adds_noise(spark, sf001):
     large = dbscan(pts, 0.4).withColumnRenamed("cluster", "c2")
     bad = small.join(large, "user_id").where((F.col("c1") != -1) & (F.col("c2") == -1)).count()
     assert bad == 0
+
+
+from clickseg.operators import evaluation as EV
+from clickseg.operators import knee as KN
+
+
+def test_scores_on_four_points(spark):
+    pts = spark.createDataFrame([(1, 0.0, 0.0, 0.0, 0), (2, 1.0, 0.0, 0.0, 0),
+                                 (3, 4.0, 0.0, 0.0, 1), (4, 5.0, 0.0, 0.0, 1)],
+                                "user_id bigint, pc1 double, pc2 double, pc3 double, cluster int")
+    assert abs(EV.silhouette(pts).first()["silhouette"] - 0.746032) < 1e-6
+    assert abs(EV.calinski_harabasz(pts).first()["calinski_harabasz"] - 32) < 1e-9
+    assert abs(EV.davies_bouldin(pts).first()["davies_bouldin"] - 0.25) < 1e-9
+
+
+def curve_of(spark, values):
+    return spark.createDataFrame(list(enumerate(map(float, values))), "position bigint, k_distance double")
+
+
+def test_knee_fixture(spark):
+    out = {r["sensitivity"]: r for r in KN.knee_radius(
+        curve_of(spark, [1, 2, 3, 4, 5, 10, 15, 20, 40, 100]), (0.5, 1.0, 10.0)).collect()}
+    assert (out[0.5]["position"], out[0.5]["radius"]) == (7, 20.0)
+    assert (out[1.0]["position"], out[1.0]["radius"]) == (7, 20.0)
+    assert out[10.0]["position"] is None and out[10.0]["radius"] is None
+    flat = KN.knee_radius(curve_of(spark, [3, 3, 3, 3])).collect()
+    assert all(r["position"] is None for r in flat)
+
+
+def brute_knee(x, s):
+    n = len(x)
+    if n < 3 or x[-1] == x[0]:
+        return None
+    y = [(v - x[0]) / (x[-1] - x[0]) for v in x]
+    d = [(1 - y[n - 1 - i]) - i / (n - 1) for i in range(n)]
+    is_max = [0 < i < n - 1 and d[i - 1] <= d[i] >= d[i + 1] for i in range(n)]
+    is_min = [0 < i < n - 1 and d[i - 1] >= d[i] <= d[i + 1] for i in range(n)]
+    first = next((i for i in range(n) if is_max[i]), None)
+    if first is None:
+        return None
+    m, t = None, None
+    for i in range(first, n - 1):
+        if is_max[i]:
+            m, t = i, d[i] - s / (n - 1)
+        if is_min[i]:
+            t = 0.0
+        if d[i + 1] < t:
+            return n - 1 - m
+    return None
+
+
+@pytest.mark.parametrize("seed", [3, 4, 5])
+def test_knee_equals_walk(spark, seed):
+    rng = np.random.default_rng(seed)
+    x = np.sort(np.round(np.exp(rng.normal(0, 1, size=300)), 3)).tolist()
+    got = {r["sensitivity"]: r["position"] for r in KN.knee_radius(curve_of(spark, x), (0.5, 1.0), bucket=64).collect()}
+    for s in (0.5, 1.0):
+        assert got[s] == brute_knee(x, s)
+
+
+def test_curve_positions(spark):
+    kd = spark.createDataFrame([(i, float(v)) for i, v in enumerate([5, 1, 3, 3, 2])],
+                               "user_id bigint, k_distance double")
+    rows = KN.k_distance_curve(kd.repartition(3)).orderBy("position").collect()
+    assert [(r.position, r.k_distance) for r in rows] == [(0, 1), (1, 2), (2, 3), (3, 3), (4, 5)]
