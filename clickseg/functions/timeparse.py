@@ -7,31 +7,48 @@ from pyspark.sql import functions as F
 
 # The tracker writes event times as text such as "2025-03-01 00:00:18 UTC".
 EVENT_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
 
 # Parts of the day by hour: [6,12) morning, [12,18) afternoon, [18,24)
 # evening; every other hour, and a missing one, is night.
 PERIODS = ("morning", "afternoon", "evening", "night")
 
 
+def _field(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).cast("int")
+
+
 def parse_event_time(text: Column) -> Column:
     """TIMESTAMP from the tracker's text, NULL for missing or junk text.
 
-    The shape is checked first, so only real calendar values reach the
-    parser; impossible dates such as Feb 30 come back NULL instead of raising.
+    The shape is checked first and the fields are assembled in UTC, so the
+    result does not depend on the session time zone, and impossible dates
+    such as Feb 30 or hour 25 come back NULL instead of raising.
     """
-    return F.when(text.rlike(EVENT_TIME_REGEX),
-                  F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
+    built = F.try_make_timestamp(
+        years=_field(text, 1, 4), months=_field(text, 6, 2), days=_field(text, 9, 2),
+        hours=_field(text, 12, 2), mins=_field(text, 15, 2),
+        secs=_field(text, 18, 2).cast("decimal(8,6)"), timezone=F.lit("UTC"))
+    return F.when(text.rlike(EVENT_TIME_REGEX), built)
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour 0-23 of a timestamp in UTC, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int")
 
 
 def weekday_sunday0(ts: Column) -> Column:
-    """Weekday with Sunday = 0 through Saturday = 6."""
-    return F.dayofweek(ts) - 1
+    """UTC weekday with Sunday = 0 through Saturday = 6."""
+    return F.dayofweek(utc_date(ts)) - 1
 
 
 def weekday_monday0(ts: Column) -> Column:
-    """Weekday with Monday = 0 through Sunday = 6."""
-    return F.weekday(ts)
+    """UTC weekday with Monday = 0 through Sunday = 6."""
+    return F.weekday(utc_date(ts))
 
 
 def time_period(hour: Column) -> Column:

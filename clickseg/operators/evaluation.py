@@ -224,3 +224,37 @@ def eps_sweep(pts: DataFrame, candidates: Sequence[float], min_samples: int = 4,
         "eps double, clusters bigint, noise_share double, silhouette double, "
         "calinski_harabasz double, davies_bouldin double, chosen boolean")
     return table, labels
+
+
+def approx_silhouette(labelled: DataFrame, coords: Sequence[str] = COORDS, id_col: str = "user_id",
+                      exact_limit: int = BROADCAST_LIMIT, points_sample: int = 40_000,
+                      reference_cap: int = 200_000, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Mean silhouette over all non-noise points, exact or estimated.
+
+    Up to `exact_limit` points it is exact. Above, a seeded uniform sample of
+    about `points_sample` points is scored against per-cluster reference
+    samples (each cluster sampled uniformly, at most `reference_cap` points
+    in all), so the cost no longer grows with the number of users and no
+    pair becomes a row.
+    """
+    spark = labelled.sparkSession
+    points = drop_noise(labelled)
+    n, k = _counts(points)
+    schema = "points bigint, clusters bigint, silhouette double"
+    if not (2 <= k < n):
+        return spark.createDataFrame([(n, k, None)], schema)
+    if n <= exact_limit:
+        mean = silhouette_values(points, points, coords, id_col, exact_limit).agg(F.avg("s")).first()[0]
+        return spark.createDataFrame([(n, k, mean)], schema)
+    unit = F.col("_u")
+    hashed = points.withColumn("_u", (seeded_hash(id_col, seed) + 0.5) / float(1 << 32))
+    probe = hashed.where(unit < F.lit(min(1.0, points_sample / n))).drop("_u")
+    per_cluster = max(reference_cap // k, 1)
+    sizes = points.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
+    ref_hash = (seeded_hash(id_col, seed + 1) + 0.5) / float(1 << 32)
+    reference = (points.join(F.broadcast(sizes), "cluster")
+                 .where(ref_hash < F.least(F.lit(1.0), F.lit(float(per_cluster)) / F.col("_size")))
+                 .drop("_size"))
+    values = silhouette_values(probe, reference, coords, id_col, limit=int(reference_cap * 1.2) + k)
+    mean = values.agg(F.avg("s")).first()[0]
+    return spark.createDataFrame([(n, k, mean)], schema)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickseg.functions.timeparse import (
-    parse_event_time, time_period, weekday_monday0, weekday_sunday0)
+    parse_event_time, time_period, utc_date, utc_hour, weekday_monday0, weekday_sunday0)
 from clickseg.sources.tables import EVENT_COLUMNS
 
 EVENT_TYPES = ("view", "cart", "purchase")
@@ -22,7 +22,7 @@ def with_timestamp(events: DataFrame, out: str = "ts") -> DataFrame:
 def time_parts(events: DataFrame, ts: str = "ts", week_start: str = "sunday") -> DataFrame:
     """Adds hour (0-23), day (weekday) and time_period from a parsed time."""
     weekday = weekday_sunday0 if week_start == "sunday" else weekday_monday0
-    hour = F.hour(ts)
+    hour = utc_hour(F.col(ts))
     return (events.withColumn("hour", hour)
             .withColumn("day", weekday(F.col(ts)))
             .withColumn("time_period", time_period(F.col("hour"))))
@@ -36,7 +36,7 @@ def event_time_parts(events: DataFrame) -> DataFrame:
 def dated_events(events: DataFrame) -> DataFrame:
     """Rows whose event time parses, with `ts` and `event_date` (UTC) added."""
     return (with_timestamp(events).where(F.col("ts").isNotNull())
-            .withColumn("event_date", F.to_date("ts")))
+            .withColumn("event_date", utc_date(F.col("ts"))))
 
 
 def valid_events(events: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickseg.functions.numeric import money, round_ratio_half_up
-from clickseg.functions.timeparse import PERIODS, time_period
+from clickseg.functions.timeparse import PERIODS, time_period, utc_date, utc_hour
 from clickseg.operators.events import is_type, valid_events
 
 _TWO_PI = 2 * math.pi
@@ -107,7 +107,7 @@ def user_features(events: DataFrame, top: Sequence[int] | None = None, top_n: in
     if len(set(names)) != len(names) or "cat_others" in names:
         raise ValueError("category ids give colliding column names")
 
-    ev = valid_events(events).withColumn("_hour", F.hour("ts"))
+    ev = valid_events(events).withColumn("_hour", utc_hour(F.col("ts")))
     ev = ev.withColumn("_period", time_period(F.col("_hour")))
     purchase = is_type("purchase")
     cat = F.col("category_id")
@@ -142,7 +142,7 @@ def user_features(events: DataFrame, top: Sequence[int] | None = None, top_n: in
 
     cents = (F.col("_spent") * 100).cast("long")
     if job:
-        recency = F.datediff(F.to_date("_latest"), F.to_date("_last")).cast("long")
+        recency = F.datediff(utc_date(F.col("_latest")), utc_date(F.col("_last"))).cast("long")
         spent = F.col("_spent").cast("double")
         basket = F.coalesce(round_ratio_half_up(cents, F.col("total_purchase") * 100, 2), F.lit(0.0))
     else:
