@@ -8,6 +8,7 @@ from one wide aggregation instead of one job per column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from clickseg.functions.numeric import money, percent, round_ratio_half_up
 from clickseg.operators.events import dated_events, is_type, with_timestamp
+from clickseg.operators.moments import correlation_values
 from clickseg.operators.quantiles import exact_quantiles
 
 # Reference SQL (DuckDB dialect) for the reports, over tables registered as
@@ -342,31 +344,12 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns.
 
     Each pair uses the rows where both values are present; a pair with fewer
-    than two such rows or a constant column gives NULL. One aggregation
-    computes all pairwise co-moments (p·(p+1)/2 of them) with partial
-    aggregation, so no value leaves its task.
+    than two such rows or a constant column gives NULL. The co-moments come
+    from two aggregations (`pairwise_moments`); only p × p numbers per
+    missing-value pattern reach the driver.
     """
     cols = list(cols)
-    data = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        both = F.col(f"v{i}").isNotNull() & F.col(f"v{j}").isNotNull()
-        x = F.when(both, F.col(f"v{i}"))
-        y = F.when(both, F.col(f"v{j}"))
-        aggs.append(F.struct(F.covar_samp(x, y).alias("c"), F.stddev_samp(x).alias("sx"),
-                             F.stddev_samp(y).alias("sy"), F.count(x).alias("n")).alias(f"p{i}_{j}"))
-    wide = data.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        p = F.col(f"p{i}_{j}")
-        den = p["sx"] * p["sy"]
-        corr = F.when((p["n"] >= 2) & (den > 0), p["c"] / den)
-        corr = F.when(F.lit(i == j) & corr.isNotNull(), F.lit(1.0)).otherwise(
-            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), corr)))
-        entries.append(F.struct(F.lit(cols[i]).alias("feature_a"), F.lit(cols[j]).alias("feature_b"),
-                                corr.alias("corr")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("feature_a"), F.lit(cols[i]).alias("feature_b"),
-                                    corr.alias("corr")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    corr = correlation_values(df, cols)
+    rows = [(a, b, None if math.isnan(corr[i, j]) else float(corr[i, j]))
+            for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickseg.operators.moments import covariance_matrix
 from clickseg.operators.quantiles import exact_quantiles
 
 FIT_ROWS = 100_000
@@ -71,17 +72,8 @@ def fit_set(features: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
 
 
 def covariance(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
-    """Means, population covariance matrix and row count in one aggregation."""
-    p = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_pop(_q(cols[i]), _q(cols[j])).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
-    row = df.agg(*aggs).first()
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    means = np.array([row[f"m{i}"] or 0.0 for i in range(p)])
-    return means, cov, row["n"]
+    """Means, population covariance matrix and row count from centred co-moments."""
+    return covariance_matrix(df, cols)
 
 
 def principal_axes(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
