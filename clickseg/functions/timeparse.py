@@ -27,7 +27,7 @@ def parse_event_time(text: Column) -> Column:
     built = F.try_make_timestamp(
         years=_field(text, 1, 4), months=_field(text, 6, 2), days=_field(text, 9, 2),
         hours=_field(text, 12, 2), mins=_field(text, 15, 2),
-        secs=_field(text, 18, 2).cast("decimal(8,6)"), timezone=F.lit("UTC"))
+        secs=_field(text, 18, 2), timezone=F.lit("UTC"))
     return F.when(text.rlike(EVENT_TIME_REGEX), built)
 
 
