@@ -181,3 +181,33 @@ def vocabulary_drift(features: DataFrame, events: DataFrame, n: int = 20) -> Dat
     status = (F.when(F.col("stored_rank").isNotNull() & F.col("new_rank").isNotNull(), "kept")
               .when(F.col("new_rank").isNotNull(), "entered").otherwise("left"))
     return both.select("category_id", "stored_rank", "new_rank", status.alias("status"))
+
+
+# Reference SQL (DuckDB) for the vocabulary and the buyer × category matrix.
+VALID_PURCHASES_SQL = """
+SELECT * FROM shop_events
+WHERE regexp_full_match(event_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC')
+  AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') IS NOT NULL
+  AND user_id IS NOT NULL AND event_type = 'purchase'
+"""
+
+CATEGORY_VOCABULARY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, category_id) AS INTEGER) AS rank,
+       category_id, count(*) AS purchases
+FROM ({VALID_PURCHASES_SQL}) WHERE category_id IS NOT NULL
+GROUP BY category_id ORDER BY purchases DESC, category_id LIMIT 20
+"""
+
+CATEGORY_PURCHASE_COUNTS_SQL = f"""
+WITH p AS ({VALID_PURCHASES_SQL}),
+     v AS ({CATEGORY_VOCABULARY_SQL}),
+     buckets AS (SELECT CAST(category_id AS VARCHAR) AS category, category_id FROM v
+                 UNION ALL SELECT 'other', NULL),
+     buyers AS (SELECT DISTINCT user_id FROM p)
+SELECT b.user_id, k.category,
+       (SELECT count(*) FROM p WHERE p.user_id = b.user_id AND
+          (CASE WHEN k.category = 'other'
+                THEN p.category_id IS NULL OR p.category_id NOT IN (SELECT category_id FROM v)
+                ELSE p.category_id = k.category_id END)) AS purchases
+FROM buyers b, buckets k
+"""

@@ -112,3 +112,18 @@ def knee_radius(curve: DataFrame, sensitivities: Sequence[float] = SENSITIVITIES
         else:
             rows.append((float(s), int(n - 1 - stop["m"]), float(stop["xm"])))
     return spark.createDataFrame(rows, schema)
+
+
+# Reference SQL (DuckDB) over the brute-force k-distances.
+def _over_k_distances(select: str) -> str:
+    from clickseg.operators.neighbors import K_DISTANCE_SQL
+    return f"WITH kd AS ({K_DISTANCE_SQL}) {select}"
+
+
+K_DISTANCE_SUMMARY_SQL = _over_k_distances(
+    "SELECT count(*) AS points, min(k_distance) AS min, quantile_cont(k_distance, 0.25) AS q25, "
+    "quantile_cont(k_distance, 0.5) AS q50, quantile_cont(k_distance, 0.75) AS q75, "
+    "max(k_distance) AS max, avg(k_distance) AS mean FROM kd")
+
+K_DISTANCE_CURVE_SQL = _over_k_distances(
+    "SELECT (row_number() OVER (ORDER BY k_distance) - 1)::BIGINT AS position, k_distance FROM kd")

@@ -144,3 +144,17 @@ def k_distance(pts: DataFrame, k: int = 4, id_col: str = "user_id",
         per_loc = per_loc.unionByName(part)
     located = per_loc.join(locs.select("loc", *coords), "loc")
     return pts.select(id_col, *coords).join(located, list(coords)).select(id_col, "k_distance")
+
+
+# Reference SQL (DuckDB): brute-force k-th nearest distance, the point itself first.
+K_DISTANCE_SQL = """
+SELECT user_id, k_distance FROM (
+  SELECT a.user_id,
+         sqrt((a.pc1 - b.pc1) * (a.pc1 - b.pc1) + (a.pc2 - b.pc2) * (a.pc2 - b.pc2)
+              + (a.pc3 - b.pc3) * (a.pc3 - b.pc3)) AS k_distance,
+         row_number() OVER (PARTITION BY a.user_id ORDER BY
+           sqrt((a.pc1 - b.pc1) * (a.pc1 - b.pc1) + (a.pc2 - b.pc2) * (a.pc2 - b.pc2)
+                + (a.pc3 - b.pc3) * (a.pc3 - b.pc3))) AS rn
+  FROM user_points a, user_points b)
+WHERE rn = 4
+"""

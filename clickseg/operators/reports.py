@@ -353,3 +353,32 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     rows = [(a, b, None if math.isnan(corr[i, j]) else float(corr[i, j]))
             for i, a in enumerate(cols) for j, b in enumerate(cols)]
     return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")
+
+
+# Reference SQL (DuckDB) for whole-table profiles of user_features.
+FEATURES_LONG_WITH_NULLS_SQL = """
+SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM user_features)
+UNPIVOT INCLUDE NULLS (value FOR "column" IN (COLUMNS(*)))
+"""
+
+DESCRIBE_FEATURES_SQL = f"""
+SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM ({FEATURES_LONG_WITH_NULLS_SQL}) GROUP BY "column"
+"""
+
+NULL_UNIQUE_PROFILE_FEATURES_SQL = f"""
+SELECT "column", count_if(value IS NULL OR isnan(value)) AS nulls,
+       round(100.0 * count_if(value IS NULL OR isnan(value)) / count(*), 2)::DOUBLE AS null_pct,
+       count(DISTINCT CASE WHEN NOT (value IS NULL OR isnan(value)) THEN value END) AS distinct_values
+FROM ({FEATURES_LONG_WITH_NULLS_SQL}) GROUP BY "column"
+"""
+
+EVENT_TIME_PARTS_SQL = f"""
+SELECT *, hour(ts)::INTEGER AS hour, dayofweek(ts)::INTEGER AS day,
+       CASE WHEN hour(ts) >= 6 AND hour(ts) < 12 THEN 'morning'
+            WHEN hour(ts) >= 12 AND hour(ts) < 18 THEN 'afternoon'
+            WHEN hour(ts) >= 18 THEN 'evening' ELSE 'night' END AS time_period
+FROM (SELECT *, {PARSED_TIME_SQL} AS ts FROM shop_events)
+"""

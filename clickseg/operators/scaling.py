@@ -120,3 +120,27 @@ def explained_variance(eigenvalues: np.ndarray, k: int = 3) -> list[tuple[int, f
         running += ratio
         out.append((j + 1, ratio, running))
     return out
+
+
+# Reference SQL (DuckDB) over user_features in long form, NULL read as 0.
+FEATURES_LONG_SQL = """
+SELECT * FROM (UNPIVOT (SELECT user_id, coalesce(COLUMNS(* EXCLUDE (user_id))::DOUBLE, 0)
+                        FROM user_features)
+               ON COLUMNS(* EXCLUDE (user_id)) INTO NAME feature VALUE value)
+"""
+
+STANDARD_SCALE_FEATURES_SQL = f"""
+WITH l AS ({FEATURES_LONG_SQL}),
+     s AS (SELECT feature, avg(value) AS m, stddev_pop(value) AS sd FROM l GROUP BY feature)
+SELECT l.user_id, l.feature, (l.value - s.m) / coalesce(nullif(s.sd, 0), 1) AS value
+FROM l JOIN s USING (feature)
+"""
+
+ROBUST_SCALE_FEATURES_SQL = f"""
+WITH l AS ({FEATURES_LONG_SQL}),
+     s AS (SELECT feature, quantile_cont(value, 0.5) AS med,
+                  quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS r
+           FROM l GROUP BY feature)
+SELECT l.user_id, l.feature, (l.value - s.med) / CASE WHEN s.r = 0 THEN 1 ELSE s.r END AS value
+FROM l JOIN s USING (feature)
+"""

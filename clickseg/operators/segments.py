@@ -92,3 +92,17 @@ def train_kmeans(pts: DataFrame, initial: DataFrame, coords: Sequence[str] = COO
 def model_table(centres: DataFrame) -> DataFrame:
     """The stored form of a model: (cluster, pc1, pc2, pc3)."""
     return centres.select(F.col("cluster").cast("int").alias("cluster"), *COORDS)
+
+
+# Reference SQL (DuckDB): nearest stored centre, ties to the smaller cluster.
+ASSIGN_SEGMENTS_SQL = """
+SELECT user_id, cluster, distance FROM (
+  SELECT p.user_id, m.cluster,
+         sqrt((p.pc1 - m.pc1) * (p.pc1 - m.pc1) + (p.pc2 - m.pc2) * (p.pc2 - m.pc2)
+              + (p.pc3 - m.pc3) * (p.pc3 - m.pc3)) AS distance,
+         row_number() OVER (PARTITION BY p.user_id ORDER BY
+           sqrt((p.pc1 - m.pc1) * (p.pc1 - m.pc1) + (p.pc2 - m.pc2) * (p.pc2 - m.pc2)
+                + (p.pc3 - m.pc3) * (p.pc3 - m.pc3)), m.cluster) AS rn
+  FROM user_points p, segment_model m)
+WHERE rn = 1
+"""

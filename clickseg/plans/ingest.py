@@ -137,3 +137,31 @@ def feed_append(spark: SparkSession, store_path: str, feed: DataFrame,
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(f"{store_path}/events").select(*EVENT_COLUMNS, "loaded_at")
 
+
+
+# Reference SQL (DuckDB): the store after all loads, and the clean ingest output.
+FEED_APPEND_SQL = """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+       user_session, NULL::TIMESTAMPTZ AS loaded_at FROM shop_events
+UNION ALL
+SELECT f.* FROM (
+  SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+         user_session, min(loaded_at) AS loaded_at
+  FROM event_feed GROUP BY ALL) f
+WHERE NOT EXISTS (
+  SELECT 1 FROM shop_events s
+  WHERE s.event_time IS NOT DISTINCT FROM f.event_time AND s.event_type IS NOT DISTINCT FROM f.event_type
+    AND s.product_id IS NOT DISTINCT FROM f.product_id AND s.category_id IS NOT DISTINCT FROM f.category_id
+    AND s.category_code IS NOT DISTINCT FROM f.category_code AND s.brand IS NOT DISTINCT FROM f.brand
+    AND s.price IS NOT DISTINCT FROM f.price AND s.user_id IS NOT DISTINCT FROM f.user_id
+    AND s.user_session IS NOT DISTINCT FROM f.user_session)
+"""
+
+EVENTS_INGEST_SQL = """
+SELECT ts AS event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session, CAST(ts AS DATE) AS event_date
+FROM (SELECT *, CASE WHEN regexp_full_match(event_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC')
+                     THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') END AS ts
+      FROM shop_events)
+WHERE ts IS NOT NULL AND user_id IS NOT NULL
+"""

@@ -156,3 +156,46 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, clean_sink: str, quara
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(clean_sink).select(*CLEAN_COLUMNS, "loaded_at")
+
+
+# Reference SQL (DuckDB): final results of the feed streams over the whole feed.
+_DISTINCT_FEED = """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+       user_session, min(loaded_at) AS loaded_at FROM event_feed GROUP BY ALL
+"""
+_PARSED = ("CASE WHEN regexp_full_match(event_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC') "
+           "THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') END")
+
+STREAM_EVENT_FREQUENCIES_SQL = """
+SELECT event_type, count(*) AS events FROM event_feed WHERE event_type IS NOT NULL GROUP BY event_type
+"""
+
+STREAM_DAILY_SALES_SQL = f"""
+SELECT CAST(ts AS DATE) AS event_date, count_if(event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(CASE WHEN event_type = 'purchase' THEN CAST(price AS DECIMAL(18,2)) END), 0)
+            AS DECIMAL(18,2)) AS revenue
+FROM (SELECT *, {_PARSED} AS ts FROM ({_DISTINCT_FEED})) WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+STREAM_USER_ACTIVITY_SQL = f"""
+SELECT user_id, count_if(event_type = 'view') AS views, count_if(event_type = 'cart') AS carts,
+       count_if(event_type = 'purchase') AS purchases, count(*) AS events, max(ts) AS last_event_time
+FROM (SELECT *, {_PARSED} AS ts FROM ({_DISTINCT_FEED}))
+WHERE ts IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id
+"""
+
+STREAM_FUNNEL_RATES_SQL = f"""
+SELECT views, carts, purchases,
+       100.0::DOUBLE * carts / nullif(views, 0) AS view_to_cart,
+       100.0::DOUBLE * purchases / nullif(carts, 0) AS cart_to_purchase,
+       100.0::DOUBLE * purchases / nullif(views, 0) AS view_to_purchase
+FROM (SELECT count_if(event_type = 'view') AS views, count_if(event_type = 'cart') AS carts,
+             count_if(event_type = 'purchase') AS purchases FROM ({_DISTINCT_FEED}))
+"""
+
+STREAM_EVENTS_INGEST_SQL = f"""
+SELECT ts AS event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session, CAST(ts AS DATE) AS event_date, loaded_at
+FROM (SELECT *, {_PARSED} AS ts FROM ({_DISTINCT_FEED}))
+WHERE ts IS NOT NULL AND user_id IS NOT NULL
+"""
