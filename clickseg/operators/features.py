@@ -73,11 +73,6 @@ def category_purchase_counts(events: DataFrame, top: Sequence[int] | None = None
             .select("user_id", "b.category", F.col("b.purchases").cast("long").alias("purchases")))
 
 
-def _circular_mean_hour(hour: Column) -> tuple[Column, Column]:
-    theta = hour.cast("double") * F.lit(_TWO_PI / 24)
-    return F.avg(F.sin(theta)), F.avg(F.cos(theta))
-
-
 def _peak_hour(mean_sin: Column, mean_cos: Column, rounded: bool) -> Column:
     angle = F.atan2(mean_sin, mean_cos) * F.lit(24 / _TWO_PI)
     hour = F.when(angle < 0, angle + 24).otherwise(angle)
@@ -88,51 +83,56 @@ def _peak_hour(mean_sin: Column, mean_cos: Column, rounded: bool) -> Column:
     return F.when(length < 1e-9, F.lit(0.0)).otherwise(hour)
 
 
-def user_features(events: DataFrame, top: Sequence[int] | None = None, top_n: int = 20,
-                  variant: str = "job") -> DataFrame:
-    """The per-user feature table.
-
-    variant "job": money at 2 decimals, ratios and shares at 4 (half up),
-    recency in calendar days, purchases with a NULL category in no bucket.
-    variant "study": unrounded values, recency in whole 24-hour spans, and a
-    NULL category counted as other.
-    Rows without a parsable time or a user are left out. Non-buyers get 0 in
-    every money and share column.
-    """
-    if variant not in ("job", "study"):
-        raise ValueError("variant must be 'job' or 'study'")
-    job = variant == "job"
-    top = list(top) if top is not None else vocabulary_ids(events, top_n)
+def _check_names(top: Sequence[int]) -> list[str]:
     names = [category_column(c) for c in top]
     if len(set(names)) != len(names) or "cat_others" in names:
         raise ValueError("category ids give colliding column names")
+    return names
 
-    ev = valid_events(events).withColumn("_hour", utc_hour(F.col("ts")))
-    ev = ev.withColumn("_period", time_period(F.col("_hour")))
+
+def prepare_events(valid: DataFrame) -> DataFrame:
+    """Adds the UTC hour and part of day that the aggregates read."""
+    ev = valid.withColumn("_hour", utc_hour(F.col("ts")))
+    return ev.withColumn("_period", time_period(F.col("_hour")))
+
+
+def feature_aggregates(top: Sequence[int], variant: str = "job") -> list[Column]:
+    """Per-user sufficient statistics of every feature, as aggregate columns.
+
+    All are sums, counts, maxima or a per-user set of categories (bounded by
+    the category universe), so the same list serves batch jobs with map-side
+    partial aggregation and streaming aggregations that keep them in state.
+    """
+    top = list(top)
     purchase = is_type("purchase")
     cat = F.col("category_id")
-    msin, mcos = _circular_mean_hour(F.col("_hour"))
+    theta = F.col("_hour").cast("double") * F.lit(_TWO_PI / 24)
     aggs = [
         F.count_if(is_type("view")).alias("total_views"),
         F.count_if(is_type("cart")).alias("total_cart"),
         F.count_if(purchase).alias("total_purchase"),
         F.count(F.lit(1)).alias("_events"),
-        F.count_distinct(cat).alias("unique_categories"),
+        F.size(F.collect_set(cat)).alias("unique_categories"),
         F.coalesce(F.sum(F.when(purchase, money(F.col("price")))),
                    F.lit(0).cast("decimal(18,2)")).alias("_spent"),
         F.max("ts").alias("_last"),
-        msin.alias("_sin"), mcos.alias("_cos"),
+        F.sum(F.sin(theta)).alias("_sin"), F.sum(F.cos(theta)).alias("_cos"),
     ]
     aggs += [F.count_if(F.col("_period") == p).alias(f"_p_{p}") for p in PERIODS]
     aggs += [F.count_if(purchase & (cat == F.lit(c))).alias(f"_c{i}") for i, c in enumerate(top)]
     other = cat.isNotNull() & (~cat.isin(top) if top else F.lit(True))
-    if not job:
+    if variant != "job":
         other = cat.isNull() | other
     aggs.append(F.count_if(purchase & other).alias("_c_other"))
-    per_user = ev.groupBy("user_id").agg(*aggs)
+    return aggs
 
-    # the latest event of the whole input, kept in the plan as a scalar subquery
-    per_user = per_user.withColumn("_latest", ev.agg(F.max("ts")).scalar())
+
+def finish_features(per_user: DataFrame, top: Sequence[int], latest: Column,
+                    variant: str = "job") -> DataFrame:
+    """The feature table from per-user statistics and the latest event time."""
+    job = variant == "job"
+    names = _check_names(top)
+    per_user = per_user.withColumn("_latest", latest)
 
     def share(num: str, den: str, decimals: int) -> Column:
         if job:
@@ -141,27 +141,47 @@ def user_features(events: DataFrame, top: Sequence[int] | None = None, top_n: in
                           F.lit(0.0))
 
     cents = (F.col("_spent") * 100).cast("long")
+    spent = F.col("_spent").cast("double")
     if job:
         recency = F.datediff(utc_date(F.col("_latest")), utc_date(F.col("_last"))).cast("long")
-        spent = F.col("_spent").cast("double")
         basket = F.coalesce(round_ratio_half_up(cents, F.col("total_purchase") * 100, 2), F.lit(0.0))
     else:
         recency = F.floor((F.unix_micros("_latest") - F.unix_micros("_last")) / 86_400_000_000).cast("long")
-        spent = F.col("_spent").cast("double")
         basket = F.coalesce(F.try_divide(spent, F.col("total_purchase").cast("double")), F.lit(0.0))
-
+    events = F.col("_events").cast("double")
     out = [F.col("user_id"), F.col("total_views"), F.col("total_cart"), F.col("total_purchase"),
            F.col("unique_categories").cast("long").alias("unique_categories"),
            spent.alias("total_spent"), basket.alias("avg_basket"),
            share("total_purchase", "total_views", 4).alias("conversion_rate"),
            recency.alias("recency_days")]
     out += [share(f"_p_{p}", "_events", 4).alias(p) for p in PERIODS]
-    out.append(_peak_hour(F.col("_sin"), F.col("_cos"), job).alias("peak_hour"))
+    out.append(_peak_hour(F.col("_sin") / events, F.col("_cos") / events, job).alias("peak_hour"))
     out += [share(f"_c{i}", "total_purchase", 4).alias(n) for i, n in enumerate(names)]
     out.append(share("_c_other", "total_purchase", 4).alias("cat_others"))
     return per_user.select(*out)
 
 
+def user_features(events: DataFrame, top: Sequence[int] | None = None, top_n: int = 20,
+                  variant: str = "job") -> DataFrame:
+    """The per-user feature table.
+
+    variant "job": money at 2 decimals, ratios and shares at 4 (half up),
+    recency in calendar days, purchases with a NULL category in no bucket.
+    variant "study": unrounded values, recency in whole 24-hour spans, and a
+    NULL category counted as other.
+    Rows without a parsable time or a user are left out. Non-buyers get 0 in
+    every money and share column.
+    """
+    if variant not in ("job", "study"):
+        raise ValueError("variant must be 'job' or 'study'")
+    top = list(top) if top is not None else vocabulary_ids(events, top_n)
+    _check_names(top)
+    ev = prepare_events(valid_events(events))
+    per_user = ev.groupBy("user_id").agg(*feature_aggregates(top, variant))
+    # the latest event of the whole input, kept in the plan as a scalar subquery
+    return finish_features(per_user, top, ev.agg(F.max("ts")).scalar(), variant)
+
+
 STORED_CATEGORY = re.compile(r"^cat_(\d+)$")
 
 

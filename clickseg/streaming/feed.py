@@ -199,3 +199,33 @@ SELECT ts AS event_time, event_type, product_id, category_id, category_code, bra
 FROM (SELECT *, {_PARSED} AS ts FROM ({_DISTINCT_FEED}))
 WHERE ts IS NOT NULL AND user_id IS NOT NULL
 """
+
+
+def segment_assignment(spark: SparkSession, stream: DataFrame, model, centres: DataFrame,
+                       sink: str, checkpoint: str) -> DataFrame:
+    """Keeps every feed user's segment current with frozen model parameters.
+
+    The stream keeps per-user feature statistics in state (deduplicated
+    deliveries, valid events only). Each micro-batch turns them into the
+    feature table over the stored vocabulary, robust-scales and projects it
+    with the saved scaler and axes, and labels users with the nearest saved
+    centre; the sink is rewritten with (user_id, cluster) for every user.
+    """
+    from clickseg.operators.features import feature_aggregates, finish_features, prepare_events
+    from clickseg.plans.scoring import score_users
+
+    top = [int(c[4:]) for c in model.features if c.startswith("cat_") and c[4:].isdigit()]
+    valid = (distinct_events(stream).withColumn("ts", parse_event_time(F.col("event_time")))
+             .where(F.col("ts").isNotNull() & F.col("user_id").isNotNull()))
+    per_user = prepare_events(valid).groupBy("user_id").agg(*feature_aggregates(top))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max("_last")).first()[0]
+        features = finish_features(batch, top, F.lit(latest).cast("timestamp"))
+        scored = score_users(features, model, centres)
+        scored.select("user_id", "cluster").write.mode("overwrite").parquet(sink)
+
+    query = (per_user.writeStream.outputMode("complete").foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(sink)

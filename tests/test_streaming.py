@@ -68,3 +68,23 @@ def test_watermark_bounds_late_events(spark, odd, scratch_dir):
     assert sum(got.values()) < sum(want.values())
     # the newest day is still open: its window has not passed the watermark
     assert max(want) not in got
+
+
+def test_segment_assignment_equals_batch_scoring(spark, odd, scratch_dir):
+    from clickseg.operators.features import stored_vocabulary, user_features
+    from clickseg.plans.scoring import fit_scoring_model, score_users
+    features = read_table(spark, odd, "user_features")
+    centres = read_table(spark, odd, "segment_model")
+    model = fit_scoring_model(features)
+    landing = f"{scratch_dir}/landing"
+    land(spark, odd, landing, 0, 4)
+    stream = FD.feed_stream(spark, f"{landing}/*")
+    FD.segment_assignment(spark, stream, model, centres, f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    land(spark, odd, landing, 4)
+    stream = FD.feed_stream(spark, f"{landing}/*")
+    got = FD.segment_assignment(spark, stream, model, centres, f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    feed = read_table(spark, odd, "event_feed").drop("loaded_at").distinct()
+    batch = score_users(user_features(feed, top=stored_vocabulary(features)), model, centres)
+    want = {r.user_id: r.cluster for r in batch.collect()}
+    have = {r.user_id: r.cluster for r in got.collect()}
+    assert have == want and len(have) > 0
