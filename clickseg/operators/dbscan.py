@@ -1,63 +1,164 @@
-"""Distributed DBSCAN (Ester et al., KDD 1996) over projected users.
+"""Distributed, exact DBSCAN (Ester et al., KDD 1996) over projected users.
+
+The plan follows the grid idea of Gan and Tao (SIGMOD 2015) so that dense
+regions cost linear, not quadratic, work:
 
 1. Identical points are collapsed into weighted locations.
-2. Pairs within eps come from the grid equi-join; a location's neighbour
-   weight is its own weight plus its partners', and it is core when that
-   reaches min_samples (the point itself counts, a pair at exactly eps is in).
-3. Core locations linked within eps form connected components, found with
-   star contractions; clusters are numbered 0, 1, ... by their smallest core
-   id, which is independent of row order and partitioning.
-4. A non-core location within eps of a core takes the smallest-numbered
-   cluster among its core neighbours; every other point is noise (-1).
-
-Pairs can be computed once at the largest radius of a sweep and filtered for
-smaller ones (`pairs` argument).
+2. Locations go into cubic cells of side eps/√3, so any two points of one
+   cell are within eps. A cell holding at least min_samples points is
+   dense: all its points are core and connected, and it needs no pairs.
+3. Only locations of sparse cells (fewer than min_samples points, so at most
+   min_samples − 1 locations) probe the 125 surrounding cells. Their pairs
+   within eps give their neighbour weight (itself included; a pair at
+   exactly eps is in), hence core status, and later their border labels.
+4. Core cells are the graph nodes. A sparse-cell core links its cell to the
+   cells of cores it reaches. Two neighbouring dense cells are linked when
+   their facing extreme points are within eps (a real pair, so a real
+   link), are apart when their bounding boxes are farther than eps, and
+   only otherwise, and only if they are not already connected, compare
+   their points pair by pair.
+5. Connected components of the cell graph (star contractions) give the
+   clusters, numbered 0, 1, ... by their smallest core id; a border point
+   takes the smallest-numbered cluster among its core neighbours, every
+   other point is noise (-1). The labels do not depend on row order or
+   partitioning.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickseg.functions.geometry import euclidean
 from clickseg.operators.components import connected_components
-from clickseg.operators.neighbors import COORDS, both_directions, collapse_points, location_pairs
+from clickseg.operators.neighbors import COORDS, collapse_points
 from clickseg.operators.ordering import dense_numbering
 from clickseg.session import ensure_checkpoint_dir
 
 NOISE = -1
+KEYS = ("_g0", "_g1", "_g2")
+# Strictly below eps/√3, so the diagonal of a cell stays below eps.
+_SIDE = (1.0 - 1e-9) / math.sqrt(3.0)
+REACH = list(itertools.product(range(-2, 3), repeat=3))
+HALF_REACH = [o for o in REACH if o > (0, 0, 0)]
+DIRECTIONS = [o for o in itertools.product((-1, 0, 1), repeat=3) if o != (0, 0, 0)]
 
 
 def neighbourhood(pts: DataFrame, eps: float, id_col: str = "user_id",
-                  coords: Sequence[str] = COORDS) -> tuple[DataFrame, DataFrame]:
-    """Collapsed locations and their pairs within eps, both checkpointed."""
+                  coords: Sequence[str] = COORDS) -> DataFrame:
+    """Collapsed, checkpointed locations (loc, w, coordinates)."""
     ensure_checkpoint_dir(pts.sparkSession)
-    locs = collapse_points(pts, id_col, coords).checkpoint(eager=True)
-    pairs = location_pairs(locs, eps, coords).checkpoint(eager=True)
-    return locs, pairs
-
-
-def dbscan_locations(locs: DataFrame, pairs: DataFrame, eps: float,
-                     min_samples: int) -> DataFrame:
-    """(loc, cluster) for every location, from pairs found at a radius >= eps."""
-    near = pairs.where(F.col("d") <= F.lit(eps))
-    edges = both_directions(near)
-    weight = edges.groupBy("src").agg(F.sum("w_dst").alias("_nw"))
-    status = (locs.join(weight.withColumnRenamed("src", "loc"), "loc", "left")
-              .withColumn("core", (F.col("w") + F.coalesce("_nw", F.lit(0))) >= min_samples)
-              .select("loc", "core").checkpoint(eager=True))
-    cores = status.where("core").select(F.col("loc").alias("node"))
-    core_edges = (near.join(cores.withColumnRenamed("node", "a"), "a")
-                  .join(cores.withColumnRenamed("node", "b"), "b").select("a", "b"))
-    comps = connected_components(cores, core_edges)
+    return collapse_points(pts, id_col, coords).checkpoint(eager=True)
+
+
+def _shifted(df: DataFrame, offsets, prefix: str = "") -> DataFrame:
+    arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
+    out = df.withColumn("_off", F.explode(arr))
+    return out.withColumns({f"{prefix}{k}": F.col(f"{prefix}{k}") + F.col("_off")[i]
+                            for i, k in enumerate(KEYS)})
+
+
+def _dist(a: str, b: str, coords: Sequence[str]):
+    return euclidean([F.col(f"{a}_{c}") for c in coords], [F.col(f"{b}_{c}") for c in coords])
+
+
+def dbscan_locations(locs: DataFrame, eps: float, min_samples: int,
+                     coords: Sequence[str] = COORDS) -> DataFrame:
+    """(loc, cluster) for every collapsed location."""
+    side = eps * _SIDE
+    cells = locs.withColumns({k: F.floor(F.col(c) / F.lit(side)).cast("long")
+                              for k, c in zip(KEYS, coords)})
+    weight = cells.groupBy(*KEYS).agg(F.sum("w").alias("_W"), F.min("loc").alias("_first"))
+    cells = (cells.join(weight, list(KEYS))
+             .withColumn("dense", F.col("_W") >= min_samples).checkpoint(eager=True))
+
+    # 3. pairs from sparse-cell locations only
+    probe = _shifted(cells.where(~F.col("dense")).select(
+        *KEYS, F.col("loc").alias("p"), *[F.col(c).alias(f"p_{c}") for c in coords]), REACH)
+    build = cells.select(*KEYS, F.col("loc").alias("q"), F.col("w").alias("wq"),
+                         *[F.col(c).alias(f"q_{c}") for c in coords])
+    near = (probe.join(build, list(KEYS)).withColumn("d", _dist("p", "q", coords))
+            .where(F.col("d") <= F.lit(eps)).select("p", "q", "wq").checkpoint(eager=True))
+    reach = near.groupBy("p").agg(F.sum("wq").alias("_nw"))
+    status = (cells.join(reach.withColumnRenamed("p", "loc"), "loc", "left")
+              .withColumn("core", F.col("dense") | (F.coalesce("_nw", F.lit(0)) >= min_samples))
+              .select("loc", *KEYS, "dense", "core", *coords).checkpoint(eager=True))
+
+    # 4. the cell graph: one node per cell with a core, named by its smallest core
+    cores = status.where("core")
+    nodes = cores.groupBy(*KEYS).agg(F.min("loc").alias("node"), F.first("dense").alias("dense"))
+    nodes = nodes.checkpoint(eager=True)
+    core_cell = cores.join(nodes.select(*KEYS, "node"), list(KEYS)).select("loc", "node")
+    core_cell = core_cell.checkpoint(eager=True)
+    sparse_edges = (near.join(core_cell.withColumnRenamed("loc", "p").withColumnRenamed("node", "a"), "p")
+                    .join(core_cell.withColumnRenamed("loc", "q").withColumnRenamed("node", "b"), "q")
+                    .where(F.col("a") != F.col("b")).select("a", "b"))
+
+    dense_pts = status.where("dense")
+    ext = [F.max_by(F.struct(*[F.col(c).alias(c) for c in coords]),
+                    sum(F.col(c) * float(u) for c, u in zip(coords, o))).alias(f"x{i}")
+           for i, o in enumerate(DIRECTIONS)]
+    box = [F.min(c).alias(f"lo_{c}") for c in coords] + [F.max(c).alias(f"hi_{c}") for c in coords]
+    summary = dense_pts.groupBy(*KEYS).agg(*ext, *box)
+    summary = summary.join(nodes.select(*KEYS, "node"), list(KEYS)).checkpoint(eager=True)
+    left = _shifted(summary.select(*[F.col(c).alias(f"a{c}") for c in summary.columns]),
+                    HALF_REACH, prefix="a")
+    right = summary.select(*[F.col(c).alias(f"b{c}") for c in summary.columns])
+    cand = left.join(right, [F.col(f"a{k}") == F.col(f"b{k}") for k in KEYS])
+    index = {o: i for i, o in enumerate(DIRECTIONS)}
+    toward = F.create_map(*itertools.chain.from_iterable(
+        (F.lit(list(o)), F.lit(index[tuple(int(math.copysign(1, x)) if x else 0 for x in o)]))
+        for o in HALF_REACH))
+    away = F.create_map(*itertools.chain.from_iterable(
+        (F.lit(list(o)), F.lit(index[tuple(-int(math.copysign(1, x)) if x else 0 for x in o)]))
+        for o in HALF_REACH))
+    cand = cand.withColumn("_iu", toward[F.col("_off")]).withColumn("_iv", away[F.col("_off")])
+    a_ext = F.element_at(F.array(*[F.col(f"ax{i}") for i in range(len(DIRECTIONS))]), F.col("_iu") + 1)
+    b_ext = F.element_at(F.array(*[F.col(f"bx{i}") for i in range(len(DIRECTIONS))]), F.col("_iv") + 1)
+    witness = euclidean([a_ext[c] for c in coords], [b_ext[c] for c in coords])
+    gap = F.sqrt(sum(F.greatest(F.lit(0.0), F.col(f"blo_{c}") - F.col(f"ahi_{c}"),
+                                F.col(f"alo_{c}") - F.col(f"bhi_{c}")) ** 2 for c in coords))
+    judged = cand.select(F.col("anode").alias("a"), F.col("bnode").alias("b"),
+                         *[F.col(f"a{k}").alias(f"a{k}") for k in KEYS],
+                         *[(F.col(f"a{k}") - F.col("_off")[i]).alias(f"o{k}") for i, k in enumerate(KEYS)],
+                         F.when(witness <= F.lit(eps), "linked")
+                         .when(gap > F.lit(eps), "apart").otherwise("open").alias("verdict"))
+    judged = judged.checkpoint(eager=True)
+    linked = judged.where(F.col("verdict") == "linked").select("a", "b")
+    edges = sparse_edges.unionByName(linked).checkpoint(eager=True)
+    comps = connected_components(nodes.select("node"), edges).checkpoint(eager=True)
+
+    # only open pairs of dense cells not yet connected are compared point by point
+    open_pairs = (judged.where(F.col("verdict") == "open")
+                  .join(comps.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a")
+                  .join(comps.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b")
+                  .where(F.col("ra") != F.col("rb")))
+    if not open_pairs.isEmpty():
+        pa = dense_pts.select(*[F.col(k).alias(f"o{k}") for k in KEYS],
+                              *[F.col(c).alias(f"p_{c}") for c in coords])
+        pb = dense_pts.select(*[F.col(k).alias(f"a{k}") for k in KEYS],
+                              *[F.col(c).alias(f"q_{c}") for c in coords])
+        exact = (open_pairs.select("a", "b", *[f"o{k}" for k in KEYS], *[f"a{k}" for k in KEYS])
+                 .join(pa, [f"o{k}" for k in KEYS]).join(pb, [f"a{k}" for k in KEYS])
+                 .where(_dist("p", "q", coords) <= F.lit(eps)).select("a", "b").distinct())
+        extra = exact.checkpoint(eager=True)
+        if not extra.isEmpty():
+            base = comps.where(F.col("node") != F.col("root")).select(
+                F.col("node").alias("a"), F.col("root").alias("b"))
+            comps = connected_components(nodes.select("node"), base.unionByName(extra))
+            comps = comps.checkpoint(eager=True)
+
+    # 5. numbering, core labels, border labels
     numbers = dense_numbering(comps, "root", "cluster")
-    core_label = comps.join(numbers, "root").select(F.col("node").alias("loc"), "cluster")
-    core_label = core_label.checkpoint(eager=True)
-    border = (edges.join(status.where(~F.col("core")).select(F.col("loc").alias("src")), "src")
-              .join(core_label.withColumnRenamed("loc", "dst"), "dst")
-              .groupBy("src").agg(F.min("cluster").alias("cluster"))
-              .withColumnRenamed("src", "loc"))
+    cell_label = comps.join(numbers, "root").select("node", "cluster")
+    core_label = core_cell.join(cell_label, "node").select("loc", "cluster").checkpoint(eager=True)
+    border = (near.join(status.where(~F.col("core")).select(F.col("loc").alias("p")), "p")
+              .join(core_label.withColumnRenamed("loc", "q"), "q")
+              .groupBy("p").agg(F.min("cluster").alias("cluster")).withColumnRenamed("p", "loc"))
     labelled = core_label.unionByName(border)
     return (locs.select("loc").join(labelled, "loc", "left")
             .select("loc", F.coalesce("cluster", F.lit(NOISE)).cast("int").alias("cluster")))
@@ -73,5 +174,5 @@ def label_points(pts: DataFrame, locs: DataFrame, loc_labels: DataFrame,
 def dbscan(pts: DataFrame, eps: float, min_samples: int = 4, id_col: str = "user_id",
            coords: Sequence[str] = COORDS) -> DataFrame:
     """(id, cluster) for every point; -1 marks noise."""
-    locs, pairs = neighbourhood(pts, eps, id_col, coords)
-    return label_points(pts, locs, dbscan_locations(locs, pairs, eps, min_samples), id_col, coords)
+    locs = neighbourhood(pts, eps, id_col, coords)
+    return label_points(pts, locs, dbscan_locations(locs, eps, min_samples, coords), id_col, coords)

@@ -193,7 +193,7 @@ def eps_sweep(pts: DataFrame, candidates: Sequence[float], min_samples: int = 4,
               id_col: str = "user_id", coords: Sequence[str] = COORDS) -> tuple[DataFrame, dict]:
     """Clusters, noise and the three scores per radius, and the chosen one.
 
-    Pairs are found once at the largest radius and filtered for the others.
+    Identical points are collapsed once and shared by every radius.
     The highest silhouette above −1 wins, ties to the smaller radius; with
     no silhouette at all the smallest radius is chosen. Returns the table and
     {eps: labels} for reuse.
@@ -202,10 +202,10 @@ def eps_sweep(pts: DataFrame, candidates: Sequence[float], min_samples: int = 4,
     radii = sorted({float(e) for e in candidates if e is not None and e > 0})
     if not radii:
         raise ValueError("no positive candidate radius")
-    locs, pairs = neighbourhood(pts, max(radii), id_col, coords)
+    locs = neighbourhood(pts, max(radii), id_col, coords)
     rows, labels = [], {}
     for eps in radii:
-        lab = label_points(pts, locs, dbscan_locations(locs, pairs, eps, min_samples), id_col, coords)
+        lab = label_points(pts, locs, dbscan_locations(locs, eps, min_samples, coords), id_col, coords)
         lab = lab.checkpoint(eager=True)
         labels[eps] = lab
         summ = cluster_summary(lab).first()

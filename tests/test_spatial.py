@@ -164,3 +164,28 @@ def test_curve_positions(spark):
                                "user_id bigint, k_distance double")
     rows = KN.k_distance_curve(kd.repartition(3)).orderBy("position").collect()
     assert [(r.position, r.k_distance) for r in rows] == [(0, 1), (1, 2), (2, 3), (3, 3), (4, 5)]
+
+
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_dbscan_dense_cells_equal_brute_force(spark, seed):
+    # tight blobs make dense cells whose links sit near the radius
+    rng = np.random.default_rng(seed)
+    eps = 1.0
+    centres = rng.uniform(0, 3.5, size=(40, 3))
+    p = np.concatenate([c + rng.normal(0, 0.02, size=(int(rng.integers(2, 7)), 3)) for c in centres]
+                       + [rng.uniform(0, 3.5, size=(30, 3))])
+    got = dict(dbscan(as_frame(spark, p).repartition(3), eps=eps, min_samples=4).collect())
+    want = brute_dbscan(p, eps, 4)
+    assert [got[i] for i in range(len(p))] == list(want)
+
+
+def test_dbscan_links_dense_cells_by_exact_pairs(spark):
+    # two dense cells two apart: their facing extremes are 1.003 apart, but
+    # another pair is 0.604 apart, and the cell between them is empty
+    a = [(0.575, 0.0, 0.0), (0.57, 0.5, 0.5), (0.1, 0.1, 0.1), (0.2, 0.2, 0.1)]
+    b = [(1.16, 0.576, 0.576), (1.17, 0.55, 0.55), (1.6, 0.3, 0.3), (1.7, 0.2, 0.2)]
+    p = np.array(a + b)
+    got = dict(dbscan(as_frame(spark, p), eps=1.0, min_samples=4).collect())
+    want = brute_dbscan(p, 1.0, 4)
+    assert list(want) == [0] * 8
+    assert [got[i] for i in range(8)] == list(want)
