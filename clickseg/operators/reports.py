@@ -256,7 +256,7 @@ def _missing(df: DataFrame, name: str):
 
 
 def null_unique_profile(df: DataFrame, approximate: bool = False,
-                        rsd: float = 0.02) -> DataFrame:
+                        rsd: float = 0.01) -> DataFrame:
     """NULL count, NULL share (half up, 2 decimals) and distinct values per column.
 
     NaN counts as NULL. With `approximate`, distinct values come from
