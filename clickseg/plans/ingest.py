@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickseg.functions.timeparse import parse_event_time, utc_date
+from clickseg.session import ensure_checkpoint_dir
 from clickseg.sources.tables import EVENT_COLUMNS, RAW_EVENTS_SCHEMA
 
 CLEAN_COLUMNS = ("event_time", "event_type", "product_id", "category_id", "category_code",
@@ -84,7 +85,7 @@ def init_event_store(events: DataFrame, store_path: str) -> None:
             .withColumn("day", day_key(F.col("event_time"))))
     rows.write.mode("overwrite").partitionBy("load", "day").parquet(f"{store_path}/events")
     spark = events.sparkSession
-    spark.createDataFrame([], "load string, rows bigint").write.mode("overwrite").parquet(
+    spark.createDataFrame([], "load string").write.mode("overwrite").parquet(
         f"{store_path}/applied")
 
 
@@ -99,13 +100,20 @@ def feed_loads(feed: DataFrame) -> list[str]:
     return [r["load"] for r in rows]
 
 
-def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str) -> int:
-    """Appends one load's new events to the store; idempotent for that load."""
+def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str) -> None:
+    """Appends one load's new events to the store; idempotent for that load.
+
+    Only the store partitions of the days the load mentions are read: their
+    day keys (bounded by the load's event dates) become a static partition
+    filter, so the anti-join never scans the whole history.
+    """
     rows = feed.where(F.date_format("loaded_at", "yyyy-MM-dd") == F.lit(load))
     distinct = rows.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
-    distinct = distinct.withColumn("day", day_key(F.col("event_time")))
+    distinct = distinct.withColumn("day", day_key(F.col("event_time"))).checkpoint(eager=True)
+    days = [r["day"] for r in distinct.select("day").distinct().collect()]
     stored = (spark.read.parquet(f"{store_path}/events")
-              .where(F.col("load") != F.lit(load)).select(*EVENT_COLUMNS, "day"))
+              .where((F.col("load") != F.lit(load)) & F.col("day").isin(days))
+              .select(*EVENT_COLUMNS, "day"))
     keys = ["day", *EVENT_COLUMNS]
     cond = _and([distinct[c].eqNullSafe(stored[c]) if c != "day" else distinct[c] == stored[c]
                  for c in keys])
@@ -113,10 +121,8 @@ def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str)
     new = new.select(*EVENT_COLUMNS, "loaded_at", "load", "day")
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load", "day").parquet(f"{store_path}/events"))
-    count = spark.read.parquet(f"{store_path}/events").where(F.col("load") == F.lit(load)).count()
-    spark.createDataFrame([(load, count)], "load string, rows bigint").write.mode("append").parquet(
+    spark.createDataFrame([(load,)], "load string").write.mode("append").parquet(
         f"{store_path}/applied")
-    return count
 
 
 def feed_append(spark: SparkSession, store_path: str, feed: DataFrame,
@@ -125,6 +131,7 @@ def feed_append(spark: SparkSession, store_path: str, feed: DataFrame,
 
     `stop_after` applies at most that many loads, to resume later.
     """
+    ensure_checkpoint_dir(spark)
     done = applied_loads(spark, store_path)
     todo = [load for load in feed_loads(feed) if load not in done]
     if stop_after is not None:
