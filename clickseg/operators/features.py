@@ -231,3 +231,69 @@ SELECT b.user_id, k.category,
                 ELSE p.category_id = k.category_id END)) AS purchases
 FROM buyers b, buckets k
 """
+
+
+# Each feature family on its own. They share the expressions of the fused
+# table, so a caller that needs one family pays for one aggregation of it.
+
+def _family(events: DataFrame, cols: Sequence[str], top: Sequence[int] = (),
+            variant: str = "job") -> DataFrame:
+    ev = prepare_events(valid_events(events))
+    per_user = ev.groupBy("user_id").agg(*feature_aggregates(top, variant))
+    return finish_features(per_user, top, ev.agg(F.max("ts")).scalar(), variant).select(
+        "user_id", *cols)
+
+
+def user_activity(events: DataFrame) -> DataFrame:
+    """Views, carts, purchases, all events, distinct categories and last event time."""
+    ev = prepare_events(valid_events(events))
+    return ev.groupBy("user_id").agg(
+        F.count_if(is_type("view")).alias("total_views"),
+        F.count_if(is_type("cart")).alias("total_cart"),
+        F.count_if(is_type("purchase")).alias("total_purchase"),
+        F.count(F.lit(1)).alias("total_events"),
+        F.size(F.collect_set("category_id")).cast("long").alias("unique_categories"),
+        F.max("ts").alias("last_activity"))
+
+
+def user_spend(events: DataFrame) -> DataFrame:
+    """Sum of purchase prices per user at 2 decimals; 0 for non-buyers."""
+    return _family(events, ["total_spent"])
+
+
+def user_kpis(events: DataFrame, variant: str = "job") -> DataFrame:
+    """Average basket (spend per purchase) and conversion (purchases per view)."""
+    return _family(events, ["avg_basket", "conversion_rate"], variant=variant)
+
+
+def time_period_shares(events: DataFrame, variant: str = "job") -> DataFrame:
+    """Share of each part of the day in the user's events."""
+    return _family(events, list(PERIODS), variant=variant)
+
+
+def peak_hour(events: DataFrame, variant: str = "job") -> DataFrame:
+    """Circular mean hour of the user's events."""
+    return _family(events, ["peak_hour"], variant=variant)
+
+
+def recency_days(events: DataFrame, mode: str = "calendar") -> DataFrame:
+    """Days from the user's last event to the latest event of the input.
+
+    mode "calendar" counts midnights crossed; "elapsed" whole 24-hour spans.
+    """
+    return _family(events, ["recency_days"], variant="job" if mode == "calendar" else "study")
+
+
+def category_shares(events: DataFrame, top: Sequence[int] | None = None,
+                    null_as_other: bool = False) -> DataFrame:
+    """Share of a buyer's purchases in each top category and in the rest."""
+    top = list(top) if top is not None else vocabulary_ids(events)
+    names = [category_column(c) for c in top] + ["cat_others"]
+    buyers = _family(events, ["total_purchase", *names], top, "study" if null_as_other else "job")
+    return buyers.where(F.col("total_purchase") > 0).select("user_id", *names)
+
+
+def attach_category_shares(features: DataFrame, shares: DataFrame) -> DataFrame:
+    """Adds the category columns to a feature table; non-buyers get zeros."""
+    cols = [c for c in shares.columns if c != "user_id"]
+    return features.join(shares, "user_id", "left").na.fill(0.0, cols)

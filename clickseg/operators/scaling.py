@@ -144,3 +144,29 @@ WITH l AS ({FEATURES_LONG_SQL}),
 SELECT l.user_id, l.feature, (l.value - s.med) / CASE WHEN s.r = 0 THEN 1 ELSE s.r END AS value
 FROM l JOIN s USING (feature)
 """
+
+
+def take_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first n rows in the given order (ties by every column, so runs agree)."""
+    keys = list(order_by) if order_by else []
+    keys += [c for c in df.columns if c not in keys]
+    return df.orderBy(*[F.asc_nulls_last(F.col(f"`{c}`")) for c in keys]).limit(n)
+
+
+def zscore_columns(df: DataFrame, cols: Sequence[str], decimals: int = 4) -> DataFrame:
+    """z-scores with the sample deviation, as `<col>_scaled`, rounded; other columns pass.
+
+    A NULL mean becomes 0 and a NULL or zero deviation becomes 1.
+    """
+    row = df.agg(*[F.avg(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)],
+                 *[F.stddev_samp(_q(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    out = []
+    for c in df.columns:
+        if c in cols:
+            i = list(cols).index(c)
+            mean = row[f"m{i}"] or 0.0
+            sd = row[f"s{i}"] or 1.0
+            out.append(F.round((_q(c) - F.lit(mean)) / F.lit(sd), decimals).alias(f"{c}_scaled"))
+        else:
+            out.append(_q(c))
+    return df.select(*out)

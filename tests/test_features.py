@@ -95,3 +95,25 @@ def test_category_counts_sum_to_purchases(spark, odd):
     assert joined.where(F.col("k") != 21).count() == 0
     buyers = feats.where("total_purchase > 0").count()
     assert per_user.count() == buyers
+
+
+def test_families_agree_with_the_fused_table(spark, odd):
+    events = read_table(spark, odd, "shop_events")
+    fused = {r.user_id: r for r in FE.user_features(events).collect()}
+    act = {r.user_id: r for r in FE.user_activity(events).collect()}
+    kpis = {r.user_id: r for r in FE.user_kpis(events).collect()}
+    shares = FE.category_shares(events)
+    attached = {r.user_id: r for r in FE.attach_category_shares(
+        FE.user_activity(events).select("user_id"), shares).collect()}
+    cat_cols = [c for c in shares.columns if c != "user_id"]
+    for uid, row in fused.items():
+        assert (act[uid].total_views, act[uid].unique_categories) == (row.total_views, row.unique_categories)
+        assert (kpis[uid].avg_basket, kpis[uid].conversion_rate) == (row.avg_basket, row.conversion_rate)
+        assert [attached[uid][c] for c in cat_cols] == [row[c] for c in cat_cols]
+
+
+def test_zscore_columns(spark):
+    from clickseg.operators.scaling import zscore_columns
+    df = spark.createDataFrame([(1, 1.0, 5.0), (2, 3.0, 5.0)], "id bigint, a double, b double")
+    out = zscore_columns(df, ["a", "b"]).orderBy("id").collect()
+    assert [(r.a_scaled, r.b_scaled) for r in out] == [(-0.7071, 0.0), (0.7071, 0.0)]
