@@ -176,3 +176,34 @@ def dbscan(pts: DataFrame, eps: float, min_samples: int = 4, id_col: str = "user
     """(id, cluster) for every point; -1 marks noise."""
     locs = neighbourhood(pts, eps, id_col, coords)
     return label_points(pts, locs, dbscan_locations(locs, eps, min_samples, coords), id_col, coords)
+
+
+# Reference SQL (DuckDB): DBSCAN at eps 0.3 and min_samples 4 over user_points by
+# brute force, with connected components as a recursive query.
+def dbscan_sql(eps: float = 0.3, min_samples: int = 4, points: str = "user_points") -> str:
+    return f"""
+WITH RECURSIVE
+p AS (SELECT user_id, pc1, pc2, pc3 FROM {points}),
+pairs AS (
+  SELECT a.user_id AS a, b.user_id AS b FROM p a JOIN p b
+    ON sqrt((a.pc1 - b.pc1) * (a.pc1 - b.pc1) + (a.pc2 - b.pc2) * (a.pc2 - b.pc2)
+            + (a.pc3 - b.pc3) * (a.pc3 - b.pc3)) <= {eps}),
+core AS (SELECT a AS node FROM pairs GROUP BY a HAVING count(*) >= {min_samples}),
+edges AS (SELECT x.a, x.b FROM pairs x JOIN core c1 ON x.a = c1.node JOIN core c2 ON x.b = c2.node
+          WHERE x.a <> x.b),
+reach(node, root) AS (
+  SELECT node, node FROM core
+  UNION
+  SELECT e.b, r.root FROM reach r JOIN edges e ON r.node = e.a),
+comp AS (SELECT node, min(root) AS root FROM reach GROUP BY node),
+numbered AS (SELECT node, (dense_rank() OVER (ORDER BY root) - 1)::INTEGER AS cluster FROM comp),
+border AS (
+  SELECT x.a AS node, min(n.cluster) AS cluster FROM pairs x
+  JOIN numbered n ON x.b = n.node
+  WHERE x.a NOT IN (SELECT node FROM core) GROUP BY x.a)
+SELECT p.user_id, coalesce(n.cluster, b.cluster, -1)::INTEGER AS cluster
+FROM p LEFT JOIN numbered n ON p.user_id = n.node LEFT JOIN border b ON p.user_id = b.node
+"""
+
+
+DBSCAN_CLUSTERS_SQL = dbscan_sql()

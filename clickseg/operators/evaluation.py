@@ -258,3 +258,74 @@ def approx_silhouette(labelled: DataFrame, coords: Sequence[str] = COORDS, id_co
     values = silhouette_values(probe, reference, coords, id_col, limit=int(reference_cap * 1.2) + k)
     mean = values.agg(F.avg("s")).first()[0]
     return spark.createDataFrame([(n, k, mean)], schema)
+
+
+# Reference SQL (DuckDB) over the DBSCAN labels at eps 0.3.
+def _with_labels(body: str) -> str:
+    from clickseg.operators.dbscan import DBSCAN_CLUSTERS_SQL
+    return (f"WITH labels AS ({DBSCAN_CLUSTERS_SQL}), "
+            "lp AS (SELECT p.user_id, p.pc1, p.pc2, p.pc3, l.cluster FROM user_points p "
+            "JOIN labels l USING (user_id)), "
+            "sample AS (SELECT * FROM lp WHERE cluster <> -1 "
+            "ORDER BY ('0x' || substr(md5('42:' || user_id), 1, 8))::BIGINT, user_id LIMIT 1000) "
+            + body)
+
+
+CLUSTER_SUMMARY_SQL = _with_labels(
+    "SELECT count(*) AS points, count(DISTINCT CASE WHEN cluster <> -1 THEN cluster END) AS clusters, "
+    "count_if(cluster = -1)::DOUBLE / count(*) AS noise_share FROM lp")
+
+CLUSTER_DISPLAY_POINTS_SQL = _with_labels(
+    "SELECT user_id, pc1, pc2, pc3, cluster, CASE WHEN cluster = -1 THEN 'grey' "
+    "ELSE 'cluster ' || cluster END AS display FROM lp")
+
+EVALUATION_SAMPLE_SQL = _with_labels("SELECT user_id, pc1, pc2, pc3, cluster FROM sample")
+
+SILHOUETTE_SAMPLE_SQL = _with_labels("""
+, d AS (SELECT a.user_id AS i, a.cluster AS ci, b.cluster AS cj,
+               avg(sqrt((a.pc1 - b.pc1) * (a.pc1 - b.pc1) + (a.pc2 - b.pc2) * (a.pc2 - b.pc2)
+                        + (a.pc3 - b.pc3) * (a.pc3 - b.pc3))) AS md
+        FROM sample a JOIN sample b ON a.user_id <> b.user_id GROUP BY 1, 2, 3),
+s AS (SELECT x.user_id,
+             (SELECT md FROM d WHERE d.i = x.user_id AND d.cj = x.cluster) AS a,
+             (SELECT min(md) FROM d WHERE d.i = x.user_id AND d.cj <> x.cluster) AS b
+      FROM sample x),
+k AS (SELECT count(*) AS n, count(DISTINCT cluster) AS k FROM sample)
+SELECT n AS points, k AS clusters,
+       CASE WHEN k >= 2 AND k < n THEN
+         (SELECT avg(CASE WHEN a IS NULL OR (a = 0 AND b = 0) THEN 0.0
+                          ELSE (b - a) / greatest(a, b) END) FROM s) END AS silhouette
+FROM k
+""")
+
+CALINSKI_HARABASZ_SQL = _with_labels("""
+, c AS (SELECT cluster, count(*) AS nj, avg(pc1) AS c1, avg(pc2) AS c2, avg(pc3) AS c3
+        FROM sample GROUP BY cluster),
+g AS (SELECT avg(pc1) AS g1, avg(pc2) AS g2, avg(pc3) AS g3, count(*) AS n,
+             count(DISTINCT cluster) AS k FROM sample),
+bw AS (SELECT (SELECT sum(nj * ((c1 - g1) ^ 2 + (c2 - g2) ^ 2 + (c3 - g3) ^ 2)) FROM c, g) AS b,
+              (SELECT sum((pc1 - c1) ^ 2 + (pc2 - c2) ^ 2 + (pc3 - c3) ^ 2)
+               FROM sample JOIN c USING (cluster)) AS w)
+SELECT n AS points, k AS clusters,
+       CASE WHEN k >= 2 AND k < n THEN
+         CASE WHEN w = 0 THEN 1.0 ELSE (b / (k - 1)) / (w / (n - k)) END END AS calinski_harabasz
+FROM g, bw
+""")
+
+DAVIES_BOULDIN_SQL = _with_labels("""
+, c AS (SELECT cluster, avg(pc1) AS c1, avg(pc2) AS c2, avg(pc3) AS c3 FROM sample GROUP BY cluster),
+s AS (SELECT cluster, avg(sqrt((pc1 - c1) ^ 2 + (pc2 - c2) ^ 2 + (pc3 - c3) ^ 2)) AS s
+      FROM sample JOIN c USING (cluster) GROUP BY cluster),
+r AS (SELECT x.cluster, max(CASE WHEN sqrt((x.c1 - y.c1) ^ 2 + (x.c2 - y.c2) ^ 2 + (x.c3 - y.c3) ^ 2) = 0
+                                 THEN 0.0
+                                 ELSE (sx.s + sy.s) / sqrt((x.c1 - y.c1) ^ 2 + (x.c2 - y.c2) ^ 2
+                                                          + (x.c3 - y.c3) ^ 2) END) AS r
+      FROM c x JOIN c y ON x.cluster <> y.cluster
+      JOIN s sx ON sx.cluster = x.cluster JOIN s sy ON sy.cluster = y.cluster GROUP BY x.cluster),
+g AS (SELECT count(*) AS n, count(DISTINCT cluster) AS k FROM sample)
+SELECT n AS points, k AS clusters,
+       CASE WHEN k >= 2 AND k < n THEN
+         CASE WHEN (SELECT max(s) FROM s) = 0 THEN 0.0 ELSE (SELECT avg(r) FROM r) END END
+         AS davies_bouldin
+FROM g
+""")

@@ -67,3 +67,36 @@ def centres_from_labels(pts: DataFrame, labels: DataFrame, id_col: str = "user_i
             .agg(F.avg("pc1").alias("pc1"), F.avg("pc2").alias("pc2"), F.avg("pc3").alias("pc3"),
                  F.count(F.lit(1)).alias("users"))
             .select(F.col("cluster").cast("int").alias("cluster"), "pc1", "pc2", "pc3", "users"))
+
+
+# Reference SQL (DuckDB) for segment profiles over the DBSCAN labels at eps 0.3.
+def _profile_sql(body: str) -> str:
+    from clickseg.operators.dbscan import DBSCAN_CLUSTERS_SQL
+    from clickseg.operators.scaling import FEATURES_LONG_SQL
+    return (f"WITH labels AS ({DBSCAN_CLUSTERS_SQL}), long AS ({FEATURES_LONG_SQL}), "
+            "lf AS (SELECT l.cluster, f.user_id, f.feature, f.value FROM long f "
+            "JOIN labels l USING (user_id)), "
+            "cm AS (SELECT cluster, feature, count(*) AS users, avg(value) AS mean FROM lf "
+            "WHERE cluster <> -1 GROUP BY cluster, feature), "
+            "gm AS (SELECT feature, avg(value) AS global_mean FROM lf GROUP BY feature), "
+            "dev AS (SELECT cm.cluster, cm.feature, cm.mean AS cluster_mean, gm.global_mean, "
+            "cm.mean - gm.global_mean AS deviation FROM cm JOIN gm USING (feature)) " + body)
+
+
+CLUSTER_MEANS_SQL = _profile_sql("SELECT cluster, feature, users, mean FROM cm")
+CLUSTER_DEVIATIONS_SQL = _profile_sql(
+    "SELECT cluster, feature, cluster_mean, global_mean, deviation FROM dev")
+TOP_CLUSTER_FEATURES_SQL = _profile_sql(
+    "SELECT cluster, rank, feature, deviation FROM (SELECT cluster, feature, deviation, "
+    "(row_number() OVER (PARTITION BY cluster ORDER BY abs(deviation) DESC, feature))::INTEGER AS rank "
+    "FROM dev) WHERE rank <= 10")
+
+
+def _centres_sql() -> str:
+    from clickseg.operators.dbscan import DBSCAN_CLUSTERS_SQL
+    return (f"WITH labels AS ({DBSCAN_CLUSTERS_SQL}) "
+            "SELECT cluster, avg(pc1) AS pc1, avg(pc2) AS pc2, avg(pc3) AS pc3, count(*) AS users "
+            "FROM user_points JOIN labels USING (user_id) WHERE cluster <> -1 GROUP BY cluster")
+
+
+SEGMENT_MODEL_FROM_LABELS_SQL = _centres_sql()
