@@ -127,3 +127,29 @@ K_DISTANCE_SUMMARY_SQL = _over_k_distances(
 
 K_DISTANCE_CURVE_SQL = _over_k_distances(
     "SELECT (row_number() OVER (ORDER BY k_distance) - 1)::BIGINT AS position, k_distance FROM kd")
+
+KNEE_RADIUS_SQL = _over_k_distances("""
+, xs AS (SELECT row_number() OVER (ORDER BY k_distance) - 1 AS j, k_distance AS x FROM kd),
+st AS (SELECT count(*) AS n, min(x) AS x0, max(x) AS xn FROM xs),
+d AS (SELECT n - 1 - j AS i, x, (1.0 - (x - x0) / (xn - x0)) - (n - 1 - j) / (n - 1.0) AS d, n
+      FROM xs, st WHERE n >= 3 AND xn > x0),
+g AS (SELECT *, lag(d) OVER (ORDER BY i) AS dp, lead(d) OVER (ORDER BY i) AS dn FROM d),
+f AS (SELECT *, coalesce(i > 0 AND i < n - 1 AND dp <= d AND d >= dn, false) AS is_max,
+                coalesce(i > 0 AND i < n - 1 AND dp >= d AND d <= dn, false) AS is_min FROM g),
+first_max AS (SELECT min(i) AS i0 FROM f WHERE is_max),
+w AS (SELECT f.*,
+        last_value(CASE WHEN is_max THEN i END IGNORE NULLS)
+          OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m,
+        last_value(CASE WHEN is_max OR is_min THEN i END IGNORE NULLS)
+          OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e
+      FROM f),
+w2 AS (SELECT w.i, w.n, w.dn, w.m, fm.d AS dm, fm.x AS xm, fe.is_min AS e_min
+       FROM w JOIN f fm ON fm.i = w.m JOIN f fe ON fe.i = w.e),
+s AS (SELECT 0.5::DOUBLE AS sensitivity UNION ALL SELECT 1.0::DOUBLE),
+stops AS (SELECT s.sensitivity, min(w2.i) AS stop_i FROM s, w2, first_max
+          WHERE w2.i >= first_max.i0 AND w2.i <= w2.n - 2
+            AND w2.dn < CASE WHEN w2.e_min THEN 0.0 ELSE w2.dm - s.sensitivity / (w2.n - 1) END
+          GROUP BY s.sensitivity)
+SELECT s.sensitivity, (w2.n - 1 - w2.m)::BIGINT AS position, w2.xm AS radius
+FROM s LEFT JOIN stops ON stops.sensitivity = s.sensitivity LEFT JOIN w2 ON w2.i = stops.stop_i
+""")

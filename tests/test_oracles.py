@@ -19,6 +19,7 @@ CASES = [
     ("k_distance", jobs.k_distance, NB.K_DISTANCE_SQL),
     ("k_distance_summary", jobs.k_distance_summary, KN.K_DISTANCE_SUMMARY_SQL),
     ("k_distance_curve", jobs.k_distance_curve, KN.K_DISTANCE_CURVE_SQL),
+    ("knee_radius", jobs.knee_radius, KN.KNEE_RADIUS_SQL),
     ("standard_scale_features", jobs.standard_scale_features, S.STANDARD_SCALE_FEATURES_SQL),
     ("robust_scale_features", jobs.robust_scale_features, S.ROBUST_SCALE_FEATURES_SQL),
     ("describe_features", jobs.describe_features, R.DESCRIBE_FEATURES_SQL),
