@@ -261,9 +261,9 @@ def approx_silhouette(labelled: DataFrame, coords: Sequence[str] = COORDS, id_co
 
 
 # Reference SQL (DuckDB) over the DBSCAN labels at eps 0.3.
-def _with_labels(body: str) -> str:
-    from clickseg.operators.dbscan import DBSCAN_CLUSTERS_SQL
-    return (f"WITH labels AS ({DBSCAN_CLUSTERS_SQL}), "
+def _with_labels(body: str, eps: float = 0.3) -> str:
+    from clickseg.operators.dbscan import dbscan_sql
+    return (f"WITH labels AS ({dbscan_sql(eps)}), "
             "lp AS (SELECT p.user_id, p.pc1, p.pc2, p.pc3, l.cluster FROM user_points p "
             "JOIN labels l USING (user_id)), "
             "sample AS (SELECT * FROM lp WHERE cluster <> -1 "
@@ -271,9 +271,13 @@ def _with_labels(body: str) -> str:
             + body)
 
 
-CLUSTER_SUMMARY_SQL = _with_labels(
-    "SELECT count(*) AS points, count(DISTINCT CASE WHEN cluster <> -1 THEN cluster END) AS clusters, "
-    "count_if(cluster = -1)::DOUBLE / count(*) AS noise_share FROM lp")
+def cluster_summary_sql_at(eps: float = 0.3) -> str:
+    return _with_labels(
+        "SELECT count(*) AS points, count(DISTINCT CASE WHEN cluster <> -1 THEN cluster END) AS clusters, "
+        "count_if(cluster = -1)::DOUBLE / count(*) AS noise_share FROM lp", eps)
+
+
+CLUSTER_SUMMARY_SQL = cluster_summary_sql_at()
 
 CLUSTER_DISPLAY_POINTS_SQL = _with_labels(
     "SELECT user_id, pc1, pc2, pc3, cluster, CASE WHEN cluster = -1 THEN 'grey' "
@@ -281,7 +285,9 @@ CLUSTER_DISPLAY_POINTS_SQL = _with_labels(
 
 EVALUATION_SAMPLE_SQL = _with_labels("SELECT user_id, pc1, pc2, pc3, cluster FROM sample")
 
-SILHOUETTE_SAMPLE_SQL = _with_labels("""
+def silhouette_sample_sql_at(eps: float = 0.3) -> str:
+    return _with_labels(
+        """
 , d AS (SELECT a.user_id AS i, a.cluster AS ci, b.cluster AS cj,
                avg(sqrt((a.pc1 - b.pc1) * (a.pc1 - b.pc1) + (a.pc2 - b.pc2) * (a.pc2 - b.pc2)
                         + (a.pc3 - b.pc3) * (a.pc3 - b.pc3))) AS md
@@ -296,9 +302,14 @@ SELECT n AS points, k AS clusters,
          (SELECT avg(CASE WHEN a IS NULL OR (a = 0 AND b = 0) THEN 0.0
                           ELSE (b - a) / greatest(a, b) END) FROM s) END AS silhouette
 FROM k
-""")
+""", eps)
+
+
+SILHOUETTE_SAMPLE_SQL = silhouette_sample_sql_at()
 
-CALINSKI_HARABASZ_SQL = _with_labels("""
+def calinski_harabasz_sql_at(eps: float = 0.3) -> str:
+    return _with_labels(
+        """
 , c AS (SELECT cluster, count(*) AS nj, avg(pc1) AS c1, avg(pc2) AS c2, avg(pc3) AS c3
         FROM sample GROUP BY cluster),
 g AS (SELECT avg(pc1) AS g1, avg(pc2) AS g2, avg(pc3) AS g3, count(*) AS n,
@@ -310,9 +321,14 @@ SELECT n AS points, k AS clusters,
        CASE WHEN k >= 2 AND k < n THEN
          CASE WHEN w = 0 THEN 1.0 ELSE (b / (k - 1)) / (w / (n - k)) END END AS calinski_harabasz
 FROM g, bw
-""")
+""", eps)
 
-DAVIES_BOULDIN_SQL = _with_labels("""
+
+CALINSKI_HARABASZ_SQL = calinski_harabasz_sql_at()
+
+def davies_bouldin_sql_at(eps: float = 0.3) -> str:
+    return _with_labels(
+        """
 , c AS (SELECT cluster, avg(pc1) AS c1, avg(pc2) AS c2, avg(pc3) AS c3 FROM sample GROUP BY cluster),
 s AS (SELECT cluster, avg(sqrt((pc1 - c1) ^ 2 + (pc2 - c2) ^ 2 + (pc3 - c3) ^ 2)) AS s
       FROM sample JOIN c USING (cluster) GROUP BY cluster),
@@ -328,4 +344,29 @@ SELECT n AS points, k AS clusters,
          CASE WHEN (SELECT max(s) FROM s) = 0 THEN 0.0 ELSE (SELECT avg(r) FROM r) END END
          AS davies_bouldin
 FROM g
-""")
+""", eps)
+
+
+DAVIES_BOULDIN_SQL = davies_bouldin_sql_at()
+
+
+
+def eps_sweep_sql(candidates=(0.15, 0.3, 0.6)) -> str:
+    """Reference SQL (DuckDB) of the radius sweep over user_points."""
+    rows = []
+    for e in candidates:
+        rows.append(
+            f"SELECT {e}::DOUBLE AS eps, cs.clusters, cs.noise_share, "
+            "CASE WHEN cs.clusters >= 2 THEN sil.silhouette END AS silhouette, "
+            "CASE WHEN cs.clusters >= 2 THEN ch.calinski_harabasz END AS calinski_harabasz, "
+            "CASE WHEN cs.clusters >= 2 THEN db.davies_bouldin END AS davies_bouldin "
+            f"FROM ({cluster_summary_sql_at(e)}) cs, ({silhouette_sample_sql_at(e)}) sil, "
+            f"({calinski_harabasz_sql_at(e)}) ch, ({davies_bouldin_sql_at(e)}) db")
+    union = " UNION ALL ".join(f"({r})" for r in rows)
+    return (f"WITH r AS ({union}), "
+            "best AS (SELECT eps FROM r WHERE silhouette > -1 ORDER BY silhouette DESC, eps LIMIT 1) "
+            "SELECT eps, clusters, noise_share, silhouette, calinski_harabasz, davies_bouldin, "
+            "eps = coalesce((SELECT eps FROM best), (SELECT min(eps) FROM r)) AS chosen FROM r")
+
+
+EPS_SWEEP_SQL = eps_sweep_sql()

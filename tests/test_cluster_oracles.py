@@ -20,6 +20,7 @@ CASES = [
     ("cluster_deviations", jobs.cluster_deviations, PR.CLUSTER_DEVIATIONS_SQL),
     ("top_cluster_features", jobs.top_cluster_features, PR.TOP_CLUSTER_FEATURES_SQL),
     ("segment_model_from_labels", jobs.segment_model_from_labels, PR.SEGMENT_MODEL_FROM_LABELS_SQL),
+    ("eps_sweep", jobs.eps_sweep, EV.EPS_SWEEP_SQL),
 ]
 
 
