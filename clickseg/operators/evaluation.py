@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickseg.functions.geometry import euclidean
-from clickseg.operators.dbscan import NOISE, dbscan_locations, label_points, neighbourhood
+from clickseg.operators.dbscan import NOISE, dbscan_locations, dbscan_sql, label_points, neighbourhood
 from clickseg.operators.neighbors import COORDS
 
 SAMPLE_SEED = 42
@@ -262,7 +262,6 @@ def approx_silhouette(labelled: DataFrame, coords: Sequence[str] = COORDS, id_co
 
 # Reference SQL (DuckDB) over the DBSCAN labels at eps 0.3.
 def _with_labels(body: str, eps: float = 0.3) -> str:
-    from clickseg.operators.dbscan import dbscan_sql
     return (f"WITH labels AS ({dbscan_sql(eps)}), "
             "lp AS (SELECT p.user_id, p.pc1, p.pc2, p.pc3, l.cluster FROM user_points p "
             "JOIN labels l USING (user_id)), "

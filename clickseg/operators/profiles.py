@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickseg.operators.dbscan import NOISE
+from clickseg.operators.dbscan import DBSCAN_CLUSTERS_SQL, NOISE
+from clickseg.operators.scaling import FEATURES_LONG_SQL
 from clickseg.sources.tables import feature_columns, zero_filled_features
 
 
@@ -29,7 +30,7 @@ def _labelled_features(features: DataFrame, labels: DataFrame) -> tuple[DataFram
     return filled.join(labels.select("user_id", "cluster"), "user_id"), feature_columns(features)
 
 
-def _unpivot(wide: DataFrame, keys: Sequence[str], cols: Sequence[str], value: str) -> DataFrame:
+def unpivot(wide: DataFrame, keys: Sequence[str], cols: Sequence[str], value: str) -> DataFrame:
     items = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("double").alias(value))
                       for c in cols])
     return wide.select(*keys, F.explode(items).alias("_u")).select(*keys, "_u.feature", f"_u.{value}")
@@ -40,14 +41,14 @@ def cluster_means(features: DataFrame, labels: DataFrame) -> DataFrame:
     joined, cols = _labelled_features(features, labels)
     per = (joined.where(F.col("cluster") != NOISE).groupBy("cluster")
            .agg(F.count(F.lit(1)).alias("users"), *[F.avg(F.col(f"`{c}`")).alias(c) for c in cols]))
-    return _unpivot(per, ["cluster", "users"], cols, "mean").select("cluster", "feature", "users", "mean")
+    return unpivot(per, ["cluster", "users"], cols, "mean").select("cluster", "feature", "users", "mean")
 
 
 def cluster_deviations(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Cluster mean minus the mean over all joined users, noise included."""
     joined, cols = _labelled_features(features, labels)
     overall = joined.agg(*[F.avg(F.col(f"`{c}`")).alias(c) for c in cols])
-    glob = _unpivot(overall, [], cols, "global_mean")
+    glob = unpivot(overall, [], cols, "global_mean")
     means = cluster_means(features, labels).select("cluster", "feature", F.col("mean").alias("cluster_mean"))
     return (means.join(F.broadcast(glob), "feature")
             .select("cluster", "feature", "cluster_mean", "global_mean",
@@ -71,8 +72,6 @@ def centres_from_labels(pts: DataFrame, labels: DataFrame, id_col: str = "user_i
 
 # Reference SQL (DuckDB) for segment profiles over the DBSCAN labels at eps 0.3.
 def _profile_sql(body: str) -> str:
-    from clickseg.operators.dbscan import DBSCAN_CLUSTERS_SQL
-    from clickseg.operators.scaling import FEATURES_LONG_SQL
     return (f"WITH labels AS ({DBSCAN_CLUSTERS_SQL}), long AS ({FEATURES_LONG_SQL}), "
             "lf AS (SELECT l.cluster, f.user_id, f.feature, f.value FROM long f "
             "JOIN labels l USING (user_id)), "
@@ -93,7 +92,6 @@ TOP_CLUSTER_FEATURES_SQL = _profile_sql(
 
 
 def _centres_sql() -> str:
-    from clickseg.operators.dbscan import DBSCAN_CLUSTERS_SQL
     return (f"WITH labels AS ({DBSCAN_CLUSTERS_SQL}) "
             "SELECT cluster, avg(pc1) AS pc1, avg(pc2) AS pc2, avg(pc3) AS pc3, count(*) AS users "
             "FROM user_points JOIN labels USING (user_id) WHERE cluster <> -1 GROUP BY cluster")

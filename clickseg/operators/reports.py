@@ -160,7 +160,7 @@ def event_frequencies(events: DataFrame) -> DataFrame:
             .orderBy(F.desc("events"), F.asc("event_type")))
 
 
-def _funnel_columns(views: str = "views", carts: str = "carts", purchases: str = "purchases"):
+def funnel_columns(views: str = "views", carts: str = "carts", purchases: str = "purchases"):
     return [F.col(views), F.col(carts), F.col(purchases),
             percent(F.col(carts), F.col(views)).alias("view_to_cart"),
             percent(F.col(purchases), F.col(carts)).alias("cart_to_purchase"),
@@ -176,13 +176,13 @@ def type_counts() -> list:
 
 def funnel_rates(events: DataFrame) -> DataFrame:
     """100·cart/view, purchase/cart and purchase/view over event counts."""
-    return events.agg(*type_counts()).select(*_funnel_columns())
+    return events.agg(*type_counts()).select(*funnel_columns())
 
 
 def daily_funnel(events: DataFrame) -> DataFrame:
     """Funnel counts and rates per UTC date of the parsed event time."""
     return (dated_events(events).groupBy("event_date").agg(*type_counts())
-            .select("event_date", *_funnel_columns()))
+            .select("event_date", *funnel_columns()))
 
 
 def buyer_stats(events: DataFrame) -> DataFrame:

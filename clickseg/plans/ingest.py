@@ -93,9 +93,14 @@ def applied_loads(spark: SparkSession, store_path: str) -> set[str]:
     return {r["load"] for r in spark.read.parquet(f"{store_path}/applied").collect()}
 
 
+def load_key(loaded_at: Column) -> Column:
+    """The load a feed row belongs to: the UTC date of its load time, as text."""
+    return utc_date(loaded_at).cast("string")
+
+
 def feed_loads(feed: DataFrame) -> list[str]:
     """The loads of a feed, one per load date, in loaded_at order."""
-    rows = (feed.groupBy(F.date_format("loaded_at", "yyyy-MM-dd").alias("load"))
+    rows = (feed.groupBy(load_key(F.col("loaded_at")).alias("load"))
             .agg(F.min("loaded_at").alias("first")).orderBy("first").collect())
     return [r["load"] for r in rows]
 
@@ -107,7 +112,7 @@ def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str)
     day keys (bounded by the load's event dates) become a static partition
     filter, so the anti-join never scans the whole history.
     """
-    rows = feed.where(F.date_format("loaded_at", "yyyy-MM-dd") == F.lit(load))
+    rows = feed.where(load_key(F.col("loaded_at")) == F.lit(load))
     distinct = rows.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
     distinct = distinct.withColumn("day", day_key(F.col("event_time"))).checkpoint(eager=True)
     days = [r["day"] for r in distinct.select("day").distinct().collect()]

@@ -20,7 +20,9 @@ from clickseg.operators import reports as R
 from clickseg.operators import scaling as S
 from clickseg.operators import segments as SG
 from clickseg.operators.dbscan import dbscan
+from clickseg.functions.numeric import money
 from clickseg.operators.events import event_time_parts as _time_parts
+from clickseg.operators.events import is_type, valid_events
 from clickseg.operators.events import sample_events as _sample
 from clickseg.operators.neighbors import k_distance as _k_distance
 from clickseg.plans import ingest as IN
@@ -227,11 +229,10 @@ def scored_segment_profile(spark: SparkSession, root: str) -> DataFrame:
     cols = [c for c in scored.columns if c not in ("user_id", "cluster")]
     per = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("users"),
                                         *[F.avg(F.col(f"`{c}`")).alias(c) for c in cols])
-    return PR._unpivot(per, ["cluster", "users"], cols, "mean").select("cluster", "feature", "users", "mean")
+    return PR.unpivot(per, ["cluster", "users"], cols, "mean").select("cluster", "feature", "users", "mean")
 
 
 def _segment_events(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    from clickseg.operators.events import valid_events
     scored = scoring_job(spark, root).select("user_id", "cluster")
     return valid_events(_events(spark, root)), scored
 
@@ -243,13 +244,11 @@ def funnel_by_segment(spark: SparkSession, root: str) -> DataFrame:
     per = (per_user.join(scored, "user_id").groupBy("cluster")
            .agg(F.sum("views").alias("views"), F.sum("carts").alias("carts"),
                 F.sum("purchases").alias("purchases")))
-    return per.select("cluster", *R._funnel_columns())
+    return per.select("cluster", *R.funnel_columns())
 
 
 def revenue_by_segment_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales per scored segment; events are summed per user and day first."""
-    from clickseg.operators.events import is_type
-    from clickseg.functions.numeric import money
     events, scored = _segment_events(spark, root)
     purchase = is_type("purchase")
     per_user_day = events.groupBy("user_id", "event_date").agg(

@@ -50,8 +50,8 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder")
         # a single-machine session with no setting gets its own fresh folder
-        root = tempfile.mkdtemp(prefix="clickseg-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickseg-work-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

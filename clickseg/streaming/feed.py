@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from clickseg.functions.numeric import money
 from clickseg.functions.timeparse import parse_event_time, utc_date
 from clickseg.operators.events import is_type
-from clickseg.operators.reports import _funnel_columns, type_counts
+from clickseg.operators.features import feature_aggregates, finish_features, prepare_events
+from clickseg.operators.reports import funnel_columns, type_counts
 from clickseg.plans.ingest import CLEAN_COLUMNS, validate
+from clickseg.plans.scoring import ScoringModel, score_users
 from clickseg.session import path_exists
 from clickseg.sources.tables import EVENT_COLUMNS, FEED_SCHEMA
 
@@ -91,7 +93,7 @@ def funnel_counts(stream: DataFrame) -> DataFrame:
 
 def funnel_rates(counts: DataFrame) -> DataFrame:
     """Conversion rates from the funnel counts."""
-    return counts.select(*_funnel_columns())
+    return counts.select(*funnel_columns())
 
 
 def watermarked_daily_sales(stream: DataFrame, delay: str = "2 days") -> DataFrame:
@@ -201,7 +203,7 @@ WHERE ts IS NOT NULL AND user_id IS NOT NULL
 """
 
 
-def segment_assignment(spark: SparkSession, stream: DataFrame, model, centres: DataFrame,
+def segment_assignment(spark: SparkSession, stream: DataFrame, model: ScoringModel, centres: DataFrame,
                        sink: str, checkpoint: str) -> DataFrame:
     """Keeps every feed user's segment current with frozen model parameters.
 
@@ -211,9 +213,6 @@ def segment_assignment(spark: SparkSession, stream: DataFrame, model, centres: D
     with the saved scaler and axes, and labels users with the nearest saved
     centre; the sink is rewritten with (user_id, cluster) for every user.
     """
-    from clickseg.operators.features import feature_aggregates, finish_features, prepare_events
-    from clickseg.plans.scoring import score_users
-
     top = [int(c[4:]) for c in model.features if c.startswith("cat_") and c[4:].isdigit()]
     valid = (distinct_events(stream).withColumn("ts", parse_event_time(F.col("event_time")))
              .where(F.col("ts").isNotNull() & F.col("user_id").isNotNull()))

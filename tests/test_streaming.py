@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickseg.plans.ingest import feed_loads
+from clickseg.plans.ingest import feed_loads, load_key
 from clickseg.sources.tables import read_table
 from clickseg.streaming import feed as FD
 from tests.oracle import assert_same
@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 def land(spark, root, landing, first=0, last=None):
     feed = read_table(spark, root, "event_feed")
     for i, load in enumerate(feed_loads(feed)[first:last], start=first):
-        (feed.where(F.date_format("loaded_at", "yyyy-MM-dd") == load).coalesce(1)
+        (feed.where(load_key(F.col("loaded_at")) == load).coalesce(1)
          .write.parquet(f"{landing}/{i:04d}-{load}"))
 
 
