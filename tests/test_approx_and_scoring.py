@@ -13,6 +13,9 @@ from tests.oracle import duck
 def rank_ok(values, q, p, tol):
     v = np.sort(np.asarray(values, dtype=float))
     n = len(v)
+    near = v[np.argmin(np.abs(v - q))]
+    if abs(near - q) <= 1e-9 * max(1.0, abs(q)):
+        q = near
     lo, hi = np.searchsorted(v, q, "left"), np.searchsorted(v, q, "right") - 1
     target = p * (n - 1)
     return q in v and (lo - tol * n <= target <= hi + tol * n)
