@@ -1,36 +1,40 @@
 """Batch ingest of raw events and incremental, idempotent feed loads.
 
 events_ingest validates raw events under a declared schema, quarantines
-rejected rows with a reason, and replaces a clean table partitioned by
-event date. Rerunning it rewrites both outputs whole, so a stopped run is
-repaired by running again.
-
-The event store keeps every row with the load that brought it, in a table
-partitioned by (load, day) where day is the event time's date text. A feed
-load is applied by writing only its own load partition (dynamic partition
-overwrite) and then recording it in a small log, so:
-
-* re-applying a load after a crash replaces its own rows instead of doubling
-  them, and loads in the log are skipped on restart;
-* the anti-join that drops events already stored reads only the store
-  partitions of the days the load mentions (dynamic partition pruning on the
-  day key), not the whole history.
+rejected rows with a reason, and publishes a clean table partitioned by
+event date. Every write is a new version (see `clickseg.sources.versions`):
+a rerun publishes the same rows again and replaces the previous version for
+readers, so a stopped run is repaired by running again and nothing is
+deleted.
+
+The event store is a base version (the events it started from) plus, per
+feed load, the version holding that load's new events, each partitioned by
+the event time's date text. A load is applied by publishing its new events
+and then appending (load, version) to a log, so:
+
+* a load re-applied after a crash writes a fresh version and only the
+  logged one counts, so nothing is doubled; logged loads are skipped on
+  restart;
+* the anti-join that drops events already stored reads only the day
+  partitions the load mentions, not the whole history.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickseg.functions.timeparse import parse_event_time, utc_date
-from clickseg.session import ensure_checkpoint_dir
+from clickseg.session import ensure_checkpoint_dir, path_exists
+from clickseg.sources.versions import latest, publish, read_versions
 from clickseg.sources.tables import EVENT_COLUMNS, RAW_EVENTS_SCHEMA
 
 CLEAN_COLUMNS = ("event_time", "event_type", "product_id", "category_id", "category_code",
                  "brand", "price", "user_id", "user_session", "event_date")
-INITIAL_LOAD = "initial"
 
 
 def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,13 +52,16 @@ def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def events_ingest(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Validates and writes both outputs, replacing earlier ones; returns the clean table."""
+    """Validates and publishes both outputs as new versions; returns the clean table.
+
+    The clean table is partitioned by event_date. A rerun publishes a newer
+    version with the same rows, which replaces the previous one for readers.
+    """
     spark = raw.sparkSession
     clean, quarantine = validate(raw)
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("event_date").parquet(clean_path))
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    version = publish(clean, clean_path, ("event_date",))
+    publish(quarantine, quarantine_path)
+    return spark.read.parquet(version).select(*CLEAN_COLUMNS)
 
 
 def read_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -73,24 +80,36 @@ def _and(conds: list[Column]) -> Column:
 
 
 def day_key(text: Column) -> Column:
-    """The date part of the event time text; '' for missing or short text."""
-    return F.coalesce(F.substring(text, 1, 10), F.lit(""))
+    """'d' and the date part of the event time text, so it stays text when read back."""
+    return F.concat(F.lit("d"), F.coalesce(F.substring(text, 1, 10), F.lit("")))
+
+
+def source_tag(root: str) -> str:
+    """A short stable tag of an input location, to keep stores of inputs apart."""
+    return hashlib.sha1(root.encode()).hexdigest()[:12]
 
 
 def init_event_store(events: DataFrame, store_path: str) -> None:
-    """Creates the store from existing events (loaded_at NULL), replacing it."""
+    """Creates the store's base from existing events (loaded_at NULL)."""
     rows = (events.select(*EVENT_COLUMNS)
             .withColumn("loaded_at", F.lit(None).cast("timestamp"))
-            .withColumn("load", F.lit(INITIAL_LOAD))
             .withColumn("day", day_key(F.col("event_time"))))
-    rows.write.mode("overwrite").partitionBy("load", "day").parquet(f"{store_path}/events")
-    spark = events.sparkSession
-    spark.createDataFrame([], "load string").write.mode("overwrite").parquet(
-        f"{store_path}/applied")
+    publish(rows, f"{store_path}/base", ("day",))
+
+
+def store_exists(spark: SparkSession, store_path: str) -> bool:
+    return latest(spark, f"{store_path}/base") is not None
 
 
-def applied_loads(spark: SparkSession, store_path: str) -> set[str]:
-    return {r["load"] for r in spark.read.parquet(f"{store_path}/applied").collect()}
+def _log(spark: SparkSession, store_path: str) -> list:
+    if not path_exists(spark, f"{store_path}/applied"):
+        return []
+    return spark.read.parquet(f"{store_path}/applied").collect()
+
+
+def applied_loads(spark: SparkSession, store_path: str) -> dict[str, str]:
+    """{load: version folder} of every load recorded as applied."""
+    return {r["load"]: r["version"] for r in sorted(_log(spark, store_path), key=lambda r: r["at"])}
 
 
 def load_key(loaded_at: Column) -> Column:
@@ -105,29 +124,35 @@ def feed_loads(feed: DataFrame) -> list[str]:
     return [r["load"] for r in rows]
 
 
+def _stored(spark: SparkSession, store_path: str, skip: str | None = None) -> list[str]:
+    versions = [latest(spark, f"{store_path}/base")]
+    versions += [v for load, v in applied_loads(spark, store_path).items() if load != skip]
+    return versions
+
+
 def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str) -> None:
     """Appends one load's new events to the store; idempotent for that load.
 
-    Only the store partitions of the days the load mentions are read: their
-    day keys (bounded by the load's event dates) become a static partition
-    filter, so the anti-join never scans the whole history.
+    The load's new events are published as a new version of the load's own
+    folder and then recorded in an append-only log; a version written before
+    a crash but never recorded is ignored. Only the store partitions of the
+    days the load mentions are read: their day keys (bounded by the load's
+    event dates) become a partition filter, so the anti-join never scans the
+    whole history.
     """
     rows = feed.where(load_key(F.col("loaded_at")) == F.lit(load))
     distinct = rows.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
     distinct = distinct.withColumn("day", day_key(F.col("event_time"))).checkpoint(eager=True)
     days = [r["day"] for r in distinct.select("day").distinct().collect()]
-    stored = (spark.read.parquet(f"{store_path}/events")
-              .where((F.col("load") != F.lit(load)) & F.col("day").isin(days))
-              .select(*EVENT_COLUMNS, "day"))
+    stored = (read_versions(spark, _stored(spark, store_path, skip=load))
+              .where(F.col("day").isin(days)).select(*EVENT_COLUMNS, "day"))
     keys = ["day", *EVENT_COLUMNS]
     cond = _and([distinct[c].eqNullSafe(stored[c]) if c != "day" else distinct[c] == stored[c]
                  for c in keys])
-    new = distinct.join(stored, cond, "left_anti").withColumn("load", F.lit(load))
-    new = new.select(*EVENT_COLUMNS, "loaded_at", "load", "day")
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load", "day").parquet(f"{store_path}/events"))
-    spark.createDataFrame([(load,)], "load string").write.mode("append").parquet(
-        f"{store_path}/applied")
+    new = distinct.join(stored, cond, "left_anti").select(*EVENT_COLUMNS, "loaded_at", "day")
+    version = publish(new, f"{store_path}/loads/{load}", ("day",))
+    (spark.createDataFrame([(load, version, time.time_ns())], "load string, version string, at long")
+     .write.mode("append").parquet(f"{store_path}/applied"))
 
 
 def feed_append(spark: SparkSession, store_path: str, feed: DataFrame,
@@ -147,8 +172,7 @@ def feed_append(spark: SparkSession, store_path: str, feed: DataFrame,
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(f"{store_path}/events").select(*EVENT_COLUMNS, "loaded_at")
-
+    return read_versions(spark, _stored(spark, store_path)).select(*EVENT_COLUMNS, "loaded_at")
 
 
 # Reference SQL (DuckDB): the store after all loads, and the clean ingest output.

@@ -29,7 +29,8 @@ from clickseg.plans import ingest as IN
 from clickseg.plans import scoring as SC
 from clickseg.plans import study as ST
 from clickseg.session import ensure_checkpoint_dir, output_path
-from clickseg.sources.tables import feature_columns, read_table, write_table, zero_filled_features
+from clickseg.sources.tables import (
+    feature_columns, read_output, read_table, write_table, zero_filled_features)
 
 # The radius and density threshold of the study's reference clustering.
 EPS = 0.3
@@ -155,7 +156,7 @@ def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The daily feature job: features of every user, written as a table."""
     path = output_path(spark, "user_feature_table")
     write_table(FE.user_features(_events(spark, root)), path)
-    return spark.read.parquet(path)
+    return read_output(spark, path)
 
 
 # ------------------------------------------------------------ scaling and PCA
@@ -206,12 +207,12 @@ def _fitted_model(spark: SparkSession, root: str) -> SC.ScoringModel:
 
 def robust_scaler_params(spark: SparkSession, root: str) -> DataFrame:
     _fitted_model(spark, root)
-    return spark.read.parquet(f"{output_path(spark, 'segment_model')}/scaler")
+    return read_output(spark, f"{output_path(spark, 'segment_model')}/scaler")
 
 
 def pca_axes(spark: SparkSession, root: str) -> DataFrame:
     _fitted_model(spark, root)
-    return spark.read.parquet(f"{output_path(spark, 'segment_model')}/axes")
+    return read_output(spark, f"{output_path(spark, 'segment_model')}/axes")
 
 
 def scoring_job(spark: SparkSession, root: str) -> DataFrame:
@@ -221,7 +222,7 @@ def scoring_job(spark: SparkSession, root: str) -> DataFrame:
                             output_path(spark, "segment_model"))
     path = output_path(spark, "scored_users")
     write_table(scored, path)
-    return spark.read.parquet(path)
+    return read_output(spark, path)
 
 
 def scored_segment_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -379,6 +380,7 @@ def events_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_append(spark: SparkSession, root: str) -> DataFrame:
     """Builds the event store from shop_events, then applies every feed load."""
-    store = output_path(spark, "event_store")
-    IN.init_event_store(_events(spark, root), store)
+    store = output_path(spark, f"event_store-{IN.source_tag(root)}")
+    if not IN.store_exists(spark, store):
+        IN.init_event_store(_events(spark, root), store)
     return IN.feed_append(spark, store, read_table(spark, root, "event_feed"))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickseg.sources.versions import publish, read_latest
+
 # The nine columns the shop tracker exports, in file order.
 EVENT_COLUMNS = ("event_time", "event_type", "product_id", "category_id",
                  "category_code", "brand", "price", "user_id", "user_session")
@@ -81,12 +83,18 @@ def read_events_csv(spark: SparkSession, path: str,
     return spark.read.csv(path, header=True, schema=schema or RAW_EVENTS_SCHEMA)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the table at `path`, schema included."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Publish a new version of the table at `path`, schema included.
+
+    The new version replaces the old one for every reader (`read_output`);
+    nothing is deleted.
+    """
+    return publish(df, path, partition_by)
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written with `write_table`."""
+    return read_latest(spark, path)
 
 
 def feature_columns(features: DataFrame) -> list[str]:

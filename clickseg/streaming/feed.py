@@ -6,13 +6,16 @@ Every job keeps its progress in a checkpoint folder, so a stopped job
 restarts where it left off:
 
 * aggregate jobs drop repeated deliveries with streaming deduplication on
-  the nine event columns (RocksDB state) and write their complete result
-  in each micro-batch, replacing the previous one, so replaying a batch after
-  a crash rewrites the same rows;
-* the ingest job writes each micro-batch into its own batch partition with
-  dynamic partition overwrite, so a replayed batch replaces its own output
-  instead of doubling it; repeated deliveries are removed by an anti-join
-  against the clean sink restricted to the event dates the batch mentions.
+  the nine event columns (RocksDB state) and publish their complete result
+  in each micro-batch as a new version of the sink, so replaying a batch
+  after a crash publishes the same rows again;
+* the ingest job publishes each micro-batch into its own batch folder, and
+  readers take each folder's newest finished version, so a replayed batch
+  supersedes its own earlier output instead of doubling it; repeated
+  deliveries are removed by an anti-join against the earlier batches,
+  restricted to the event dates the batch mentions.
+
+Nothing is ever deleted (see `clickseg.sources.versions`).
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from clickseg.operators.features import feature_aggregates, finish_features, pre
 from clickseg.operators.reports import funnel_columns, type_counts
 from clickseg.plans.ingest import CLEAN_COLUMNS, validate
 from clickseg.plans.scoring import ScoringModel, score_users
-from clickseg.session import path_exists
+from clickseg.sources.versions import latest_of_each, publish, read_latest, read_versions
 from clickseg.sources.tables import EVENT_COLUMNS, FEED_SCHEMA
 
 
@@ -46,7 +49,7 @@ def distinct_events(stream: DataFrame) -> DataFrame:
 
 def _complete_sink(result: DataFrame, sink: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        publish(batch, sink)
 
     query = (result.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -56,7 +59,7 @@ def _complete_sink(result: DataFrame, sink: str, checkpoint: str) -> None:
 def run_complete(spark: SparkSession, result: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Runs an aggregate stream over everything available; returns its result."""
     _complete_sink(result, sink, checkpoint)
-    return spark.read.parquet(sink)
+    return read_latest(spark, sink)
 
 
 def event_type_counts(stream: DataFrame) -> DataFrame:
@@ -114,19 +117,30 @@ def watermarked_daily_sales(stream: DataFrame, delay: str = "2 days") -> DataFra
     return days.select(utc_date(F.col("w.start")).alias("event_date"), "purchases", "revenue")
 
 
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/b{batch_id:012d}"
+
+
 def _batch_partitioned_sink(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+        publish(batch, _batch_folder(path, batch_id))
     return write
 
 
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Every micro-batch's newest finished output below `path`."""
+    versions = latest_of_each(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema) if schema else spark.createDataFrame([], "x int")
+    return read_versions(spark, versions)
+
+
 def run_append(spark: SparkSession, result: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Runs an append-mode stream into batch partitions; returns the sink."""
     query = (result.writeStream.outputMode("append").foreachBatch(_batch_partitioned_sink(sink))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(sink).drop("batch")
+    return read_batches(spark, sink)
 
 
 def ingest_stream(spark: SparkSession, stream: DataFrame, clean_sink: str, quarantine_sink: str,
@@ -136,28 +150,27 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, clean_sink: str, quara
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _, quarantine = validate(batch)
-        (quarantine.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine_sink))
+        publish(quarantine, _batch_folder(quarantine_sink, batch_id))
         loaded = batch.withColumn("ts", parse_event_time(F.col("event_time")))
         firsts = (loaded.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
                   .withColumn("event_time", F.col("ts")).withColumn("event_date", utc_date(F.col("ts")))
                   .groupBy(*CLEAN_COLUMNS).agg(F.min("loaded_at").alias("loaded_at")))
-        if path_exists(spark, clean_sink):
-            stored = (spark.read.parquet(clean_sink).where(F.col("batch") != F.lit(batch_id))
+        earlier = latest_of_each(spark, clean_sink, exclude=[f"b{batch_id:012d}"])
+        if earlier:
+            days = [r["event_date"] for r in firsts.select("event_date").distinct().collect()]
+            stored = (read_versions(spark, earlier).where(F.col("event_date").isin(days))
                       .select(*CLEAN_COLUMNS))
             cond = None
             for c in ["event_date", *keys]:
                 term = firsts[c] == stored[c] if c == "event_date" else firsts[c].eqNullSafe(stored[c])
                 cond = term if cond is None else cond & term
             firsts = firsts.join(stored, cond, "left_anti")
-        (firsts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "event_date")
-         .parquet(clean_sink))
+        publish(firsts, _batch_folder(clean_sink, batch_id), ("event_date",))
 
     query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(clean_sink).select(*CLEAN_COLUMNS, "loaded_at")
+    return read_batches(spark, clean_sink).select(*CLEAN_COLUMNS, "loaded_at")
 
 
 # Reference SQL (DuckDB): final results of the feed streams over the whole feed.
@@ -222,9 +235,9 @@ def segment_assignment(spark: SparkSession, stream: DataFrame, model: ScoringMod
         latest = batch.agg(F.max("_last")).first()[0]
         features = finish_features(batch, top, F.lit(latest).cast("timestamp"))
         scored = score_users(features, model, centres)
-        scored.select("user_id", "cluster").write.mode("overwrite").parquet(sink)
+        publish(scored.select("user_id", "cluster"), sink)
 
     query = (per_user.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    return read_latest(spark, sink)

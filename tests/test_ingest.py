@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from clickseg.plans import ingest as IN
 from clickseg.sources.tables import read_table
+from clickseg.sources.versions import latest, publish, read_latest
 from tests.oracle import assert_same, rows_of
 
 
@@ -9,15 +10,17 @@ def test_ingest_rerun_gives_same_tables(spark, odd, scratch_dir):
     raw = IN.read_events(spark, f"{odd}/shop_events.parquet")
     clean_path, quarantine_path = f"{scratch_dir}/clean", f"{scratch_dir}/quarantine"
     first = rows_of(IN.events_ingest(raw, clean_path, quarantine_path))
+    first_version = latest(spark, clean_path)
     second = IN.events_ingest(raw, clean_path, quarantine_path)
     assert rows_of(second) == first
-    quarantine = spark.read.parquet(quarantine_path)
+    assert latest(spark, clean_path) != first_version
+    assert rows_of(read_latest(spark, clean_path).select(*IN.CLEAN_COLUMNS)) == first
+    quarantine = read_latest(spark, quarantine_path)
     assert second.count() + quarantine.count() == raw.count()
     reasons = {r.reason: r["count"] for r in quarantine.groupBy("reason").count().collect()}
     assert set(reasons) == {"bad_time", "null_user"}
     assert quarantine.where((F.col("reason") == "null_user") & F.col("user_id").isNotNull()).count() == 0
-    assert sorted(p.name for p in __import__("pathlib").Path(clean_path).iterdir()
-                  if p.name.startswith("event_date="))[0].startswith("event_date=2025-0")
+    assert "event_date" in read_latest(spark, clean_path).columns
 
 
 def test_feed_append_survives_a_stop(spark, odd, scratch_dir):
@@ -26,12 +29,11 @@ def test_feed_append_survives_a_stop(spark, odd, scratch_dir):
     store = f"{scratch_dir}/store"
     IN.init_event_store(events, store)
     IN.feed_append(spark, store, feed, stop_after=2)
-    # a crash after writing load 3 but before recording it: apply it again
+    # a crash after writing the third load's rows but before logging them
     third = IN.feed_loads(feed)[2]
-    IN.apply_load(spark, store, feed, third)
-    spark.read.parquet(f"{store}/applied").where(F.col("load") != third).write.mode("overwrite") \
-        .parquet(f"{store}/applied-kept")
-    spark.read.parquet(f"{store}/applied-kept").write.mode("overwrite").parquet(f"{store}/applied")
+    orphan = feed.where(IN.load_key(F.col("loaded_at")) == third).drop("loaded_at").limit(50)
+    publish(orphan.withColumn("loaded_at", F.current_timestamp())
+            .withColumn("day", IN.day_key(F.col("event_time"))), f"{store}/loads/{third}", ("day",))
     out = IN.feed_append(spark, store, feed)
     assert_same(out, odd, IN.FEED_APPEND_SQL)
     again = IN.feed_append(spark, store, feed)

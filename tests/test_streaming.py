@@ -44,7 +44,7 @@ def test_ingest_stream_restarts_and_matches_sql(spark, odd, scratch_dir):
     land(spark, odd, landing, 2)
     out = FD.ingest_stream(spark, FD.feed_stream(spark, f"{landing}/*"), *args)
     assert_same(out, odd, FD.STREAM_EVENTS_INGEST_SQL)
-    quarantined = spark.read.parquet(args[1]).count()
+    quarantined = FD.read_batches(spark, args[1]).count()
     feed = read_table(spark, odd, "event_feed")
     assert quarantined == feed.count() - feed.where(
         "user_id is not null and event_time rlike '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$'"
