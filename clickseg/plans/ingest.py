@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from clickseg.functions.timeparse import parse_event_time, utc_date
 from clickseg.session import ensure_checkpoint_dir, path_exists
 from clickseg.sources.versions import latest, publish, read_versions
-from clickseg.sources.tables import EVENT_COLUMNS, RAW_EVENTS_SCHEMA
+from clickseg.sources.tables import EVENT_COLUMNS, FEED_SCHEMA, RAW_EVENTS_SCHEMA
 
 CLEAN_COLUMNS = ("event_time", "event_type", "product_id", "category_id", "category_code",
                  "brand", "price", "user_id", "user_session", "event_date")
@@ -144,12 +144,15 @@ def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str)
     distinct = rows.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
     distinct = distinct.withColumn("day", day_key(F.col("event_time"))).checkpoint(eager=True)
     days = [r["day"] for r in distinct.select("day").distinct().collect()]
-    stored = (read_versions(spark, _stored(spark, store_path, skip=load))
-              .where(F.col("day").isin(days)).select(*EVENT_COLUMNS, "day"))
-    keys = ["day", *EVENT_COLUMNS]
-    cond = _and([distinct[c].eqNullSafe(stored[c]) if c != "day" else distinct[c] == stored[c]
-                 for c in keys])
-    new = distinct.join(stored, cond, "left_anti").select(*EVENT_COLUMNS, "loaded_at", "day")
+    stored = read_versions(spark, _stored(spark, store_path, skip=load))
+    new = distinct
+    if stored is not None:
+        stored = stored.where(F.col("day").isin(days)).select(*EVENT_COLUMNS, "day")
+        keys = ["day", *EVENT_COLUMNS]
+        cond = _and([distinct[c].eqNullSafe(stored[c]) if c != "day" else distinct[c] == stored[c]
+                     for c in keys])
+        new = distinct.join(stored, cond, "left_anti")
+    new = new.select(*EVENT_COLUMNS, "loaded_at", "day")
     version = publish(new, f"{store_path}/loads/{load}", ("day",))
     (spark.createDataFrame([(load, version, time.time_ns())], "load string, version string, at long")
      .write.mode("append").parquet(f"{store_path}/applied"))
@@ -172,7 +175,10 @@ def feed_append(spark: SparkSession, store_path: str, feed: DataFrame,
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return read_versions(spark, _stored(spark, store_path)).select(*EVENT_COLUMNS, "loaded_at")
+    stored = read_versions(spark, _stored(spark, store_path))
+    if stored is None:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return stored.select(*EVENT_COLUMNS, "loaded_at")
 
 
 # Reference SQL (DuckDB): the store after all loads, and the clean ingest output.

@@ -72,9 +72,22 @@ def latest_of_each(spark: SparkSession, path: str, exclude: Sequence[str] = ())
     return out
 
 
-def read_versions(spark: SparkSession, versions: Sequence[str]) -> DataFrame:
-    """The union of several version folders, each read with its own partitions."""
-    frames = [spark.read.parquet(v) for v in versions]
+def has_rows(spark: SparkSession, version: str) -> bool:
+    """Whether a version folder holds any data (an empty write leaves only markers)."""
+    hpath, fs = _fs(spark, version)
+    return any(not str(s.getPath().getName()).startswith(("_", "."))
+               for s in fs.listStatus(hpath))
+
+
+def read_versions(spark: SparkSession, versions: Sequence[str]) -> DataFrame | None:
+    """The union of several version folders, each read with its own partitions.
+
+    Versions written from an empty result hold no files and are skipped;
+    None when nothing is left.
+    """
+    frames = [spark.read.parquet(v) for v in versions if has_rows(spark, v)]
+    if not frames:
+        return None
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

@@ -129,10 +129,10 @@ def _batch_partitioned_sink(path: str) -> Callable[[DataFrame, int], None]:
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Every micro-batch's newest finished output below `path`."""
-    versions = latest_of_each(spark, path)
-    if not versions:
+    out = read_versions(spark, latest_of_each(spark, path))
+    if out is None:
         return spark.createDataFrame([], schema) if schema else spark.createDataFrame([], "x int")
-    return read_versions(spark, versions)
+    return out
 
 
 def run_append(spark: SparkSession, result: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -155,11 +155,10 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, clean_sink: str, quara
         firsts = (loaded.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
                   .withColumn("event_time", F.col("ts")).withColumn("event_date", utc_date(F.col("ts")))
                   .groupBy(*CLEAN_COLUMNS).agg(F.min("loaded_at").alias("loaded_at")))
-        earlier = latest_of_each(spark, clean_sink, exclude=[f"b{batch_id:012d}"])
-        if earlier:
+        earlier = read_versions(spark, latest_of_each(spark, clean_sink, exclude=[f"b{batch_id:012d}"]))
+        if earlier is not None:
             days = [r["event_date"] for r in firsts.select("event_date").distinct().collect()]
-            stored = (read_versions(spark, earlier).where(F.col("event_date").isin(days))
-                      .select(*CLEAN_COLUMNS))
+            stored = earlier.where(F.col("event_date").isin(days)).select(*CLEAN_COLUMNS)
             cond = None
             for c in ["event_date", *keys]:
                 term = firsts[c] == stored[c] if c == "event_date" else firsts[c].eqNullSafe(stored[c])
@@ -170,7 +169,10 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, clean_sink: str, quara
     query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_batches(spark, clean_sink).select(*CLEAN_COLUMNS, "loaded_at")
+    clean_schema = ("event_time timestamp, event_type string, product_id bigint, category_id bigint, "
+                    "category_code string, brand string, price double, user_id bigint, "
+                    "user_session string, event_date date, loaded_at timestamp")
+    return read_batches(spark, clean_sink, clean_schema).select(*CLEAN_COLUMNS, "loaded_at")
 
 
 # Reference SQL (DuckDB): final results of the feed streams over the whole feed.
