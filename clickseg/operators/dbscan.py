@@ -178,7 +178,7 @@ def dbscan(pts: DataFrame, eps: float, min_samples: int = 4, id_col: str = "user
     return label_points(pts, locs, dbscan_locations(locs, eps, min_samples, coords), id_col, coords)
 
 
-# Reference SQL (DuckDB): DBSCAN at eps 0.3 and min_samples 4 over user_points by
+# Cross-check SQL (DuckDB): DBSCAN at eps 0.3 and min_samples 4 over user_points by
 # brute force, with connected components as a recursive query.
 def dbscan_sql(eps: float = 0.3, min_samples: int = 4, points: str = "user_points") -> str:
     return f"""

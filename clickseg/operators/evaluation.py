@@ -54,7 +54,7 @@ def _counts(points: DataFrame) -> tuple[int, int]:
 
 
 def _silhouette_partition(ref_ids, ref_xyz, ref_cluster, clusters, chunk: int = 256):
-    """Per-point silhouette against a broadcast reference set, in numpy."""
+    """Per-point silhouette against a broadcast comparison set, in numpy."""
     import numpy as np
     import pandas as pd
 
@@ -93,21 +93,21 @@ def _silhouette_partition(ref_ids, ref_xyz, ref_cluster, clusters, chunk: int =
     return run
 
 
-def silhouette_values(points: DataFrame, reference: DataFrame, coords: Sequence[str] = COORDS,
+def silhouette_values(points: DataFrame, against: DataFrame, coords: Sequence[str] = COORDS,
                       id_col: str = "user_id", limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """(i, s): silhouette of every row of `points` against `reference`.
+    """(i, s): silhouette of every row of `points` against `against`.
 
-    a is the mean distance to the reference points of the point's own
+    a is the mean distance to the comparison points of the point's own
     cluster (itself excluded), b the least mean distance to another
-    cluster's reference points. The reference set is collected once and
+    cluster's comparison points. The comparison set is collected once and
     broadcast; its size is checked against `limit` first. The points stream
     through vectorised numpy in Arrow batches, so no pair ever becomes a row.
     """
     spark = points.sparkSession
-    size = reference.count()
+    size = against.count()
     if size > limit:
-        raise ValueError(f"reference set of {size} points exceeds the broadcast limit {limit}")
-    ref = reference.select(id_col, "cluster", *coords).toPandas()
+        raise ValueError(f"comparison set of {size} points exceeds the broadcast limit {limit}")
+    ref = against.select(id_col, "cluster", *coords).toPandas()
     clusters = sorted(ref["cluster"].unique().tolist())
     fn = _silhouette_partition(ref[id_col].to_numpy(), ref[list(coords)].to_numpy(dtype=float),
                                ref["cluster"].tolist(), clusters)
@@ -228,12 +228,12 @@ def eps_sweep(pts: DataFrame, candidates: Sequence[float], min_samples: int = 4,
 
 def approx_silhouette(labelled: DataFrame, coords: Sequence[str] = COORDS, id_col: str = "user_id",
                       exact_limit: int = BROADCAST_LIMIT, points_sample: int = 40_000,
-                      reference_cap: int = 200_000, seed: int = SAMPLE_SEED) -> DataFrame:
+                      compare_cap: int = 200_000, seed: int = SAMPLE_SEED) -> DataFrame:
     """Mean silhouette over all non-noise points, exact or estimated.
 
     Up to `exact_limit` points it is exact. Above, a seeded uniform sample of
-    about `points_sample` points is scored against per-cluster reference
-    samples (each cluster sampled uniformly, at most `reference_cap` points
+    about `points_sample` points is scored against per-cluster comparison
+    samples (each cluster sampled uniformly, at most `compare_cap` points
     in all), so the cost no longer grows with the number of users and no
     pair becomes a row.
     """
@@ -249,18 +249,18 @@ def approx_silhouette(labelled: DataFrame, coords: Sequence[str] = COORDS, id_co
     unit = F.col("_u")
     hashed = points.withColumn("_u", (seeded_hash(id_col, seed) + 0.5) / float(1 << 32))
     probe = hashed.where(unit < F.lit(min(1.0, points_sample / n))).drop("_u")
-    per_cluster = max(reference_cap // k, 1)
+    per_cluster = max(compare_cap // k, 1)
     sizes = points.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
     ref_hash = (seeded_hash(id_col, seed + 1) + 0.5) / float(1 << 32)
-    reference = (points.join(F.broadcast(sizes), "cluster")
+    compare = (points.join(F.broadcast(sizes), "cluster")
                  .where(ref_hash < F.least(F.lit(1.0), F.lit(float(per_cluster)) / F.col("_size")))
                  .drop("_size"))
-    values = silhouette_values(probe, reference, coords, id_col, limit=int(reference_cap * 1.2) + k)
+    values = silhouette_values(probe, compare, coords, id_col, limit=int(compare_cap * 1.2) + k)
     mean = values.agg(F.avg("s")).first()[0]
     return spark.createDataFrame([(n, k, mean)], schema)
 
 
-# Reference SQL (DuckDB) over the DBSCAN labels at eps 0.3.
+# Cross-check SQL (DuckDB) over the DBSCAN labels at eps 0.3.
 def _with_labels(body: str, eps: float = 0.3) -> str:
     return (f"WITH labels AS ({dbscan_sql(eps)}), "
             "lp AS (SELECT p.user_id, p.pc1, p.pc2, p.pc3, l.cluster FROM user_points p "
@@ -351,7 +351,7 @@ DAVIES_BOULDIN_SQL = davies_bouldin_sql_at()
 
 
 def eps_sweep_sql(candidates=(0.15, 0.3, 0.6)) -> str:
-    """Reference SQL (DuckDB) of the radius sweep over user_points."""
+    """Cross-check SQL (DuckDB) of the radius sweep over user_points."""
     rows = []
     for e in candidates:
         rows.append(

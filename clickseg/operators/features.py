@@ -203,7 +203,7 @@ def vocabulary_drift(features: DataFrame, events: DataFrame, n: int = 20) -> Dat
     return both.select("category_id", "stored_rank", "new_rank", status.alias("status"))
 
 
-# Reference SQL (DuckDB) for the vocabulary and the buyer × category matrix.
+# Cross-check SQL (DuckDB) for the vocabulary and the buyer × category matrix.
 VALID_PURCHASES_SQL = """
 SELECT * FROM shop_events
 WHERE regexp_full_match(event_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC')

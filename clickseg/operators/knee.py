@@ -115,7 +115,7 @@ def knee_radius(curve: DataFrame, sensitivities: Sequence[float] = SENSITIVITIES
     return spark.createDataFrame(rows, schema)
 
 
-# Reference SQL (DuckDB) over the brute-force k-distances.
+# Cross-check SQL (DuckDB) over the brute-force k-distances.
 def _over_k_distances(select: str) -> str:
     return f"WITH kd AS ({K_DISTANCE_SQL}) {select}"
 

@@ -146,7 +146,7 @@ def k_distance(pts: DataFrame, k: int = 4, id_col: str = "user_id",
     return pts.select(id_col, *coords).join(located, list(coords)).select(id_col, "k_distance")
 
 
-# Reference SQL (DuckDB): brute-force k-th nearest distance, the point itself first.
+# Cross-check SQL (DuckDB): brute-force k-th nearest distance, the point itself first.
 K_DISTANCE_SQL = """
 SELECT user_id, k_distance FROM (
   SELECT a.user_id,

@@ -70,7 +70,7 @@ def centres_from_labels(pts: DataFrame, labels: DataFrame, id_col: str = "user_i
             .select(F.col("cluster").cast("int").alias("cluster"), "pc1", "pc2", "pc3", "users"))
 
 
-# Reference SQL (DuckDB) for segment profiles over the DBSCAN labels at eps 0.3.
+# Cross-check SQL (DuckDB) for segment profiles over the DBSCAN labels at eps 0.3.
 def _profile_sql(body: str) -> str:
     return (f"WITH labels AS ({DBSCAN_CLUSTERS_SQL}), long AS ({FEATURES_LONG_SQL}), "
             "lf AS (SELECT l.cluster, f.user_id, f.feature, f.value FROM long f "

@@ -20,7 +20,7 @@ from clickseg.operators.events import dated_events, is_type, with_timestamp
 from clickseg.operators.moments import correlation_values
 from clickseg.operators.quantiles import exact_quantiles
 
-# Reference SQL (DuckDB dialect) for the reports, over tables registered as
+# Cross-check SQL (DuckDB dialect) for the reports, over tables registered as
 # views under their own names; the tests compare each report with it.
 PARSED_TIME_SQL = (
     "CASE WHEN regexp_full_match(event_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC') "
@@ -355,7 +355,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")
 
 
-# Reference SQL (DuckDB) for whole-table profiles of user_features.
+# Cross-check SQL (DuckDB) for whole-table profiles of user_features.
 FEATURES_LONG_WITH_NULLS_SQL = """
 SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM user_features)
 UNPIVOT INCLUDE NULLS (value FOR "column" IN (COLUMNS(*)))

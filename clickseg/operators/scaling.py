@@ -122,7 +122,7 @@ def explained_variance(eigenvalues: np.ndarray, k: int = 3) -> list[tuple[int, f
     return out
 
 
-# Reference SQL (DuckDB) over user_features in long form, NULL read as 0.
+# Cross-check SQL (DuckDB) over user_features in long form, NULL read as 0.
 FEATURES_LONG_SQL = """
 SELECT * FROM (UNPIVOT (SELECT user_id, coalesce(COLUMNS(* EXCLUDE (user_id))::DOUBLE, 0)
                         FROM user_features)

@@ -94,7 +94,7 @@ def model_table(centres: DataFrame) -> DataFrame:
     return centres.select(F.col("cluster").cast("int").alias("cluster"), *COORDS)
 
 
-# Reference SQL (DuckDB): nearest stored centre, ties to the smaller cluster.
+# Cross-check SQL (DuckDB): nearest stored centre, ties to the smaller cluster.
 ASSIGN_SEGMENTS_SQL = """
 SELECT user_id, cluster, distance FROM (
   SELECT p.user_id, m.cluster,

@@ -181,7 +181,7 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     return stored.select(*EVENT_COLUMNS, "loaded_at")
 
 
-# Reference SQL (DuckDB): the store after all loads, and the clean ingest output.
+# Cross-check SQL (DuckDB): the store after all loads, and the clean ingest output.
 FEED_APPEND_SQL = """
 SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
        user_session, NULL::TIMESTAMPTZ AS loaded_at FROM shop_events

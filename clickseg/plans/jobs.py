@@ -32,7 +32,7 @@ from clickseg.session import ensure_checkpoint_dir, output_path
 from clickseg.sources.tables import (
     feature_columns, read_output, read_table, write_table, zero_filled_features)
 
-# The radius and density threshold of the study's reference clustering.
+# The radius and density threshold of the study's standard clustering.
 EPS = 0.3
 MIN_SAMPLES = 4
 SWEEP = (0.15, 0.3, 0.6)

@@ -175,7 +175,7 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, clean_sink: str, quara
     return read_batches(spark, clean_sink, clean_schema).select(*CLEAN_COLUMNS, "loaded_at")
 
 
-# Reference SQL (DuckDB): final results of the feed streams over the whole feed.
+# Cross-check SQL (DuckDB): final results of the feed streams over the whole feed.
 _DISTINCT_FEED = """
 SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
        user_session, min(loaded_at) AS loaded_at FROM event_feed GROUP BY ALL

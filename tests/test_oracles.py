@@ -1,4 +1,4 @@
-"""Queries compared with their DuckDB reference SQL on the sf0.01 and odd tables."""
+"""Queries compared with their DuckDB cross-check SQL on the sf0.01 and odd tables."""
 
 import pytest
 
