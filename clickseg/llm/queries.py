@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickseg.llm import language_mixture, line_rules
+from clickseg.llm import language_mixture, line_rules, near_duplicates
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -23,3 +23,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Line and word counts of every document, and whether it is kept after line-first cleaning."""
     return line_rules.clean_lines(_documents(spark, root)).drop("clean_text")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, on two-word shingles at similarity 0.8."""
+    return near_duplicates.near_duplicates(_documents(spark, root), shingle_words=2, percent=80)
