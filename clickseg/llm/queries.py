@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickseg.llm import language_mixture, line_rules, near_duplicates
+from clickseg.llm import language_mixture, line_rules, near_duplicates, repeated_passages
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -28,3 +28,10 @@ def line_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, on two-word shingles at similarity 0.8."""
     return near_duplicates.near_duplicates(_documents(spark, root), shingle_words=2, percent=80)
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document has."""
+    done = repeated_passages.remove_repeats(_documents(spark, root), length=50)
+    return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
