@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickseg.llm import language_mixture, line_rules, near_duplicates, repeated_passages
+from clickseg.llm import (
+    language_mixture,
+    line_rules,
+    near_duplicates,
+    repeated_passages,
+    token_counts,
+    virtual_slots,
+)
+from clickseg.llm.merge_automaton import MergeAutomaton, encode
+from clickseg.session import output_path
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def byte_vocabulary(folder: str | None = None) -> MergeAutomaton:
+    """The byte-level vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
+    return MergeAutomaton.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document; a quarter of them, chosen by id, is held out from learning."""
     docs = _documents(spark, root)
@@ -35,3 +51,28 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     done = repeated_passages.remove_repeats(_documents(spark, root), length=50)
     return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+    return token_counts.count_tokens(_documents(spark, root), byte_vocabulary(), limit=1024)
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded and decoded again, with digests of the token ids and of the text."""
+    return encode(_documents(spark, root), byte_vocabulary()).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """Every document's shard and place in it; shards hold nearly equal bytes."""
+    docs = _documents(spark, root)
+    slots = virtual_slots.measure_slots(docs)
+    version = virtual_slots.save_map(spark, slots, virtual_slots.place_slots(slots, shards),
+                                     output_path(spark, "document_slots"))
+    records = docs.select("doc_id", virtual_slots.record_size().alias("size"),
+                          F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return virtual_slots.assign(records, virtual_slots.load_map(spark, version)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
