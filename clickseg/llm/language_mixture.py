@@ -12,7 +12,7 @@ extra columns make no difference; with no labelled row at all every text is `und
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ UNKNOWN = "und"
 # letters and bytes of non-ASCII characters count; all else parts words
 _FOLD = np.where((tb.LOWER >= ord("a")) & (tb.LOWER <= ord("z")) | (tb.LOWER >= 0x80), tb.LOWER, 0x20).astype(np.uint32)
 
-SCHEMA = "doc_id long, lang_pred string, score double, languages array<string>, shares array<double>"
+COLUMNS = "lang_pred string, score double, languages array<string>, shares array<double>"
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
@@ -92,6 +92,15 @@ def _expectation_maximisation(like: np.ndarray, row: np.ndarray, allowed: np.nda
     return share, np.add.reduceat(found, first)
 
 
+def _has_letter(block: tb.Block) -> np.ndarray:
+    """Whether each row has a letter of any script."""
+    found = block.per_row((tb.LOWER[block.data] >= ord("a")) & (tb.LOWER[block.data] <= ord("z"))) > 0
+    for row in np.flatnonzero(~found & (block.per_row(block.data >= 0x80) > 0)):
+        text = block.data[block.offsets[row]:block.offsets[row + 1]].tobytes().decode("utf-8", "replace")
+        found[row] = any(map(str.isalpha, text))
+    return found
+
+
 def mixture(block: tb.Block, table: np.ndarray, rounds: int, penalty: float) -> np.ndarray:
     """Language shares of every row of the block; zeros where a row has no letter trigram."""
     out = np.zeros((block.rows, len(table)))
@@ -123,24 +132,19 @@ def mixture(block: tb.Block, table: np.ndarray, rounds: int, penalty: float) ->
     return out
 
 
-def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], rounds: int = 12, penalty: float = 3.0) -> DataFrame:
-    """One row per row of `docs` (doc_id, text): the main language, its share, and every language found."""
+def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], rounds: int = 12, penalty: float = 3.0,
+            keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row per row of `docs`: its `keep` columns, the main language, its share, and every language found."""
     languages, table = model
     shared = docs.sparkSession.sparkContext.broadcast(table)  # one float per language and bucket
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            letters = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            for block in tb.blocks(batch.column(1)):
-                share = mixture(block, shared.value, rounds, penalty)
-                share[~letters[block.first:block.first + block.rows]] = 0
-                found = [np.flatnonzero(s > 0)[np.argsort(-s[s > 0], kind="stable")] for s in share]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(block.first, block.rows),
-                    pa.array([languages[f[0]] if len(f) else UNKNOWN for f in found]),
-                    pa.array([min(1.0, float(s[f[0]])) if len(f) else 0.0 for f, s in zip(found, share)]),
-                    pa.array([[languages[i] for i in f] for f in found], pa.list_(pa.string())),
-                    pa.array([s[f].tolist() for f, s in zip(found, share)], pa.list_(pa.float64())),
-                ], names=["doc_id", "lang_pred", "score", "languages", "shares"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    def identify(block: tb.Block) -> list[pa.Array]:
+        share = mixture(block, shared.value, rounds, penalty)
+        share[~_has_letter(block)] = 0
+        found = [np.flatnonzero(s > 0)[np.argsort(-s[s > 0], kind="stable")] for s in share]
+        return [pa.array([languages[f[0]] if len(f) else UNKNOWN for f in found], pa.string()),
+                pa.array([min(1.0, float(s[f[0]])) if len(f) else 0.0 for f, s in zip(found, share)], pa.float64()),
+                pa.array([[languages[i] for i in f] for f in found], pa.list_(pa.string())),
+                pa.array([s[f].tolist() for f, s in zip(found, share)], pa.list_(pa.float64()))]
+
+    return tb.annotate(docs, COLUMNS, identify, keep)

@@ -13,7 +13,7 @@ repeated rows and ids get equal results; other columns are neither read nor need
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ MARKS = SYMBOLS | (np.arange(256) == ord("!"))
 UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 LOWER = (np.arange(256) >= 97) & (np.arange(256) <= 122)
 
-SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-          "base_failed boolean, kept boolean, n_lines long, n_failed_lines long, lost_share double, clean_text string")
+COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+           "base_failed boolean, kept boolean, n_lines long, n_failed_lines long, lost_share double, clean_text string")
 
 
 def _repeats(keys: np.ndarray) -> np.ndarray:
@@ -52,7 +52,7 @@ def repeated_words(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray
     return np.bincount(row[np.cumsum(cover)[:len(row)] > 0], minlength=rows)
 
 
-def measure(block: tb.Block, max_lost: float, min_words: int, max_repeated: int) -> dict[str, np.ndarray]:
+def measure(block: tb.Block, max_lost: float, min_words: int, max_repeated: int) -> dict[str, np.ndarray | pa.Array]:
     data, rows = block.data, block.rows
     starts, ends = tb.words(block)
     row, hashes = block.row_of(starts), tb.span_hashes(data, starts, ends)
@@ -99,21 +99,11 @@ def measure(block: tb.Block, max_lost: float, min_words: int, max_repeated: int)
         "n_dup_lines": n_dup, "n_repeat_words": n_repeat, "base_failed": base,
         "kept": ~base & (lost_share <= max_lost), "n_lines": np.bincount(line_row[full], minlength=rows),
         "n_failed_lines": np.bincount(line_row[failed], minlength=rows), "lost_share": lost_share,
-        "clean_text": text,
+        "clean_text": pa.array(text, pa.string()),
     }
 
 
 def clean_lines(docs: DataFrame, max_lost: float = 0.3, min_words: int = 20,
-                max_repeated: int = 30) -> DataFrame:
-    """One row per row of `docs` (doc_id, text): the counts, the verdict and the text without failed lines."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in tb.blocks(batch.column(1)):
-                out = measure(block, max_lost, min_words, max_repeated)
-                ids = batch.column(0).slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array(v, pa.string() if k == "clean_text" else None) for k, v in out.items())],
-                    names=["doc_id", *out])
-
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+                max_repeated: int = 30, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row per row of `docs`: its `keep` columns, the counts, the verdict and the text without failed lines."""
+    return tb.annotate(docs, COLUMNS, lambda block: list(measure(block, max_lost, min_words, max_repeated).values()), keep)

@@ -19,7 +19,7 @@ not read.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import cached_property
 from struct import pack
 
@@ -89,7 +89,7 @@ class MergeAutomaton:
         key = state << 20 | arc
         known = self.table.get(key)
         if known is None:
-            if len(self.table) > 2_000_000:
+            if len(self.table) > 500_000:
                 self.table.clear()
             known = self.table[key] = self._has_arc(state, arc)
         return known
@@ -207,21 +207,16 @@ class _Words(dict):
         return packed
 
 
-def encode(docs: DataFrame, automaton: MergeAutomaton) -> DataFrame:
-    """doc_id, n_tokens, the token ids as little-endian 32-bit integers, and the text decoded from them."""
+def encode(docs: DataFrame, automaton: MergeAutomaton, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `keep` columns, n_tokens, the token ids as little-endian 32-bit integers, and the text decoded from them."""
     shared = docs.sparkSession.sparkContext.broadcast(automaton)  # the vocabulary: a few megabytes
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(block: tb.Block) -> list[pa.Array]:
         machine = shared.value
-        for batch in batches:
-            for block in tb.blocks(batch.column(1)):
-                words, first = machine.split(block.data, block.offsets)
-                packed = list(map(machine.words.__getitem__, words))
-                ids = [b"".join(packed[a:b]) for a, b in zip(first[:-1], first[1:])]
-                text = [machine.decode(np.frombuffer(x, "<u4")).decode("utf-8", "replace") for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                     pa.array(ids, pa.binary()), pa.array(text, pa.string())],
-                    names=["doc_id", "n_tokens", "ids", "decoded"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string")
+        words, first = machine.split(block.data, block.offsets)
+        packed = list(map(machine.words.__getitem__, words))
+        ids = [b"".join(packed[a:b]) for a, b in zip(first[:-1], first[1:])]
+        texts = [machine.decode(np.frombuffer(x, "<u4")).decode("utf-8", "replace") for x in ids]
+        return [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(texts, pa.string())]
+
+    return tb.annotate(docs, "n_tokens long, ids binary, decoded string", code, keep)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickseg.llm import (
+    benchmark_leaks,
     language_mixture,
     line_rules,
     near_duplicates,
@@ -33,7 +34,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language_mixture.fit(docs.where(~held_out).select("doc_id", "text", "lang"))
-    return language_mixture.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "shares")
+    return language_mixture.predict(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "shares")
 
 
 def line_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +78,8 @@ def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFra
     return virtual_slots.assign(records, virtual_slots.load_map(spark, version)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def benchmark_leaks_found(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, exactly or slightly changed, with the item."""
+    return benchmark_leaks.find_leaks(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

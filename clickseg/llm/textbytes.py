@@ -11,12 +11,14 @@ for a chance of about 2**-64 per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 
@@ -76,6 +78,32 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+def annotate(docs: DataFrame, new: str, measure: Callable[[Block], Sequence[pa.Array | np.ndarray]],
+             keep: Sequence[str] = ("doc_id",), where: int | None = None) -> DataFrame:
+    """The `keep` columns of every row, then `new` columns (a DDL string) that `measure` finds in its text.
+
+    A kept column that has the name of a new one gives way to it. With `where`, only rows
+    whose new column of that number is true are returned, without that column.
+    """
+    schema = StructType.fromDDL(new)
+    names = schema.names
+    keep = [c for c in dict.fromkeys(keep) if c not in names]
+    source = docs.select(*dict.fromkeys(["text", *keep]))
+    fields = [f for c in keep for f in source.schema if f.name == c]
+    result = StructType(fields + [f for i, f in enumerate(schema) if i != where])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                own = batch.slice(block.first, block.rows)
+                found = [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(block)]
+                wanted = found.pop(where) if where is not None else None
+                out = pa.RecordBatch.from_arrays([*(own.column(c) for c in keep), *found], names=result.names)
+                yield out if wanted is None else out.filter(wanted)
+
+    return source.mapInArrow(run, result)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole 64-bit result."""
     x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)

@@ -18,7 +18,7 @@ get equal results and extra columns are not read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -31,8 +31,9 @@ from clickseg.llm import textbytes as tb
 from clickseg.llm.merge_automaton import CACHED_BYTES, MergeAutomaton, cut
 
 CHUNK_BYTES = 1 << 15
-STATES = 120_000
+STATES = 300_000
 CACHED_WORDS = 300_000
+ZERO = 128
 
 
 class StateMap(NamedTuple):
@@ -59,11 +60,11 @@ class Transducer:
     def _forget(self) -> None:
         self.states = [((0, None, 0),)]
         self.numbers = {self.states[0]: 0}
-        self.next: dict[int, tuple[int, int]] = {}
+        self.next: dict[int, int] = {}  # state and byte to the next state and, above ZERO, the tokens added
 
     @cached_property
-    def _trie(self) -> tuple[dict[int, int], dict[int, int]]:
-        """Node reached from a node by a byte, and the token spelled at a node."""
+    def _trie(self) -> tuple[dict[int, int], dict[int, int], set[int]]:
+        """Node reached from a node by a byte, the token spelled at a node, and the nodes that go on."""
         child: dict[int, int] = {}
         token: dict[int, int] = {}
         for label, i in self.automaton.arcs.items():
@@ -71,17 +72,18 @@ class Transducer:
             for byte in label:
                 node = child.setdefault(node << 8 | byte, len(child) + 1)
             token[node] = i
-        return child, token
+        return child, token, {key >> 8 for key in child}
 
-    def _compile(self, state: int, byte: int) -> tuple[int, int]:
-        child, token = self._trie
+    def _compile(self, state: int, byte: int) -> int:
+        child, token, inner = self._trie
         follows = self.automaton.follows
         added, last, still = None, None, []
         for node, before, behind in self.states[state]:
             node = child.get(node << 8 | byte)
             if node is None:
                 continue
-            still.append((node, before, behind))
+            if node in inner:
+                still.append((node, before, behind))
             arc = token.get(node)
             if added is None and arc is not None and (before is None or follows(before, arc)):
                 added, last = behind + 1, arc  # the only token that can end here
@@ -90,17 +92,17 @@ class Transducer:
         if number is None:
             number = self.numbers[found] = len(self.states)
             self.states.append(found)
-        self.next[state << 8 | byte] = number, added
-        return number, added
+        step = self.next[state << 8 | byte] = number << 8 | ZERO + added
+        return step
 
     def read(self, state: int, text: bytes) -> tuple[int, int]:
         """The state after `text` and the tokens added on the way."""
         total, known = 0, self.next
         for byte in text:
             step = known.get(state << 8 | byte) or self._compile(state, byte)
-            state = step[0]
-            total += step[1]
-        return state, total
+            state = step >> 8
+            total += step & 255
+        return state, total - ZERO * len(text)
 
     @cached_property
     def words(self) -> _Counts:
@@ -168,16 +170,10 @@ def count_block(machine: Transducer, block: tb.Block) -> list[int]:
     return [machine.count(maps[a:b]) for a, b in zip(row[:-1], row[1:])]
 
 
-def count_tokens(docs: DataFrame, automaton: MergeAutomaton, limit: int = 1024) -> DataFrame:
-    """doc_id, n_bytes, n_tokens and over_limit for every row of `docs`."""
+def count_tokens(docs: DataFrame, automaton: MergeAutomaton, limit: int = 1024,
+                 keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `keep` columns of every row of `docs`, then n_bytes, n_tokens and over_limit."""
     shared = docs.sparkSession.sparkContext.broadcast(Transducer(automaton))  # the vocabulary: a few megabytes
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in tb.blocks(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), pa.array(np.diff(block.offsets)),
-                     pa.array(count_block(shared.value, block), pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
-
-    return (docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
-            .withColumn("over_limit", F.col("n_tokens") > limit))
+    counted = tb.annotate(docs, "n_bytes long, n_tokens long", lambda block: [
+        np.diff(block.offsets), pa.array(count_block(shared.value, block), pa.int64())], keep)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
