@@ -12,6 +12,7 @@ from clickseg.llm import (
     language_mixture,
     line_rules,
     near_duplicates,
+    quality_views,
     repeated_passages,
     token_counts,
     virtual_slots,
@@ -83,3 +84,9 @@ def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFra
 def benchmark_leaks_found(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, exactly or slightly changed, with the item."""
     return benchmark_leaks.find_leaks(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, from co-trained text and metadata classifiers."""
+    docs = _documents(spark, root)
+    return quality_views.score(docs, quality_views.fit(docs, spark.read.parquet(f"{root}/labels.parquet")))
