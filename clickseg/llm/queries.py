@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickseg.llm import (
     benchmark_leaks,
     language_mixture,
+    licence_notices,
     line_rules,
     near_duplicates,
     quality_views,
@@ -90,3 +91,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document, from co-trained text and metadata classifiers."""
     docs = _documents(spark, root)
     return quality_views.score(docs, quality_views.fit(docs, spark.read.parquet(f"{root}/labels.parquet")))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licence_notices.find_notices(_documents(spark, root), licence_notices.fit(spark))

@@ -21,13 +21,17 @@ Rows that share an id count as one document. Extra columns are not read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickseg.llm import textbytes as tb
 
+RESULT = "n_bytes long, removed array<struct<start: long, end: long>>, kept "
 GRAM = 20
 CHUNK_BYTES = 8 << 20
 STRIDE = 1 << 20
@@ -210,12 +214,17 @@ def _bucket_rows(groups: pa.Table, length: int) -> pa.Table:
                      "spans": pa.array([spans[s].tobytes() for _, s in parts], pa.binary())})
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """For every row of `docs`: doc_id, n_bytes, the removed spans (start, end), and the bytes kept."""
+def remove_repeats(docs: DataFrame, length: int = 50, keep: Sequence[str] = ("doc_id",), as_text: bool = False) -> DataFrame:
+    """For every row of `docs`: its `keep` columns but the text, n_bytes, the removed spans (start, end), and
+    what is kept, as bytes or, without characters that were cut in two, as text."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(1, -(-total // CHUNK_BYTES))
     buckets = 2 * chunks
-    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk")).groupBy("chunk")
+    others = [c for c in dict.fromkeys(keep) if c not in ("text", "n_bytes", "removed", "kept")]
+    texts = docs.select(
+        F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"), "doc_id", "text",
+        F.struct(F.lit(0).alias("row"), *others).alias("kept_columns")).groupBy("chunk")
+    fields = [f for c in others for f in docs.schema if f.name == c]
 
     def report(table: pa.Table) -> pa.Table:
         own = Chunk(table, length)
@@ -274,10 +283,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         row = np.searchsorted(own.offsets, start, "right") - 1
         places = pa.StructArray.from_arrays([pa.array(x - own.offsets[row]) for x in (start, end)], ["start", "end"])
         kept = np.concatenate(([0], np.cumsum(~removed)))[own.offsets]
+        raw = own.data[~removed].tobytes()
+        left_over = [raw[a:b] for a, b in zip(kept[:-1], kept[1:])]
+        carried = left.column("kept_columns").combine_chunks()
         return pa.table({
-            "doc_id": own.ids, "n_bytes": np.diff(own.offsets),
+            **{c: carried.field(c) for c in others}, "n_bytes": np.diff(own.offsets),
             "removed": pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(own.ids) + 1)), pa.int32()), places),
-            "kept": pa.Array.from_buffers(pa.binary(), len(own.ids), [None, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(own.data[~removed])])})
+            "kept": pa.array([x.decode("utf-8", "ignore") for x in left_over], pa.string()) if as_text else pa.array(left_over, pa.binary())})
 
     answer = "chunk long, codes binary, spans binary"
     repeated = (texts.applyInArrow(report, "bucket long, chunk long, codes binary")
@@ -286,4 +298,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
              .applyInArrow(cut, "bucket long, chunk long, pieces binary, number binary, oldest binary, newest binary")
              .groupBy("bucket").applyInArrow(lambda table: _bucket_rows(table, length), answer))
     return texts.cogroup(repeated.unionByName(spans).groupBy("chunk")).applyInArrow(
-        clean, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+        clean, StructType(fields + StructType.fromDDL(RESULT + ("string" if as_text else "binary")).fields))
+
+
+def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """`docs` with the repeated passages cut out of their texts; of a character cut in two nothing stays."""
+    cleaned = remove_repeats(docs, length, keep=docs.columns, as_text=True)
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return cleaned.select(*(new[c].alias(c) if c in new else c for c in docs.columns))
