@@ -86,9 +86,14 @@ def _slices(keys: np.ndarray) -> list[tuple[int, slice]]:
 
 
 class Chunk:
-    """The texts of one chunk and, once the repeated anchors are known, its different pieces."""
+    """The texts of one chunk and, once the repeated anchors are known, its different pieces.
+
+    A shuffle may deliver rows in another order each time; they are sorted, for long runs are
+    cut by place and pieces must come out the same in every pass.
+    """
 
     def __init__(self, table: pa.Table, length: int):
+        table = self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.ids = table.column("doc_id")
         self.owner = self.ids.to_numpy() if not self.ids.null_count else self.ids.fill_null(np.iinfo(np.int64).max).to_numpy()
         self.data, self.offsets = tb.byte_column(table.column("text"))
@@ -285,7 +290,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, keep: Sequence[str] = ("do
         kept = np.concatenate(([0], np.cumsum(~removed)))[own.offsets]
         raw = own.data[~removed].tobytes()
         left_over = [raw[a:b] for a, b in zip(kept[:-1], kept[1:])]
-        carried = left.column("kept_columns").combine_chunks()
+        carried = own.table.column("kept_columns").combine_chunks()
         return pa.table({
             **{c: carried.field(c) for c in others}, "n_bytes": np.diff(own.offsets),
             "removed": pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(own.ids) + 1)), pa.int32()), places),
