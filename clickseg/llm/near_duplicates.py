@@ -12,9 +12,11 @@ reaches the threshold, and the linked components are the groups.
    one bin takes all elements, so every coordinate fills.
 2. Documents with equal sets become one class, named by its smallest id; only classes go on.
 3. Classes that agree in all rows of a band are candidates. At first every member of a
-   bucket is compared with one leader, which settles groups of copies in linear work. Only
-   buckets whose members are still in different components go on: to a second leader
-   drawn by hash, and then to all pairs between their components.
+   bucket is compared with one leader, the member that shares most buckets, which settles
+   groups of copies in linear work. Only buckets whose members are still in different
+   components go on. Small ones compare the members of different components. In larger ones
+   two members that are similar to each other, though not both to the leader, must differ
+   from it in common elements, so they are matched by those (see `differences`).
 4. Candidates are confirmed on the full shingle sets of their whole texts.
 
 With 32 bands of 5 rows a pair at similarity 0.8 is missed with a chance of 3e-6.
@@ -25,6 +27,7 @@ A null text is an empty one. Extra columns are not read.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -39,6 +42,8 @@ from clickseg.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 32, 5
 SIZE = BANDS * ROWS
+SMALL_BUCKET = 20
+COMMON = 50
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _ROUNDS = tb.mix(np.arange(1, 2 * SIZE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BAND_SEEDS = tb.mix(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -136,6 +141,68 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     return both.mapInArrow(run, "a long, b long")
 
 
+def differences(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """For members (leader, doc_id, root) the elements by which to match them, as arrays `near` and `far`.
+
+    Let x and y differ from the leader l in the sets dx and dy. They are similar enough if
+    |dx| + |dy| - 2 |dx & dy| <= r (|x| + |y|), with r = (1 - t) / (1 + t) at threshold t. If x is
+    not similar to l, |dx| > r (|x| + |l|), so dx and dy have more than half of dy in common. In
+    any fixed order of the elements they then share one among the first few of each: those of
+    x are in `far`, which is empty for members similar to the leader, and those of y in `near`.
+    Elements in which many members differ from the leader come last, so that few pairs meet.
+    """
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    both = (members.join(texts, "doc_id").join(texts.toDF("leader", "leader_text"), "leader")
+            .select("leader", "doc_id", "root", "text", "leader_text"))
+    ratio = (100 - percent) / (100 + percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, base = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            changes, near, far, excess = [], [], [], []
+            for text, leader_text in zip(batch.column(3), batch.column(4)):
+                if leader_text != last:
+                    last, base = leader_text, _elements(leader_text, size)
+                own = _elements(text, size)
+                differ = np.setxor1d(own, base, assume_unique=True).astype(np.int64)
+                changes.append(differ)
+                n, spare = len(differ), ratio * (len(base) - len(own))
+                near.append(max(0, n - math.floor((n + spare) / 2 - 1e-9)))
+                apart = n - ratio * (len(own) + len(base))
+                excess.append(n - ratio * len(own))
+                far.append(n - max(1, math.ceil(apart / 2 - 1e-9)) + 1 if apart > 1e-9 else 0)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(changes, pa.list_(pa.int64())), *(pa.array(x, pa.int32()) for x in (near, far)), pa.array(excess, pa.float64())],
+                names=["leader", "doc_id", "root", "differ", "near", "far", "excess"])
+
+    found = both.mapInArrow(run, "leader long, doc_id long, root long, differ array<long>, near int, far int, excess double").checkpoint()
+    n_members = found.groupBy("leader").agg(F.count(F.lit(1)).alias("n"))
+    common = (found.select("leader", F.explode("differ").alias("element")).groupBy("leader", "element").count()
+              .join(n_members, "leader").where(COMMON * F.col("count") > F.col("n"))  # so at most COMMON times a mean `differ`
+              .groupBy("leader").agg(F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("common")))
+    none = F.array().cast("array<long>")
+    ordered = F.concat(F.array_except("differ", F.coalesce("common", none)), F.array_intersect(F.coalesce("common", none), "differ"))
+    return found.join(common, "leader", "left").select(
+        "leader", "doc_id", "root", "excess", F.size("differ").alias("n"),
+        F.slice(ordered, 1, F.col("near")).alias("near"), F.slice(ordered, 1, F.col("far")).alias("far"))
+
+
+def match_differences(members: DataFrame) -> DataFrame:
+    """Pairs of members that share an element early enough to have all the others that they need in common."""
+    x = members.select("leader", "doc_id", "root", "excess", "n", F.posexplode("far").alias("at", "element"))
+    y = members.select("leader", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "root", "excess", "n")),
+                       F.posexplode("near").alias("other_at", "element"))
+    needed = F.col("excess") + F.col("other_excess") - 1e-6
+    return x.join(y, ["leader", "element"]).where(
+        (F.col("root") != F.col("other_root")) & (2 * (F.col("n") - F.col("at")) >= needed)
+        & (2 * (F.col("other_n") - F.col("other_at")) >= needed)).select(*_pairs("doc_id", "other_doc_id"))
+
+
+def _elements(text: pa.Scalar, size: int) -> np.ndarray:
+    block = next(tb.blocks(pa.array([text.as_py().decode()], pa.string()), limit=1 << 62))
+    return np.unique(shingle_rows(block, size)[1])
+
+
 def _pairs(left: str, right: str) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
@@ -149,28 +216,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = named.select("doc_id", "low", "high").join(classes, ["low", "high"]).select("doc_id", "class_id").distinct()
     heads = members.where("doc_id = class_id").select("doc_id")
     buckets = named.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("key")).distinct()
-    shared = buckets.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = buckets.join(shared, "key").select("key", "doc_id", "leader").checkpoint()
+    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets = buckets.join(shared, "key").checkpoint()
 
+    weight = buckets.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    leaders = buckets.join(weight, "doc_id").groupBy("key").agg(
+        (-F.max(F.struct("weight", -F.col("doc_id")))["col2"]).alias("leader"))
+    buckets = buckets.join(leaders, "key").checkpoint()
     pairs = buckets.where("doc_id <> leader").select(*_pairs("doc_id", "leader")).distinct()
     links = confirm(pairs, docs, shingle_words, percent).distinct().checkpoint()
+
     nodes = buckets.select(F.col("doc_id").alias("node")).distinct()
-    for draw_leader in (True, False):
-        roots = connected_components(nodes, links)
-        placed = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id").select("key", "doc_id", "root")
-        mixed = placed.groupBy("key").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"),
-            F.min(F.struct(F.xxhash64("key", "doc_id").alias("h"), "doc_id", "root")).alias("drawn")).where("low < high")
-        apart = placed.join(mixed.select("key", "drawn"), "key").checkpoint()
-        if draw_leader:
-            found = apart.where("root <> drawn.root").select(*_pairs("doc_id", "drawn.doc_id"))
-        else:
-            other = apart.select("key", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
-            found = apart.join(other, "key").where("root < other_root").select(*_pairs("doc_id", "other"))
-        more = confirm(found.distinct().join(pairs, ["a", "b"], "left_anti"), docs, shingle_words, percent)
-        links = links.unionByName(more).distinct().checkpoint()
-
-    roots = connected_components(nodes, links).withColumnsRenamed({"node": "class_id"})
+    roots = connected_components(nodes, links).withColumnRenamed("node", "doc_id")
+    placed = buckets.join(roots, "doc_id")
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = placed.join(mixed.select("key"), "key").select("key", "leader", "doc_id", "root", "n").checkpoint()
+    few = apart.where(F.col("n") <= SMALL_BUCKET)
+    others = few.select("key", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
+    found = few.join(others, "key").where("root < other_root").select(*_pairs("doc_id", "other"))
+    many = differences(apart.where(F.col("n") > SMALL_BUCKET).where("doc_id <> leader").select("leader", "doc_id", "root").distinct(),
+                       docs, shingle_words, percent)
+    found = found.unionByName(match_differences(many))
+    more = confirm(found.distinct().join(pairs, ["a", "b"], "left_anti"), docs, shingle_words, percent)
+
+    roots = connected_components(nodes, links.unionByName(more)).withColumnsRenamed({"node": "class_id"})
     grouped = members.join(roots, "class_id", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("root", "class_id")).alias("component_id"))
     return (drawn.select("doc_id", "n_shingles").join(grouped, "doc_id", "left")
