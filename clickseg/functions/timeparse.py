@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The tracker writes event times as text such as "2025-03-01 00:00:18 UTC".
-EVENT_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
+EVENT_TIME_REGEX = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d UTC\z"
 
 # Parts of the day by hour: [6,12) morning, [12,18) afternoon, [18,24)
 # evening; every other hour, and a missing one, is night.
@@ -21,8 +21,8 @@ def parse_event_time(text: Column) -> Column:
     """TIMESTAMP from the tracker's text, NULL for missing or junk text.
 
     The shape is checked first and the fields are assembled in UTC, so the
-    result does not depend on the session time zone, and impossible dates
-    such as Feb 30 or hour 25 come back NULL instead of raising.
+    result does not depend on the session time zone, and impossible times
+    such as Feb 30, hour 25 or second 60 come back NULL instead of raising.
     """
     built = F.try_make_timestamp(
         years=_field(text, 1, 4), months=_field(text, 6, 2), days=_field(text, 9, 2),

@@ -83,6 +83,9 @@ def bucket_categories(events: DataFrame, top: Sequence[int], out: str = "categor
                     F.col("category_id").cast("string")).otherwise(F.lit("other")))
 
 
+COPY_BLOCK = 4096
+
+
 def sample_events(events: DataFrame, fraction: float = 0.001, seed: int = 42,
                   columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Seeded Bernoulli sample of rows, independent of partitioning and layout.
@@ -90,29 +93,18 @@ def sample_events(events: DataFrame, fraction: float = 0.001, seed: int = 42,
     Identical rows are first combined into one row with a copy count (a
     map-side combined aggregation, so even a hot repeated row costs one
     shuffle record per task). Copy j of a row is kept when a hash of the
-    seed, the row's content and j falls below `fraction`; rows with many
-    copies draw the kept count from a normal approximation of the binomial
-    driven by the same hashes. The result depends only on the content.
+    seed, the row's content and j falls below `fraction`; copy numbers are
+    drawn in blocks of fixed length, however many there are. The result
+    depends only on the content.
     """
     cols = [F.col(c) for c in columns]
-    threshold = F.lit(float(fraction))
     grouped = events.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
 
-    def uniform(*salt: Column) -> Column:
-        h = F.xxhash64(F.lit(seed), *cols, *salt)
-        return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
-
-    small = F.aggregate(
-        F.sequence(F.lit(0), F.col("_copies") - 1), F.lit(0),
-        lambda acc, j: acc + F.when(uniform(F.lit("copy"), j) < threshold, 1).otherwise(0))
-    mean = F.col("_copies") * threshold
-    sd = F.sqrt(mean * (1 - threshold))
-    gauss = (F.sqrt(F.lit(-2.0) * F.log(uniform(F.lit("u1"))))
-             * F.cos(F.lit(6.283185307179586) * uniform(F.lit("u2"))))
-    large = F.least(F.col("_copies"),
-                    F.greatest(F.lit(0), F.round(mean + sd * gauss).cast("long")))
-    kept = F.when(F.col("_copies") <= 256, small).otherwise(large)
-    return (grouped.withColumn("_kept", kept.cast("int"))
-            .where(F.col("_kept") > 0)
-            .withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("_kept"))))
+    def drawn(j: Column) -> Column:
+        h = F.xxhash64(F.lit(seed), *cols, F.lit("copy"), j)
+        return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52) < float(fraction)
+
+    last = F.least(F.col("_first") + COPY_BLOCK, F.col("_copies")) - 1
+    return (grouped.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPY_BLOCK).cast("long"))))
+            .withColumn("_copy", F.explode(F.filter(F.sequence(F.col("_first"), last), drawn)))
             .select(*columns))

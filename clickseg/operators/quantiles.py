@@ -10,10 +10,11 @@ Here each rank is found by distributed selection:
 2. one counting pass verifies, exactly, that each bracket holds its rank
    (values below the bracket <= rank < values up to its top), and counts the
    values inside;
-3. brackets that fail or hold too many values are narrowed again with a
-   sketch restricted to the bracket;
-4. the few values inside accepted brackets are ranked with a window per
-   (column, target), whose partitions are bounded by the bracket cap.
+3. brackets that hold many values are narrowed again with a sketch restricted
+   to the bracket, until they hold few or stop shrinking, which they do when
+   repeated values fill them;
+4. a bracket with equal ends is the answer; in the others the different values
+   are counted and ranked by their running count, so that repeats cost nothing.
 
 Only counts and bracket ends reach the driver.
 """
@@ -26,8 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickseg.session import ensure_checkpoint_dir
-
 _INF = float("inf")
 
 
@@ -42,7 +41,7 @@ def _positions(n: int, probs: Sequence[float]) -> list[tuple[float, int, int, fl
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    accuracy: int = 20000, cap: int = 100_000,
+                    accuracy: int = 20000, few: int = 100_000,
                     max_rounds: int = 8) -> dict[str, dict[float, float | None]]:
     """Linearly interpolated quantiles of each column at position p·(n−1).
 
@@ -75,80 +74,58 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
             continue
         approx = first[f"q_{a}"]
         for i, (p, lo, hi, frac) in enumerate(_positions(n, probs)):
-            targets[(a, p)] = {"n": n, "lo": lo, "hi": hi, "frac": frac,
-                               "L": approx[2 * i], "U": approx[2 * i + 1],
-                               "below": None, "inside": None, "ok": False}
+            targets[(a, p)] = {"lo": lo, "hi": hi, "frac": frac, "column": c,
+                               "held": (-_INF, _INF, 0, n), "next": (approx[2 * i], approx[2 * i + 1])}
 
+    pending = list(targets)
     for _ in range(max_rounds):
-        pending = [k for k, t in targets.items() if not t["ok"]]
-        if not pending:
-            break
+        # count how many values lie below and inside each proposed bracket
         exprs = []
-        for j, (a, p) in enumerate(pending):
-            t = targets[(a, p)]
-            v = F.col(a)
-            exprs.append(F.count_if(v < F.lit(t["L"])).alias(f"b{j}"))
-            exprs.append(F.count_if(v <= F.lit(t["U"])).alias(f"u{j}"))
-        counts = data.agg(*exprs).first()
+        for j, key in enumerate(pending):
+            low, high = targets[key]["next"]
+            exprs += [F.count_if(F.col(key[0]) < F.lit(low)).alias(f"b{j}"),
+                      F.count_if(F.col(key[0]) <= F.lit(high)).alias(f"u{j}")]
+        counts = data.agg(*exprs).first() if pending else None
         refine = []
         for j, key in enumerate(pending):
             t = targets[key]
             below, upto = counts[f"b{j}"], counts[f"u{j}"]
-            holds = below <= t["lo"] and upto > t["hi"]
-            if not holds:
-                t["L"], t["U"] = -_INF, _INF
-                below, upto = 0, t["n"]
-            t["below"], t["inside"] = below, upto - below
-            if holds and t["inside"] <= cap:
-                t["ok"] = True
-            else:
-                refine.append(key)
-        if not refine:
+            shrinks = upto - below < t["held"][3]
+            if below <= t["lo"] and upto > t["hi"]:
+                t["held"] = (*t["next"], below, upto - below)
+                if shrinks and t["held"][3] > few and t["held"][0] < t["held"][1]:
+                    refine.append(key)
+        pending = refine
+        if not pending:
             break
         # narrow the brackets with sketches over the values inside them
         exprs = []
-        for j, key in enumerate(refine):
+        for j, key in enumerate(pending):
             t = targets[key]
-            a = key[0]
-            inside = F.when((F.col(a) >= F.lit(t["L"])) & (F.col(a) <= F.lit(t["U"])), F.col(a))
-            m = max(t["inside"] - 1, 1)
-            rl = (t["lo"] - t["below"]) / m
-            rh = (t["hi"] - t["below"]) / m
+            low, high, below, inside = t["held"]
+            v = F.when((F.col(key[0]) >= F.lit(low)) & (F.col(key[0]) <= F.lit(high)), F.col(key[0]))
+            ranks = [(t[end] - below) / max(inside - 1, 1) for end in ("lo", "hi")]
             exprs.append(F.percentile_approx(
-                inside, [max(0.0, rl - delta), min(1.0, rh + delta)], accuracy).alias(f"r{j}"))
+                v, [max(0.0, ranks[0] - delta), min(1.0, ranks[1] + delta)], accuracy).alias(f"r{j}"))
         narrowed = data.agg(*exprs).first()
-        for j, key in enumerate(refine):
-            t = targets[key]
-            t["L"], t["U"] = narrowed[f"r{j}"][0], narrowed[f"r{j}"][1]
-    else:
-        raise RuntimeError("quantile brackets did not converge")
-
-    if targets:
-        spark = df.sparkSession
-        ensure_checkpoint_dir(spark)
-        keys = list(targets)
-        items = []
-        for j, (a, p) in enumerate(keys):
-            t = targets[(a, p)]
-            hit = (F.col(a) >= F.lit(t["L"])) & (F.col(a) <= F.lit(t["U"]))
-            items.append(F.when(hit, F.struct(F.lit(j).alias("t"), F.col(a).alias("v"))))
-        inside = (data.select(F.explode(F.array(*items)).alias("x"))
-                  .where(F.col("x").isNotNull()).select("x.t", "x.v"))
-        ranked = inside.withColumn(
-            "rk", F.row_number().over(Window.partitionBy("t").orderBy("v")) - 1)
-        wanted = {}
-        for j, (a, p) in enumerate(keys):
-            t = targets[(a, p)]
-            wanted[j] = (t["lo"] - t["below"], t["hi"] - t["below"])
-        cond = None
-        for j, (rl, rh) in wanted.items():
-            c = (F.col("t") == j) & F.col("rk").isin(rl, rh)
-            cond = c if cond is None else cond | c
-        picked = {(r["t"], r["rk"]): r["v"] for r in ranked.where(cond).collect()}
-        for j, (a, p) in enumerate(keys):
-            t = targets[(a, p)]
-            rl, rh = wanted[j]
-            vlo, vhi = picked[(j, rl)], picked[(j, rh)]
-            col_name = next(c for c, al in aliases.items() if al == a)
-            result[col_name][p] = vlo + (vhi - vlo) * t["frac"] if t["frac"] else vlo
+        for j, key in enumerate(pending):
+            targets[key]["next"] = tuple(narrowed[f"r{j}"])
+
+    open_ = [key for key, t in targets.items() if t["held"][0] < t["held"][1]]
+    ends = {key: (t["held"][0], t["held"][0]) for key, t in targets.items() if key not in open_}
+    if open_:
+        items = [F.when((F.col(key[0]) >= F.lit(targets[key]["held"][0])) & (F.col(key[0]) <= F.lit(targets[key]["held"][1])),
+                        F.struct(F.lit(j).alias("t"), F.col(key[0]).alias("v"))) for j, key in enumerate(open_)]
+        counted = (data.select(F.explode(F.array(*items)).alias("x")).where(F.col("x").isNotNull())
+                   .groupBy("x.t", "x.v").agg(F.count(F.lit(1)).alias("n")))
+        upto = F.sum("n").over(Window.partitionBy("t").orderBy("v"))
+        wanted = [F.struct(F.lit(t["lo"] - t["held"][2]).alias("lo"), F.lit(t["hi"] - t["held"][2]).alias("hi"))
+                  for t in map(targets.get, open_)]
+        rows = (counted.withColumn("upto", upto).withColumn("rank", F.array(*wanted)[F.col("t")])
+                .groupBy("t").agg(F.min(F.when(F.col("upto") > F.col("rank.lo"), F.col("v"))).alias("lo"),
+                                  F.min(F.when(F.col("upto") > F.col("rank.hi"), F.col("v"))).alias("hi")).collect())
+        ends |= {open_[r["t"]]: (r["lo"], r["hi"]) for r in rows}
+    for (a, p), t in targets.items():
+        low, high = ends[a, p]
+        result[t["column"]][p] = low + (high - low) * t["frac"] if t["frac"] else low
     return result
