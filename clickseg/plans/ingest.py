@@ -10,11 +10,11 @@ deleted.
 The event store is a base version (the events it started from) plus, per
 feed load, the version holding that load's new events, each partitioned by
 the event time's date text. A load is applied by publishing its new events
-and then appending (load, version) to a log, so:
+and then appending (load, version, latest load time) to a log, so:
 
 * a load re-applied after a crash writes a fresh version and only the
-  logged one counts, so nothing is doubled; logged loads are skipped on
-  restart;
+  logged one counts, so nothing is doubled; on restart only rows that landed
+  after the logged time are taken;
 * the anti-join that drops events already stored reads only the day
   partitions the load mentions, not the whole history.
 """
@@ -22,8 +22,8 @@ and then appending (load, version) to a log, so:
 from __future__ import annotations
 
 import hashlib
-import time
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,9 +84,14 @@ def day_key(text: Column) -> Column:
     return F.concat(F.lit("d"), F.coalesce(F.substring(text, 1, 10), F.lit("")))
 
 
-def source_tag(root: str) -> str:
-    """A short stable tag of an input location, to keep stores of inputs apart."""
-    return hashlib.sha1(root.encode()).hexdigest()[:12]
+def source_tag(table: DataFrame) -> str:
+    """A short tag of an input's files, with their sizes and times, to keep stores of inputs apart."""
+    spark, files = table.sparkSession, []
+    for name in sorted(table.inputFiles()):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        files.append((name, status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:12]
 
 
 def init_event_store(events: DataFrame, store_path: str) -> None:
@@ -107,9 +112,12 @@ def _log(spark: SparkSession, store_path: str) -> list:
     return spark.read.parquet(f"{store_path}/applied").collect()
 
 
-def applied_loads(spark: SparkSession, store_path: str) -> dict[str, str]:
-    """{load: version folder} of every load recorded as applied."""
-    return {r["load"]: r["version"] for r in sorted(_log(spark, store_path), key=lambda r: r["at"])}
+def applied_loads(spark: SparkSession, store_path: str) -> dict[str, datetime]:
+    """{load: latest load time applied} of every load recorded; rows that land later are still due."""
+    done: dict[str, datetime] = {}
+    for r in _log(spark, store_path):
+        done[r["load"]] = max(r["upto"], done.get(r["load"], r["upto"]))
+    return done
 
 
 def load_key(loaded_at: Column) -> Column:
@@ -119,32 +127,38 @@ def load_key(loaded_at: Column) -> Column:
 
 def feed_loads(feed: DataFrame) -> list[str]:
     """The loads of a feed, one per load date, in loaded_at order."""
+    return list(_latest_rows(feed))
+
+
+def _latest_rows(feed: DataFrame) -> dict[str, datetime]:
     rows = (feed.groupBy(load_key(F.col("loaded_at")).alias("load"))
-            .agg(F.min("loaded_at").alias("first")).orderBy("first").collect())
-    return [r["load"] for r in rows]
+            .agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).orderBy("first").collect())
+    return {r["load"]: r["last"] for r in rows}
 
 
-def _stored(spark: SparkSession, store_path: str, skip: str | None = None) -> list[str]:
-    versions = [latest(spark, f"{store_path}/base")]
-    versions += [v for load, v in applied_loads(spark, store_path).items() if load != skip]
-    return versions
+def _stored(spark: SparkSession, store_path: str) -> list[str]:
+    return [latest(spark, f"{store_path}/base"), *(r["version"] for r in _log(spark, store_path))]
 
 
-def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str) -> None:
-    """Appends one load's new events to the store; idempotent for that load.
+def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str,
+               after: datetime | None, upto: datetime) -> None:
+    """Appends the new events of one load that landed later than `after` and not later than `upto`.
 
-    The load's new events are published as a new version of the load's own
-    folder and then recorded in an append-only log; a version written before
-    a crash but never recorded is ignored. Only the store partitions of the
-    days the load mentions are read: their day keys (bounded by the load's
+    They are published as a new version of the load's own folder, which is then
+    recorded in an append-only log together with `upto`; a version written before
+    a crash but never recorded is ignored. A load that was still arriving when it
+    was first applied is completed by a later call. Only the store partitions of
+    the days the rows mention are read: their day keys (bounded by the load's
     event dates) become a partition filter, so the anti-join never scans the
     whole history.
     """
-    rows = feed.where(load_key(F.col("loaded_at")) == F.lit(load))
+    rows = feed.where((load_key(F.col("loaded_at")) == F.lit(load)) & (F.col("loaded_at") <= F.lit(upto)))
+    if after is not None:
+        rows = rows.where(F.col("loaded_at") > F.lit(after))
     distinct = rows.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
     distinct = distinct.withColumn("day", day_key(F.col("event_time"))).checkpoint(eager=True)
     days = [r["day"] for r in distinct.select("day").distinct().collect()]
-    stored = read_versions(spark, _stored(spark, store_path, skip=load))
+    stored = read_versions(spark, _stored(spark, store_path))
     new = distinct
     if stored is not None:
         stored = stored.where(F.col("day").isin(days)).select(*EVENT_COLUMNS, "day")
@@ -154,23 +168,21 @@ def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str)
         new = distinct.join(stored, cond, "left_anti")
     new = new.select(*EVENT_COLUMNS, "loaded_at", "day")
     version = publish(new, f"{store_path}/loads/{load}", ("day",))
-    (spark.createDataFrame([(load, version, time.time_ns())], "load string, version string, at long")
+    (spark.createDataFrame([(load, version, upto)], "load string, version string, upto timestamp")
      .write.mode("append").parquet(f"{store_path}/applied"))
 
 
 def feed_append(spark: SparkSession, store_path: str, feed: DataFrame,
                 stop_after: int | None = None) -> DataFrame:
-    """Applies every load not yet recorded, in loaded_at order; returns the store.
+    """Applies every row that landed after what is recorded, load by load; returns the store.
 
     `stop_after` applies at most that many loads, to resume later.
     """
     ensure_checkpoint_dir(spark)
     done = applied_loads(spark, store_path)
-    todo = [load for load in feed_loads(feed) if load not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for load in todo:
-        apply_load(spark, store_path, feed, load)
+    due = [(load, last) for load, last in _latest_rows(feed).items() if load not in done or last > done[load]]
+    for load, last in due[:stop_after]:
+        apply_load(spark, store_path, feed, load, done.get(load), last)
     return read_store(spark, store_path)
 
 

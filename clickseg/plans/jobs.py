@@ -380,7 +380,8 @@ def events_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_append(spark: SparkSession, root: str) -> DataFrame:
     """Builds the event store from shop_events, then applies every feed load."""
-    store = output_path(spark, f"event_store-{IN.source_tag(root)}")
+    events = _events(spark, root)
+    store = output_path(spark, f"event_store-{IN.source_tag(events)}")
     if not IN.store_exists(spark, store):
-        IN.init_event_store(_events(spark, root), store)
+        IN.init_event_store(events, store)
     return IN.feed_append(spark, store, read_table(spark, root, "event_feed"))

@@ -38,3 +38,20 @@ def test_feed_append_survives_a_stop(spark, odd, scratch_dir):
     assert_same(out, odd, IN.FEED_APPEND_SQL)
     again = IN.feed_append(spark, store, feed)
     assert again.count() == out.count()
+
+
+def test_rows_that_land_after_a_load_was_applied_are_not_lost(spark, odd, scratch_dir):
+    feed = read_table(spark, odd, "event_feed")
+    second = feed.where(IN.load_key(F.col("loaded_at")) == IN.feed_loads(feed)[1])
+    times = sorted(r[0] for r in second.select("loaded_at").collect())
+    middle = times[len(times) // 2]
+    assert times[0] < middle < times[-1]
+    store = f"{scratch_dir}/store"
+    IN.init_event_store(read_table(spark, odd, "shop_events"), store)
+    IN.feed_append(spark, store, feed.where(F.col("loaded_at") < F.lit(middle)))
+    assert_same(IN.feed_append(spark, store, feed), odd, IN.FEED_APPEND_SQL)
+
+
+def test_another_input_gets_another_store(spark, odd, sf001):
+    tags = {IN.source_tag(read_table(spark, root, "shop_events")) for root in (odd, odd, sf001)}
+    assert len(tags) == 2
