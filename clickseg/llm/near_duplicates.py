@@ -223,10 +223,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     leaders = buckets.join(weight, "doc_id").groupBy("key").agg(
         (-F.max(F.struct("weight", -F.col("doc_id")))["col2"]).alias("leader"))
     buckets = buckets.join(leaders, "key").checkpoint()
+    nodes = buckets.select(F.col("doc_id").alias("node")).distinct()
+    # only documents with a candidate are compared; their texts are fetched once
+    texts = docs.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").select("doc_id", "text").checkpoint()
     pairs = buckets.where("doc_id <> leader").select(*_pairs("doc_id", "leader")).distinct()
-    links = confirm(pairs, docs, shingle_words, percent).distinct().checkpoint()
+    links = confirm(pairs, texts, shingle_words, percent).distinct().checkpoint()
 
-    nodes = buckets.select(F.col("doc_id").alias("node")).distinct()
     roots = connected_components(nodes, links).withColumnRenamed("node", "doc_id")
     placed = buckets.join(roots, "doc_id")
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
@@ -235,9 +237,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     others = few.select("key", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
     found = few.join(others, "key").where("root < other_root").select(*_pairs("doc_id", "other"))
     many = differences(apart.where(F.col("n") > SMALL_BUCKET).where("doc_id <> leader").select("leader", "doc_id", "root").distinct(),
-                       docs, shingle_words, percent)
+                       texts, shingle_words, percent)
     found = found.unionByName(match_differences(many))
-    more = confirm(found.distinct().join(pairs, ["a", "b"], "left_anti"), docs, shingle_words, percent)
+    more = confirm(found.distinct().join(pairs, ["a", "b"], "left_anti"), texts, shingle_words, percent)
 
     roots = connected_components(nodes, links.unionByName(more)).withColumnsRenamed({"node": "class_id"})
     grouped = members.join(roots, "class_id", "left").groupBy("doc_id").agg(
