@@ -176,9 +176,11 @@ def differences(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
                 names=["leader", "doc_id", "root", "differ", "near", "far", "excess"])
 
     found = both.mapInArrow(run, "leader long, doc_id long, root long, differ array<long>, near int, far int, excess double").checkpoint()
-    n_members = found.groupBy("leader").agg(F.count(F.lit(1)).alias("n"))
-    common = (found.select("leader", F.explode("differ").alias("element")).groupBy("leader", "element").count()
-              .join(n_members, "leader").where(COMMON * F.col("count") > F.col("n"))  # so at most COMMON times a mean `differ`
+    # the order decides only how many pairs meet, so some of the members are enough to find the common elements
+    some = found.where(F.pmod(F.xxhash64("doc_id", "leader"), F.lit(16)) == 0).select("leader", "differ")
+    n_members = some.groupBy("leader").agg(F.count(F.lit(1)).alias("n"))
+    common = (some.select("leader", F.explode("differ").alias("element")).groupBy("leader", "element").count()
+              .join(n_members, "leader").where((F.col("count") > 1) & (COMMON * F.col("count") > F.col("n")))
               .groupBy("leader").agg(F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("common")))
     none = F.array().cast("array<long>")
     ordered = F.concat(F.array_except("differ", F.coalesce("common", none)), F.array_intersect(F.coalesce("common", none), "differ"))

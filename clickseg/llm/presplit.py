@@ -22,14 +22,12 @@ def character_classes() -> np.ndarray:
     """The class of every code point, as the tokenizer library's version of Unicode has it."""
     split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
     out = np.full(0x110000, OTHER, np.uint8)
-    points = np.array([c for c in range(0x110000) if not 0xD800 <= c < 0xE000 and c not in _WHITE and c not in (32, 39)])
-    done = 0
-    for _, (a, b) in split("".join(map(chr, points))):  # each part is a run of one class
-        first = chr(points[a])
-        kind = LETTER if len(split("a" + first)) == 1 else DIGIT if len(split("1" + first)) == 1 else OTHER
-        out[points[a:b]] = kind
-        done = b
-    assert done == len(points)
+    fixed = {*_WHITE, 32, 39, *range(0xD800, 0xE000)}
+    for begin in range(0, 0x110000, 1 << 14):
+        points = np.array([c for c in range(begin, begin + (1 << 14)) if c not in fixed])
+        for _, (a, b) in split("".join(map(chr, points))) if len(points) else []:  # each part is a run of one class
+            first = chr(points[a])
+            out[points[a:b]] = (LETTER if len(split("a" + first)) == 1 else DIGIT if len(split("1" + first)) == 1 else OTHER)
     out[_WHITE], out[32] = WHITE, BLANK
     return out
 
