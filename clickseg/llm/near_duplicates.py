@@ -189,6 +189,20 @@ def differences(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
         F.slice(ordered, 1, F.col("near")).alias("near"), F.slice(ordered, 1, F.col("far")).alias("far"))
 
 
+def gather(apart: DataFrame) -> DataFrame:
+    """Distinct (leader, doc_id, root) of bucket rows, in fewer and larger groups.
+
+    Buckets of one crowd overlap, so its documents would be matched once for each of many
+    leaders. A leader that is itself in the bucket of one with more members hands its own over.
+    """
+    sizes = apart.groupBy("leader").agg(F.count(F.lit(1)).alias("members"))
+    heirs = (apart.join(sizes.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi").join(sizes, "leader")
+             .groupBy(F.col("doc_id").alias("leader"))
+             .agg((-F.max(F.struct("members", -F.col("leader")))["col2"]).alias("heir")))
+    return (apart.join(heirs, "leader").where("doc_id <> heir")
+            .select(F.col("heir").alias("leader"), "doc_id", "root").distinct())
+
+
 def match_differences(members: DataFrame) -> DataFrame:
     """Pairs of members that share an element early enough to have all the others that they need in common."""
     x = members.select("leader", "doc_id", "root", "excess", "n", F.posexplode("far").alias("at", "element"))
@@ -238,9 +252,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     few = apart.where(F.col("n") <= SMALL_BUCKET)
     others = few.select("key", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
     found = few.join(others, "key").where("root < other_root").select(*_pairs("doc_id", "other"))
-    many = differences(apart.where(F.col("n") > SMALL_BUCKET).where("doc_id <> leader").select("leader", "doc_id", "root").distinct(),
-                       texts, shingle_words, percent)
-    found = found.unionByName(match_differences(many))
+    many = differences(gather(apart.where(F.col("n") > SMALL_BUCKET)), texts, shingle_words, percent)
+    close = many.where(F.size("far") == 0).select(*_pairs("doc_id", "leader"))  # similar to a leader that they had not met
+    found = found.unionByName(close).unionByName(match_differences(many))
     more = confirm(found.distinct().join(pairs, ["a", "b"], "left_anti"), texts, shingle_words, percent)
 
     roots = connected_components(nodes, links.unionByName(more)).withColumnsRenamed({"node": "class_id"})
