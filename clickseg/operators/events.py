@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,38 +49,22 @@ def is_type(event_type: str) -> Column:
     return F.col("event_type") == F.lit(event_type)
 
 
-def event_flags(events: DataFrame, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-    """Adds a 0/1 column per listed type; other types and NULL give 0."""
-    return events.withColumns(
-        {f"is_{t}": F.when(is_type(t), 1).otherwise(0) for t in types})
+def one_hot(df: DataFrame, col: str, required: Sequence[str] = ()) -> DataFrame:
+    """Replaces `col` by one 0/1 column per value found, and per required one.
 
-
-def filter_events(events: DataFrame, event_type: str = "purchase") -> DataFrame:
-    """Keeps one event type; the equality reaches the Parquet scan."""
-    return events.where(is_type(event_type))
-
-
-def fill_missing(df: DataFrame, cols: Iterable[str], value: float = 0) -> DataFrame:
-    """Replaces NULLs in the given columns."""
-    return df.na.fill(value, list(cols))
-
-
-def one_hot(df: DataFrame, col: str, values: Sequence[str], prefix: str | None = None) -> DataFrame:
-    """Replaces `col` by one 0/1 column per listed value.
-
-    The value list is a parameter (the caller collects it once from a bounded
-    vocabulary), so the output schema is known before the plan runs.
+    Meant for columns with few values, since each becomes a column. Names are
+    `<col>_<value>`; values that differ only in case get their number appended, as
+    column names ignore case. A NULL gives 0 everywhere.
     """
-    prefix = prefix if prefix is not None else f"{col}_"
-    flags = {f"{prefix}{v}": F.when(F.col(col) == F.lit(v), 1).otherwise(0) for v in values}
-    return df.withColumns(flags).drop(col)
-
-
-def bucket_categories(events: DataFrame, top: Sequence[int], out: str = "category") -> DataFrame:
-    """Top categories as decimal text, every other one (NULL included) as 'other'."""
-    return events.withColumn(
-        out, F.when(F.col("category_id").isin(list(top)),
-                    F.col("category_id").cast("string")).otherwise(F.lit("other")))
+    found = {r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect()}
+    flags, taken = [], {c.lower() for c in df.columns if c != col}
+    for i, value in enumerate([*required, *sorted(found - set(required))]):
+        name = f"{col}_{value}"
+        if name.lower() in taken:
+            name = f"{name}_{i}"
+        taken.add(name.lower())
+        flags.append(F.when(F.col(col) == F.lit(value), 1).otherwise(0).alias(name))
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c != col], *flags)
 
 
 COPY_BLOCK = 4096

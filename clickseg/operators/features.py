@@ -3,10 +3,10 @@
 The feature table has one row per user: activity counts, spend, conversion,
 recency, time-of-day shares, a circular mean hour and the share of purchases
 in each of the top purchased categories. Joining one aggregation per feature
-family would scan and shuffle the events once per family; here every feature
-is an aggregate expression of a single `groupBy("user_id")`, so the events
-are shuffled once, after map-side partial aggregation (which also folds a
-crawler's millions of rows into one partial row per task).
+family would scan and shuffle the events once per family; here all features come
+from one grouping by user and category and a second one by user, so the events are
+shuffled once, after map-side partial aggregation (which also folds a crawler's
+millions of rows into one partial row per task and category).
 """
 
 from __future__ import annotations
@@ -96,35 +96,53 @@ def prepare_events(valid: DataFrame) -> DataFrame:
     return ev.withColumn("_period", time_period(F.col("_hour")))
 
 
+def _additive() -> dict[str, Column]:
+    """Statistics of a group of events that are the sums of those of its parts."""
+    purchase = is_type("purchase")
+    theta = F.col("_hour").cast("double") * F.lit(_TWO_PI / 24)
+    return {
+        "total_views": F.count_if(is_type("view")),
+        "total_cart": F.count_if(is_type("cart")),
+        "total_purchase": F.count_if(purchase),
+        "_events": F.count(F.lit(1)),
+        "_spent": F.coalesce(F.sum(F.when(purchase, money(F.col("price")))), F.lit(0).cast("decimal(18,2)")),
+        "_sin": F.sum(F.sin(theta)), "_cos": F.sum(F.cos(theta)),
+    } | {f"_p_{p}": F.count_if(F.col("_period") == p) for p in PERIODS}
+
+
+def _in_buckets(top: Sequence[int], variant: str) -> dict[str, Column]:
+    """Whether a category belongs to each share column."""
+    cat = F.col("category_id")
+    other = cat.isNotNull() & (~cat.isin(list(top)) if top else F.lit(True))
+    return {f"_c{i}": cat == F.lit(c) for i, c in enumerate(top)} | {
+        "_c_other": other if variant == "job" else cat.isNull() | other}
+
+
 def feature_aggregates(top: Sequence[int], variant: str = "job") -> list[Column]:
-    """Per-user sufficient statistics of every feature, as aggregate columns.
+    """Per-user statistics of every feature, as aggregate columns for one grouping.
 
-    All are sums, counts, maxima or a per-user set of categories (bounded by
-    the category universe), so the same list serves batch jobs with map-side
-    partial aggregation and streaming aggregations that keep them in state.
+    Streaming aggregations keep them in state; a user's set of categories is
+    bounded by the category universe. Batch jobs use `user_statistics`.
     """
-    top = list(top)
-    purchase = is_type("purchase")
-    cat = F.col("category_id")
-    theta = F.col("_hour").cast("double") * F.lit(_TWO_PI / 24)
-    aggs = [
-        F.count_if(is_type("view")).alias("total_views"),
-        F.count_if(is_type("cart")).alias("total_cart"),
-        F.count_if(purchase).alias("total_purchase"),
-        F.count(F.lit(1)).alias("_events"),
-        F.size(F.collect_set(cat)).alias("unique_categories"),
-        F.coalesce(F.sum(F.when(purchase, money(F.col("price")))),
-                   F.lit(0).cast("decimal(18,2)")).alias("_spent"),
-        F.max("ts").alias("_last"),
-        F.sum(F.sin(theta)).alias("_sin"), F.sum(F.cos(theta)).alias("_cos"),
-    ]
-    aggs += [F.count_if(F.col("_period") == p).alias(f"_p_{p}") for p in PERIODS]
-    aggs += [F.count_if(purchase & (cat == F.lit(c))).alias(f"_c{i}") for i, c in enumerate(top)]
-    other = cat.isNotNull() & (~cat.isin(top) if top else F.lit(True))
-    if variant != "job":
-        other = cat.isNull() | other
-    aggs.append(F.count_if(purchase & other).alias("_c_other"))
-    return aggs
+    return [*(c.alias(n) for n, c in _additive().items()), F.max("ts").alias("_last"),
+            F.size(F.collect_set("category_id")).alias("unique_categories"),
+            *(F.count_if(is_type("purchase") & c).alias(n) for n, c in _in_buckets(top, variant).items())]
+
+
+def user_statistics(ev: DataFrame, top: Sequence[int], variant: str = "job") -> DataFrame:
+    """The same statistics by way of one row per user and category.
+
+    Different categories are then rows to count instead of sets to hold, so both
+    groupings combine before their shuffle in plain hash aggregates, and the first one
+    spreads a user with very many events over the categories.
+    """
+    sums = _additive()
+    parts = ev.groupBy("user_id", "category_id").agg(*(c.alias(n) for n, c in sums.items()), F.max("ts").alias("_last"))
+    shares = [F.sum(F.when(c, F.col("total_purchase")).otherwise(0)).alias(n) for n, c in _in_buckets(top, variant).items()]
+    return (parts.groupBy("user_id")
+            .agg(*(F.sum(n).alias(n) for n in sums), F.max("_last").alias("_last"),
+                 F.count("category_id").alias("unique_categories"), *shares)
+            .withColumn("_spent", F.col("_spent").cast("decimal(28,2)")))
 
 
 def finish_features(per_user: DataFrame, top: Sequence[int], latest: Column,
@@ -177,7 +195,7 @@ def user_features(events: DataFrame, top: Sequence[int] | None = None, top_n: in
     top = list(top) if top is not None else vocabulary_ids(events, top_n)
     _check_names(top)
     ev = prepare_events(valid_events(events))
-    per_user = ev.groupBy("user_id").agg(*feature_aggregates(top, variant))
+    per_user = user_statistics(ev, top, variant)
     # the latest event of the whole input, kept in the plan as a scalar subquery
     return finish_features(per_user, top, ev.agg(F.max("ts")).scalar(), variant)
 
@@ -239,7 +257,7 @@ FROM buyers b, buckets k
 def _family(events: DataFrame, cols: Sequence[str], top: Sequence[int] = (),
             variant: str = "job") -> DataFrame:
     ev = prepare_events(valid_events(events))
-    per_user = ev.groupBy("user_id").agg(*feature_aggregates(top, variant))
+    per_user = user_statistics(ev, top, variant)
     return finish_features(per_user, top, ev.agg(F.max("ts")).scalar(), variant).select(
         "user_id", *cols)
 

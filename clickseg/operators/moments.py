@@ -1,23 +1,23 @@
 """Pairwise co-moments of many numeric columns in two cheap passes.
 
-Pass one takes each column's mean. Pass two sums the centred values and
-their pairwise products, grouped by the row's pattern of missing values, so
-a pair's statistics over the rows where both values are present are the sum
-over the patterns in which both are present. Centring on the mean keeps the
-sums free of cancellation even for heavy-tailed counts. Only the per-pattern
-sums (patterns × p² numbers) reach the driver; the number of patterns is
-checked.
+Pass one takes each column's mean. Pass two multiplies the centred values of a batch of
+rows as matrices: with missing values as 0 and a second matrix that marks the present
+ones, four products give every pair's sums over the rows that have both. Each task sends
+one row per pair of columns, and Spark adds those up, so p² rows reach the driver however
+many rows the table has. Centring on the mean keeps the sums free of cancellation even
+for heavy-tailed counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PATTERNS = 4096
+_SUMS = ("n", "sx", "sxx", "sxy")
 
 
 def _q(c: str):
@@ -31,44 +31,30 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray
     are both non-NULL (NaN counts as missing), in values centred on each
     column's overall mean.
     """
-    cols = list(cols)
     p = len(cols)
     data = df.select(*[F.when(~F.isnan(_q(c).cast("double")), _q(c).cast("double")).alias(f"v{i}")
                        for i, c in enumerate(cols)])
-    means_row = data.agg(*[F.avg(f"v{i}").alias(f"m{i}") for i in range(p)]).first()
-    means = [means_row[f"m{i}"] or 0.0 for i in range(p)]
-    centred = [F.col(f"v{i}") - F.lit(means[i]) for i in range(p)]
-    mask = None
-    for i in range(p):
-        bit = F.when(F.col(f"v{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-        mask = bit if mask is None else mask + bit
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.coalesce(centred[i], F.lit(0.0))).alias(f"s{i}") for i in range(p)]
-    aggs += [F.sum(F.coalesce(centred[i] * centred[j], F.lit(0.0))).alias(f"p{i}_{j}")
-             for i in range(p) for j in range(i, p)]
-    grouped = data.groupBy(mask.alias("mask")).agg(*aggs)
-    patterns = grouped.count()
-    if patterns > MAX_PATTERNS:
-        raise ValueError(f"{patterns} missing-value patterns exceed {MAX_PATTERNS}")
-    n = np.zeros((p, p))
-    sx = np.zeros((p, p))
-    sxx = np.zeros((p, p))
-    sxy = np.zeros((p, p))
-    for row in grouped.collect():
-        present = np.array([(row["mask"] >> i) & 1 for i in range(p)], dtype=bool)
-        both = np.outer(present, present)
-        s = np.array([row[f"s{i}"] for i in range(p)])
-        sq = np.array([row[f"p{i}_{i}"] for i in range(p)])
-        prod = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                prod[i, j] = prod[j, i] = row[f"p{i}_{j}"]
-        n += both * row["n"]
-        sx += both * s[:, None]
-        sxx += both * sq[:, None]
-        sxy += both * prod
-    return {"n": n, "sx": sx, "sy": sx.T.copy(), "sxx": sxx, "syy": sxx.T.copy(), "sxy": sxy,
-            "means": np.array(means)}
+    row = data.agg(*[F.avg(f"v{i}") for i in range(p)]).first()
+    means = np.array([m or 0.0 for m in row])
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, p, p))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - means
+            there = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x, posinf=np.inf, neginf=-np.inf)
+            sums += np.stack([there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(p * p, dtype=np.int32)), *(pa.array(m.ravel()) for m in sums)], names=["pair", *_SUMS])
+
+    total = data.mapInArrow(products, "pair int, " + ", ".join(f"{c} double" for c in _SUMS))
+    rows = total.groupBy("pair").agg(*[F.sum(c).alias(c) for c in _SUMS]).collect()
+    out = {c: np.zeros(p * p) for c in _SUMS}
+    for r in rows:
+        for c in _SUMS:
+            out[c][r["pair"]] = r[c]
+    n, sx, sxx, sxy = (out[c].reshape(p, p) for c in _SUMS)
+    return {"n": n, "sx": sx, "sy": sx.T.copy(), "sxx": sxx, "syy": sxx.T.copy(), "sxy": sxy, "means": means}
 
 
 def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:

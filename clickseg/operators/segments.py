@@ -47,36 +47,36 @@ def assign_segments(pts: DataFrame, model: DataFrame, id_col: str = "user_id",
 
 
 def train_kmeans(pts: DataFrame, initial: DataFrame, coords: Sequence[str] = COORDS,
-                 max_iter: int = 300, tol: float = 1e-12) -> DataFrame:
+                 tol: float = 1e-9) -> DataFrame:
     """k-means (Lloyd) warm-started from an existing model's centres.
 
     Each iteration is one aggregation over the points with the centres as
     literals. Starting from the stored centres, the total squared distance
-    never rises above theirs. An emptied cluster is re-seeded at the point
-    farthest from its centre. Returns (cluster, pc1, pc2, pc3, users) with
+    never rises above theirs, and the iteration runs until the centres rest.
+    Emptied clusters are re-seeded at the different points farthest from
+    their centres. Returns (cluster, pc1, pc2, pc3, users) with
     clusters numbered by ascending centre coordinates.
     """
     ensure_checkpoint_dir(pts.sparkSession)
     points = pts.select(*coords).checkpoint(eager=True)
     centres = [c for _, c in load_centres(initial, coords)]
     k = len(centres)
-    for _ in range(max_iter):
+    while True:
         best = nearest(list(enumerate(centres)), coords)
         stats = {r["cluster"]: r for r in points.withColumn("_n", best)
                  .groupBy(F.col("_n.cluster").alias("cluster"))
                  .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in coords]).collect()}
-        new = []
-        for j in range(k):
-            if j in stats:
-                new.append([stats[j][c] for c in coords])
-            else:
-                far = (points.withColumn("_n", best).orderBy(F.desc("_n.distance"))
-                       .select(*coords).first())
-                new.append([far[c] for c in coords])
+        if not stats:
+            break
+        far = [] if len(stats) == k else (
+            points.withColumn("_n", best).where(F.col("_n.distance") > 0).groupBy(*coords).agg(F.max("_n.distance").alias("_d"))
+            .orderBy(F.desc("_d"), *coords).limit(k - len(stats)).collect())
+        seeds = iter(far)
+        new = [[r[c] for c in coords] if (r := stats.get(j) or next(seeds, None)) else centres[j] for j in range(k)]
         shift = max(max(abs(a - b) / max(abs(b), 1.0) for a, b in zip(x, y))
                     for x, y in zip(new, centres))
         centres = new
-        if shift <= tol and len(stats) == k:
+        if shift <= tol and not far:
             break
     order = sorted(range(k), key=lambda j: tuple(centres[j]))
     renum = [(rank, centres[j]) for rank, j in enumerate(order)]

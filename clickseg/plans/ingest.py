@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from clickseg.functions.timeparse import parse_event_time, utc_date
 from clickseg.session import ensure_checkpoint_dir, path_exists
 from clickseg.sources.versions import latest, publish, read_versions
-from clickseg.sources.tables import EVENT_COLUMNS, FEED_SCHEMA, RAW_EVENTS_SCHEMA
+from clickseg.sources.tables import EVENT_COLUMNS, FEED_SCHEMA, RAW_EVENTS_SCHEMA, read_events_csv
 
 CLEAN_COLUMNS = ("event_time", "event_type", "product_id", "category_id", "category_code",
                  "brand", "price", "user_id", "user_session", "event_date")
@@ -66,10 +66,12 @@ def events_ingest(raw: DataFrame, clean_path: str, quarantine_path: str) -> Data
 
 def read_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw events under the declared schema, from Parquet or CSV with a header."""
-    reader = spark.read.schema(RAW_EVENTS_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.parquet(path)
+    return read_events_csv(spark, path) if fmt == "csv" else spark.read.schema(RAW_EVENTS_SCHEMA).parquet(path)
+
+
+def events_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed events from CSV files; a time that is missing or not valid becomes NULL and its row stays."""
+    return read_events(spark, path, "csv").withColumn("event_time", parse_event_time(F.col("event_time")))
 
 
 def _and(conds: list[Column]) -> Column:

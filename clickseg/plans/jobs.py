@@ -22,7 +22,7 @@ from clickseg.operators import segments as SG
 from clickseg.operators.dbscan import dbscan
 from clickseg.functions.numeric import money
 from clickseg.operators.events import event_time_parts as _time_parts
-from clickseg.operators.events import is_type, valid_events
+from clickseg.operators.events import EVENT_TYPES, is_type, one_hot, valid_events
 from clickseg.operators.events import sample_events as _sample
 from clickseg.operators.neighbors import k_distance as _k_distance
 from clickseg.plans import ingest as IN
@@ -30,7 +30,7 @@ from clickseg.plans import scoring as SC
 from clickseg.plans import study as ST
 from clickseg.session import ensure_checkpoint_dir, output_path
 from clickseg.sources.tables import (
-    feature_columns, read_output, read_table, write_table, zero_filled_features)
+    feature_columns, read_table, write_table, zero_filled_features)
 
 # The radius and density threshold of the study's standard clustering.
 EPS = 0.3
@@ -85,6 +85,16 @@ def describe_features(spark: SparkSession, root: str) -> DataFrame:
     return R.describe_table(_features(spark, root))
 
 
+def event_type_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Every event with a flag per event type instead of its type."""
+    return one_hot(_events(spark, root), "event_type", EVENT_TYPES)
+
+
+def exploration_report(spark: SparkSession, root: str) -> DataFrame:
+    """Event types, conversion, buyers, daily sales and missing values in one table."""
+    return ST.exploration_report(_events(spark, root))
+
+
 def column_info(spark: SparkSession, root: str) -> DataFrame:
     return R.column_info(_events(spark, root))
 
@@ -154,9 +164,8 @@ def vocabulary_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The daily feature job: features of every user, written as a table."""
-    path = output_path(spark, "user_feature_table")
-    write_table(FE.user_features(_events(spark, root)), path)
-    return read_output(spark, path)
+    version = write_table(FE.user_features(_events(spark, root)), output_path(spark, "user_feature_table"))
+    return spark.read.parquet(version)
 
 
 # ------------------------------------------------------------ scaling and PCA
@@ -198,38 +207,39 @@ def pca_explained_variance(spark: SparkSession, root: str) -> DataFrame:
                                  "component int, variance_ratio double, cumulative double")
 
 
-def _fitted_model(spark: SparkSession, root: str) -> SC.ScoringModel:
-    model = SC.fit_scoring_model(_features(spark, root))
-    SC.save_model(spark, model, read_table(spark, root, "segment_model"),
-                  output_path(spark, "segment_model"))
-    return model
+def _model_path(spark: SparkSession, root: str) -> str:
+    """Where the scoring model of these tables is kept; other tables have their own."""
+    tags = [IN.source_tag(read_table(spark, root, t)) for t in ("user_features", "segment_model")]
+    return output_path(spark, f"scoring_model-{'-'.join(tags)}")
+
+
+def _saved_model(spark: SparkSession, root: str) -> SC.ScoringModel:
+    ensure_checkpoint_dir(spark)
+    return SC.ensure_model(_features(spark, root), read_table(spark, root, "segment_model"), _model_path(spark, root))[0]
 
 
 def robust_scaler_params(spark: SparkSession, root: str) -> DataFrame:
-    _fitted_model(spark, root)
-    return read_output(spark, f"{output_path(spark, 'segment_model')}/scaler")
+    """The scaler with which users are scored, fitted on the first run and read back later."""
+    return SC.scaler_table(spark, _saved_model(spark, root))
 
 
 def pca_axes(spark: SparkSession, root: str) -> DataFrame:
-    _fitted_model(spark, root)
-    return read_output(spark, f"{output_path(spark, 'segment_model')}/axes")
+    """The principal axes with which users are scored, fitted on the first run and read back later."""
+    return SC.axes_table(spark, _saved_model(spark, root))
 
 
 def scoring_job(spark: SparkSession, root: str) -> DataFrame:
     """Every stored feature row plus its segment, written as the scored table."""
-    features = _features(spark, root)
-    scored = SC.scoring_job(features, read_table(spark, root, "segment_model"),
-                            output_path(spark, "segment_model"))
-    path = output_path(spark, "scored_users")
-    write_table(scored, path)
-    return read_output(spark, path)
+    ensure_checkpoint_dir(spark)
+    scored = SC.scoring_job(_features(spark, root), read_table(spark, root, "segment_model"), _model_path(spark, root))
+    return spark.read.parquet(write_table(scored, output_path(spark, "scored_users")))
 
 
 def scored_segment_profile(spark: SparkSession, root: str) -> DataFrame:
     scored = scoring_job(spark, root)
     cols = [c for c in scored.columns if c not in ("user_id", "cluster")]
     per = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("users"),
-                                        *[F.avg(F.col(f"`{c}`")).alias(c) for c in cols])
+                                        *[F.avg(F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0))).alias(c) for c in cols])
     return PR.unpivot(per, ["cluster", "users"], cols, "mean").select("cluster", "feature", "users", "mean")
 
 

@@ -15,8 +15,9 @@ sampled profiles, features from all events, discovery, and segment profiles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickseg.operators import knee as KN
@@ -65,21 +66,55 @@ def segment_discovery(features: DataFrame, candidates: Sequence[float] | None =
             .select("user_id", "pc1", "pc2", "pc3", "cluster", F.lit(chosen).alias("eps")))
 
 
+def exploration_report(events: DataFrame) -> DataFrame:
+    """The first look at an event log in one table: (section, item, value).
+
+    Sections: events per type, conversion rates, buyers, purchases and revenue per day,
+    and the missing share and different values of every column.
+    """
+    def rows(table: DataFrame, item: Column, **sections: str) -> DataFrame:
+        figures = [F.struct(F.lit(s).alias("section"), item.cast("string").alias("item"),
+                            F.col(c).cast("double").alias("value")) for s, c in sections.items()]
+        return table.select(F.inline(F.array(*figures)))
+
+    def items(section: str, table: DataFrame, *names: str) -> DataFrame:
+        figures = [F.struct(F.lit(section).alias("section"), F.lit(n).alias("item"),
+                            F.col(n).cast("double").alias("value")) for n in names]
+        return table.select(F.inline(F.array(*figures)))
+
+    parts = [
+        rows(R.event_frequencies(events), F.col("event_type"), event_types="events"),
+        items("funnel", R.funnel_rates(events), "view_to_cart", "cart_to_purchase", "view_to_purchase"),
+        items("buyers", R.buyer_stats(events), "buyers", "purchases_per_buyer"),
+        items("buyers", R.max_purchases(events), "max_per_user", "max_per_session"),
+        rows(R.daily_purchases(events), F.col("event_date"), daily_purchases="purchases"),
+        rows(R.daily_revenue(events), F.col("event_date"), daily_revenue="revenue"),
+        rows(R.null_unique_profile(events), F.col("column"), missing_pct="null_pct", distinct_values="distinct_values"),
+    ]
+    return reduce(DataFrame.unionAll, parts)
+
+
 def segment_study(events: DataFrame, fraction: float = 0.001, seed: int = 42,
                   candidates: Sequence[float] | None = None) -> DataFrame:
-    """Profiles of the discovered segments: (cluster, rank, feature, deviation, users, eps).
+    """The study's findings as (section, cluster, item, value).
 
-    The exploration profiles are computed on a seeded sample of the events
-    (they are the study's first look); features and segments use all events.
+    First the sections of `exploration_report` on a seeded sample of the events, without
+    a cluster; then, from all events, every segment's `users`, its `top_features` with their
+    deviation from the overall mean, and the `radius` chosen.
     """
     sample = sample_events(events, fraction, seed).checkpoint(eager=True)
-    R.event_frequencies(sample).collect()
-    R.funnel_rates(sample).collect()
+    none = F.lit(None).cast("int")
+    first = exploration_report(sample).select("section", none.alias("cluster"), "item", "value")
     features = user_features(events, variant="study").checkpoint(eager=True)
     seg = segment_discovery(features, candidates)
     labels = seg.select("user_id", "cluster")
     top = top_cluster_features(cluster_deviations(features, labels))
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("users"))
-    eps = seg.select("eps").first()
-    return (top.join(sizes, "cluster")
-            .withColumn("eps", F.lit(eps["eps"] if eps else None).cast("double")))
+    radius = seg.select("eps").limit(1)
+
+    def found(table: DataFrame, section: str, cluster: Column, item: Column, value: str) -> DataFrame:
+        return table.select(F.lit(section), cluster.cast("int"), item, F.col(value).cast("double"))
+
+    return (first.unionAll(found(sizes, "users", F.col("cluster"), F.lit("users"), "users"))
+            .unionAll(found(top, "top_features", F.col("cluster"), F.col("feature"), "deviation"))
+            .unionAll(found(radius, "radius", none, F.lit("eps"), "eps")))

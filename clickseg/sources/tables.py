@@ -79,8 +79,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_events_csv(spark: SparkSession, path: str,
                     schema: T.StructType | None = None) -> DataFrame:
-    """Raw events from CSV files with a header line, under a declared schema."""
-    return spark.read.csv(path, header=True, schema=schema or RAW_EVENTS_SCHEMA)
+    """Raw events from CSV files with a header line, under a declared schema.
+
+    Text may hold commas, line breaks and outer white space if it is quoted, with a
+    quote inside it doubled. Empty text is read as NULL.
+    """
+    return spark.read.csv(path, header=True, schema=schema or RAW_EVENTS_SCHEMA, multiLine=True, escape='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:

@@ -1,9 +1,13 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from clickseg.operators import segments as SG
-from clickseg.plans import jobs
+from clickseg.operators.features import VALID_PURCHASES_SQL
+from clickseg.plans import jobs, scoring
 from clickseg.sources.tables import read_table
+from tests.oracle import duck
 
 
 def cost(p, centres):
@@ -36,3 +40,36 @@ def test_assign_ties_to_smaller_cluster(spark):
     out = {r.user_id: (r.cluster, r.distance) for r in SG.assign_segments(pts, model).collect()}
     assert out[1] == (0, 2.0) and out[2][0] == 0
     assert out[2][1] == pytest.approx(0.1)
+
+
+def test_scoring_reuses_the_saved_model(spark, sf001, scratch_dir):
+    features, centres = read_table(spark, sf001, "user_features"), read_table(spark, sf001, "segment_model")
+    first = scoring.scoring_job(features, centres, scratch_dir)
+    saved, _ = scoring.load_model(spark, scratch_dir)
+    assert first.schema[:-1] == features.schema[:]
+    changed = features.withColumn("total_views", F.col("total_views") * 3 + 1)
+    scoring.scoring_job(changed, centres, scratch_dir)
+    again, kept = scoring.load_model(spark, scratch_dir)
+    assert again.scaler == saved.scaler and (again.axes == saved.axes).all()
+    assert kept.count() == centres.count()
+
+
+def test_segment_profile_and_revenue_follow_from_the_scored_users(spark, sf001):
+    scored = {r.user_id: r for r in jobs.scoring_job(spark, sf001).collect()}
+    views = {}
+    for r in scored.values():
+        views.setdefault(r.cluster, []).append(r.total_views or 0)
+    profile = {r.cluster: r for r in jobs.scored_segment_profile(spark, sf001).where("feature = 'total_views'").collect()}
+    assert {c: r.users for c, r in profile.items()} == {c: len(v) for c, v in views.items()}
+    for c, r in profile.items():
+        assert abs(r["mean"] - sum(views[c]) / len(views[c])) < 1e-6
+    _, bought = duck(sf001, f"SELECT user_id, count(*) FROM ({VALID_PURCHASES_SQL}) GROUP BY 1")
+    want = {}
+    for user, n in bought:
+        if user in scored:
+            want[scored[user].cluster] = want.get(scored[user].cluster, 0) + n
+    got = {}
+    for r in jobs.revenue_by_segment_daily(spark, sf001).collect():
+        got[r.cluster] = got.get(r.cluster, 0) + r.purchases
+    assert {c: n for c, n in got.items() if n} == want
+    assert {r.cluster: r.purchases for r in jobs.funnel_by_segment(spark, sf001).collect() if r.purchases} == want
