@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickseg.functions.geometry import euclidean
@@ -226,16 +226,50 @@ def eps_sweep(pts: DataFrame, candidates: Sequence[float], min_samples: int = 4,
     return table, labels
 
 
+def _cluster_distances(ids, xyz, own, chunk: int = 64):
+    """Per task: each probe's mean distance to its own cluster, and the least one to another.
+
+    Comparison points arrive sorted by cluster. `a` is -1 where the task holds no other point
+    of the probe's cluster.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        a, b = np.full(len(ids), -1.0), np.full(len(ids), np.inf)
+        current, total, others = None, np.zeros(len(ids)), np.zeros(len(ids))
+
+        def close():
+            inside = own == current
+            met = inside & (others > 0)
+            a[met] = total[met] / others[met]
+            b[~inside] = np.minimum(b[~inside], total[~inside] / others[~inside])
+
+        for batch in batches:
+            for cluster, rows in batch.groupby("cluster"):
+                if cluster != current:
+                    if current is not None:
+                        close()
+                    current, total, others = cluster, np.zeros(len(ids)), np.zeros(len(ids))
+                points = rows[["x", "y", "z"]].to_numpy(dtype=float)
+                for start in range(0, len(points), chunk):
+                    block = points[start:start + chunk]
+                    total += np.sqrt(sum((xyz[:, j, None] - block[None, :, j]) ** 2 for j in range(3))).sum(axis=1)
+                others += len(points) - np.isin(ids, rows["i"].to_numpy())
+        if current is not None:
+            close()
+            yield pd.DataFrame({"probe": np.arange(len(ids)), "a": a, "b": b})
+    return run
+
+
 def approx_silhouette(labelled: DataFrame, coords: Sequence[str] = COORDS, id_col: str = "user_id",
-                      exact_limit: int = BROADCAST_LIMIT, points_sample: int = 40_000,
-                      compare_cap: int = 200_000, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Mean silhouette over all non-noise points, exact or estimated.
-
-    Up to `exact_limit` points it is exact. Above, a seeded uniform sample of
-    about `points_sample` points is scored against per-cluster comparison
-    samples (each cluster sampled uniformly, at most `compare_cap` points
-    in all), so the cost no longer grows with the number of users and no
-    pair becomes a row.
+                      probes: int = 40_000, references: int = 10_000, seed: int = SAMPLE_SEED) -> DataFrame:
+    """points, clusters and the estimated mean silhouette over all non-noise points.
+
+    The `probes` points with the smallest seeded hash are scored against the `references` points
+    of each cluster with the smallest hash under another seed, so every cluster has comparison
+    points and small ones are compared in full. With the defaults the standard error of the mean
+    is about 0.003. Only the probes, whose number is bounded, reach the driver and the tasks.
     """
     spark = labelled.sparkSession
     points = drop_noise(labelled)
@@ -243,21 +277,20 @@ def approx_silhouette(labelled: DataFrame, coords: Sequence[str] = COORDS, id_co
     schema = "points bigint, clusters bigint, silhouette double"
     if not (2 <= k < n):
         return spark.createDataFrame([(n, k, None)], schema)
-    if n <= exact_limit:
-        mean = silhouette_values(points, points, coords, id_col, exact_limit).agg(F.avg("s")).first()[0]
-        return spark.createDataFrame([(n, k, mean)], schema)
-    unit = F.col("_u")
-    hashed = points.withColumn("_u", (seeded_hash(id_col, seed) + 0.5) / float(1 << 32))
-    probe = hashed.where(unit < F.lit(min(1.0, points_sample / n))).drop("_u")
-    per_cluster = max(compare_cap // k, 1)
-    sizes = points.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
-    ref_hash = (seeded_hash(id_col, seed + 1) + 0.5) / float(1 << 32)
-    compare = (points.join(F.broadcast(sizes), "cluster")
-                 .where(ref_hash < F.least(F.lit(1.0), F.lit(float(per_cluster)) / F.col("_size")))
-                 .drop("_size"))
-    values = silhouette_values(probe, compare, coords, id_col, limit=int(compare_cap * 1.2) + k)
-    mean = values.agg(F.avg("s")).first()[0]
-    return spark.createDataFrame([(n, k, mean)], schema)
+    probe = (points.orderBy(seeded_hash(id_col, seed), id_col).limit(probes)
+             .select(id_col, "cluster", *coords).toPandas())
+    order = Window.partitionBy("cluster").orderBy(seeded_hash(id_col, seed + 1), id_col)
+    against = (points.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= references)
+               .select(F.col(id_col).alias("i"), "cluster",
+                       *[F.col(c).alias(x) for c, x in zip(coords, ("x", "y", "z"))])
+               .sortWithinPartitions("cluster"))
+    distances = _cluster_distances(probe[id_col].to_numpy(), probe[list(coords)].to_numpy(dtype=float),
+                                   probe["cluster"].to_numpy())
+    scored = (against.mapInPandas(distances, "probe long, a double, b double")
+              .groupBy("probe").agg(F.max("a").alias("a"), F.min("b").alias("b")))
+    top = F.greatest("a", "b")
+    value = F.when((F.col("a") < 0) | (top == 0), 0.0).otherwise((F.col("b") - F.col("a")) / top)
+    return spark.createDataFrame([(n, k, scored.agg(F.avg(value)).first()[0])], schema)
 
 
 # Cross-check SQL (DuckDB) over the DBSCAN labels at eps 0.3.

@@ -13,7 +13,6 @@ not a trillion pairs.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -28,6 +27,9 @@ COORDS = ("pc1", "pc2", "pc3")
 # at exactly the radius more than one cell apart.
 _CELL_SLACK = 1.0 + 1e-9
 
+# The finest of the halving grids by which k_distance finds the scale of a location's surroundings.
+FINEST = 30
+
 
 def collapse_points(pts: DataFrame, id_col: str = "user_id",
                     coords: Sequence[str] = COORDS) -> DataFrame:
@@ -36,112 +38,74 @@ def collapse_points(pts: DataFrame, id_col: str = "user_id",
             .agg(F.min(id_col).alias("loc"), F.count(F.lit(1)).alias("w")))
 
 
-def _cells(df: DataFrame, side: float, coords: Sequence[str]) -> DataFrame:
-    return df.withColumns({f"_g{i}": F.floor(F.col(c) / F.lit(side)).cast("long")
-                           for i, c in enumerate(coords)})
-
-
-def _offsets(dims: int, half: bool) -> list[tuple[int, ...]]:
-    all_offsets = list(itertools.product((-1, 0, 1), repeat=dims))
-    if not half:
-        return all_offsets
-    return [o for o in all_offsets if o > (0,) * dims]
-
-
-def _probe(df: DataFrame, dims: int, half: bool) -> DataFrame:
-    offs = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _offsets(dims, half)])
-    exploded = df.withColumn("_off", F.explode(offs))
-    return exploded.withColumns(
+def _probe(df: DataFrame, dims: int) -> DataFrame:
+    """Each row once for its own cell and for every adjacent one."""
+    around = F.array(*[F.array(*map(F.lit, o)) for o in itertools.product((-1, 0, 1), repeat=dims)])
+    return df.withColumn("_off", F.explode(around)).withColumns(
         {f"_g{i}": F.col(f"_g{i}") + F.col("_off")[i] for i in range(dims)}).drop("_off")
 
 
-def location_pairs(locs: DataFrame, radius: float, coords: Sequence[str] = COORDS) -> DataFrame:
-    """Unordered pairs of distinct locations within `radius`: (a, b, d, wa, wb), a < b.
+def _level_cells(df: DataFrame, low: Sequence[float], span: float, coords: Sequence[str]) -> DataFrame:
+    """The cell of each row in the grid of its `level`, whose side is span / 2^level."""
+    side = F.lit(span) * F.pow(F.lit(2.0), -F.col("level"))
+    return df.withColumns({f"_g{i}": F.floor((F.col(c) - F.lit(lo)) / side).cast("long")
+                           for i, (c, lo) in enumerate(zip(coords, low))})
 
-    Each pair is found once: a location probes its own cell (pairs with
-    larger ids only) and the 13 cells after it in lexicographic offset
-    order, half the 27-cell neighbourhood.
-    """
-    dims = len(coords)
-    side = radius * _CELL_SLACK
-    base = _cells(locs.select("loc", "w", *coords), side, coords)
-    keys = [f"_g{i}" for i in range(dims)]
-    left = base.select(*keys, *[F.col(c).alias(f"a_{c}") for c in coords],
-                       F.col("loc").alias("a"), F.col("w").alias("wa"))
-    right = base.select(*keys, *[F.col(c).alias(f"b_{c}") for c in coords],
-                        F.col("loc").alias("b"), F.col("w").alias("wb"))
-    dist = euclidean([F.col(f"a_{c}") for c in coords], [F.col(f"b_{c}") for c in coords])
-    same = left.join(right, keys).where(F.col("a") < F.col("b"))
-    cross = _probe(left, dims, half=True).join(right, keys)
-    pairs = same.unionByName(cross).withColumn("d", dist).where(F.col("d") <= F.lit(radius))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "d",
-                        F.when(F.col("a") < F.col("b"), F.col("wa")).otherwise(F.col("wb")).alias("wa"),
-                        F.when(F.col("a") < F.col("b"), F.col("wb")).otherwise(F.col("wa")).alias("wb"))
-
-
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """(src, dst, d, w_dst) for each pair, in both directions."""
-    fwd = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"), "d", F.col("wb").alias("w_dst"))
-    back = pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"), "d", F.col("wa").alias("w_dst"))
-    return fwd.unionByName(back)
-
-
-def _initial_radius(locs: DataFrame, n: int, k: int, coords: Sequence[str]) -> float:
-    box = locs.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(coords)],
-                   *[F.max(c).alias(f"hi{i}") for i, c in enumerate(coords)]).first()
-    spans = [max(box[f"hi{i}"] - box[f"lo{i}"], 1e-12) for i in range(len(coords))]
-    volume = math.prod(spans)
-    # the radius at which a point would see k others under uniform density,
-    # shrunk so that points in dense groups finish cheaply in the first rounds
-    return max((volume * k / max(n, 1)) ** (1.0 / len(coords)) / 8.0, 1e-9)
+
+def _start_levels(locs: DataFrame, k: int, low: Sequence[float], span: float, coords: Sequence[str]) -> DataFrame:
+    """Per location the finest grid level at which its own cell holds k points."""
+    keys = ["level", *[f"_g{i}" for i in range(len(coords))]]
+    levels = F.explode(F.sequence(F.lit(0), F.lit(FINEST))).alias("level")
+    cells = _level_cells(locs.select("loc", "w", *coords, levels), low, span, coords)
+    full = cells.groupBy(*keys).agg(F.sum("w").alias("_W")).where(F.col("_W") >= k).select(*keys)
+    return cells.join(full, keys).groupBy("loc", *coords).agg(F.max("level").alias("level"))
 
 
 def k_distance(pts: DataFrame, k: int = 4, id_col: str = "user_id",
-               coords: Sequence[str] = COORDS, max_rounds: int = 64) -> DataFrame:
+               coords: Sequence[str] = COORDS) -> DataFrame:
     """Exact distance from every point to its k-th nearest point, itself first.
 
-    Growing-radius search: every unfinished location probes the cells of
-    side r around it; once the weights within r reach k its k-distance is
-    exact (nothing closer lies outside the 27 cells). The rest retry with r
-    doubled, so dense points finish with few candidates and only sparse ones
-    pay for wide cells. Returns (id, k_distance); NULL if there are fewer than
-    k points.
+    Each location searches at the scale of its own surroundings: grids of halving side are
+    laid over the points, and the finest one in which the location's cell holds k points bounds
+    its k-distance by the cell's diagonal. The search begins one level finer, with the cell side
+    as radius, and doubles the radius for locations that have not met k points; in three
+    dimensions the third radius exceeds the diagonal, so three rounds finish all. Of the points
+    met, only the k nearest per location and task are shuffled. Returns (id, k_distance); NULL
+    if there are fewer than k points.
     """
     spark = pts.sparkSession
     ensure_checkpoint_dir(spark)
     locs = collapse_points(pts, id_col, coords).checkpoint(eager=True)
-    n = locs.agg(F.sum("w")).first()[0] or 0
-    if n < k:
+    box = locs.agg(F.sum("w").alias("n"), *[F.min(c).alias(f"lo{i}") for i, c in enumerate(coords)],
+                   *[F.max(c).alias(f"hi{i}") for i, c in enumerate(coords)]).first()
+    if (box["n"] or 0) < k:
         return pts.select(id_col, F.lit(None).cast("double").alias("k_distance"))
-    finished = [locs.where(F.col("w") >= k).select("loc", F.lit(0.0).alias("k_distance"))]
-    pending = locs.where(F.col("w") < k).select("loc", *coords).checkpoint(eager=True)
-    radius = _initial_radius(locs, n, k, coords)
     dims = len(coords)
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
-        side = radius * _CELL_SLACK
-        probe = _probe(_cells(pending.select(F.col("loc").alias("p"),
-                                             *[F.col(c).alias(f"p_{c}") for c in coords]),
-                              side, [f"p_{c}" for c in coords]), dims, half=False)
-        build = _cells(locs, side, coords).select(
-            *[f"_g{i}" for i in range(dims)], "w", *[F.col(c).alias(f"q_{c}") for c in coords])
-        cand = (probe.join(build, [f"_g{i}" for i in range(dims)])
-                .withColumn("d", euclidean([F.col(f"p_{c}") for c in coords],
-                                           [F.col(f"q_{c}") for c in coords]))
-                .where(F.col("d") <= F.lit(radius)))
-        running = F.sum("w").over(Window.partitionBy("p").orderBy("d")
-                                  .rowsBetween(Window.unboundedPreceding, 0))
-        hit = (cand.withColumn("_cum", running).where(F.col("_cum") >= k)
-               .groupBy("p").agg(F.min("d").alias("k_distance"))).checkpoint(eager=True)
-        finished.append(hit.select(F.col("p").alias("loc"), "k_distance"))
-        pending = pending.join(hit.select(F.col("p").alias("loc")), "loc", "left_anti").checkpoint(eager=True)
-        radius *= 2.0
-    else:
-        raise RuntimeError("k-distance search did not finish")
-    per_loc = finished[0]
-    for part in finished[1:]:
-        per_loc = per_loc.unionByName(part)
+    low = [box[f"lo{i}"] for i in range(dims)]
+    span = (max(box[f"hi{i}"] - low[i] for i in range(dims)) or 1.0) * _CELL_SLACK
+    keys = ["level", *[f"_g{i}" for i in range(dims)]]
+    per_loc = locs.where(F.col("w") >= k).select("loc", F.lit(0.0).alias("k_distance"))
+    pending = (_start_levels(locs, k, low, span, coords).join(locs.where(F.col("w") < k).select("loc"), "loc", "left_semi")
+               .withColumn("level", F.col("level") + 1).checkpoint(eager=True))
+    while levels := [r["level"] for r in pending.select("level").distinct().collect()]:  # at most FINEST + 2
+        probe = _probe(_level_cells(pending.select("level", F.col("loc").alias("p"), *[F.col(c).alias(f"p_{c}") for c in coords]),
+                                    low, span, [f"p_{c}" for c in coords]), dims)
+        build = _level_cells(locs.select("w", *[F.col(c).alias(f"q_{c}") for c in coords],
+                                         F.explode(F.array(*map(F.lit, levels))).alias("level")),
+                             low, span, [f"q_{c}" for c in coords])
+        # a hair below the side, so that rounding never puts a point within the radius two cells away
+        radius = F.lit(span * (1.0 - 1e-6)) * F.pow(F.lit(2.0), -F.col("level"))
+        near = (probe.join(build, keys)
+                .withColumn("d", euclidean([F.col(f"p_{c}") for c in coords], [F.col(f"q_{c}") for c in coords]))
+                .where(F.col("d") <= radius).select("p", "d", "w"))
+        by_distance = Window.partitionBy("p").orderBy("d")
+        nearest = near.withColumn("_rank", F.row_number().over(by_distance)).where(F.col("_rank") <= k)
+        reached = F.sum("w").over(by_distance.rowsBetween(Window.unboundedPreceding, 0))
+        hit = (nearest.withColumn("_reached", reached).where(F.col("_reached") >= k)
+               .groupBy(F.col("p").alias("loc")).agg(F.min("d").alias("k_distance")).checkpoint(eager=True))
+        per_loc = per_loc.unionByName(hit)
+        pending = (pending.join(hit.select("loc"), "loc", "left_anti")
+                   .withColumn("level", F.col("level") - 1).checkpoint(eager=True))
     located = per_loc.join(locs.select("loc", *coords), "loc")
     return pts.select(id_col, *coords).join(located, list(coords)).select(id_col, "k_distance")
 
