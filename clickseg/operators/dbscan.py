@@ -9,14 +9,15 @@ regions cost linear, not quadratic, work:
    dense: all its points are core and connected, and it needs no pairs.
 3. Only locations of sparse cells (fewer than min_samples points, so at most
    min_samples − 1 locations) probe the 125 surrounding cells. Their pairs
-   within eps give their neighbour weight (itself included; a pair at
-   exactly eps is in), hence core status, and later their border labels.
+   within eps, one per dense cell, give their neighbour weight (itself
+   included; a pair at exactly eps is in), hence core status, and later
+   their border labels.
 4. Core cells are the graph nodes. A sparse-cell core links its cell to the
    cells of cores it reaches. Two neighbouring dense cells are linked when
    their facing extreme points are within eps (a real pair, so a real
    link), are apart when their bounding boxes are farther than eps, and
-   only otherwise, and only if they are not already connected, compare
-   their points pair by pair.
+   only otherwise, and only if they are not already connected, are halved
+   until their parts settle it.
 5. Connected components of the cell graph (star contractions) give the
    clusters, numbered 0, 1, ... by their smallest core id; a border point
    takes the smallest-numbered cluster among its core neighbours, every
@@ -66,6 +67,42 @@ def _dist(a: str, b: str, coords: Sequence[str]):
     return euclidean([F.col(f"{a}_{c}") for c in coords], [F.col(f"{b}_{c}") for c in coords])
 
 
+def _touching(pairs: DataFrame, points: DataFrame, eps: float, side: float, coords: Sequence[str]) -> DataFrame:
+    """The pairs (a, b) of cells that have two points within eps.
+
+    Both cells are halved along every axis again and again. Of the parts, those whose bounding
+    boxes are farther apart than eps are dropped, and a part's first point within eps of the other
+    part's first one settles the pair, so only parts about eps apart are split further.
+    """
+    involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    points = points.join(involved, "node", "left_semi").checkpoint(eager=True)
+    found = None
+    while found is None or not pairs.isEmpty():
+        side /= 2.0
+        parts = (points.withColumns({k: F.floor(F.col(c) / F.lit(side)).cast("long") for k, c in zip(KEYS, coords)})
+                 .groupBy("node", *KEYS).agg(F.min(F.struct(*coords)).alias("at"), *[F.min(c).alias(f"lo_{c}") for c in coords],
+                                             *[F.max(c).alias(f"hi_{c}") for c in coords]))
+        both = pairs
+        for x in "ab":
+            halves = parts.select(F.col("node").alias(x), *[F.shiftright(k, 1).alias(f"{x}{k}") for k in KEYS],
+                                  *[F.col(k).alias(f"{x}_part{k}") for k in KEYS],
+                                  *[F.col(c).alias(f"{x}_{c}") for c in parts.columns if c not in ("node", *KEYS)])
+            both = both.join(halves, [x, *[f"{x}{k}" for k in KEYS]])
+        first = euclidean([F.col("a_at")[c] for c in coords], [F.col("b_at")[c] for c in coords])
+        gap = F.sqrt(sum(F.greatest(F.lit(0.0), F.col(f"b_lo_{c}") - F.col(f"a_hi_{c}"),
+                                    F.col(f"a_lo_{c}") - F.col(f"b_hi_{c}")) ** 2 for c in coords))
+        single = F.lit(True)
+        for x, c in itertools.product("ab", coords):
+            single = single & (F.col(f"{x}_lo_{c}") == F.col(f"{x}_hi_{c}"))
+        judged = (both.withColumn("near", first <= F.lit(eps)).where(F.col("near") | ((gap <= F.lit(eps)) & ~single))
+                  .select("a", "b", "near", *[F.col(f"{x}_part{k}").alias(f"{x}{k}") for x in "ab" for k in KEYS])
+                  .checkpoint(eager=True))
+        linked = judged.where("near").select("a", "b").distinct()
+        found = linked if found is None else found.unionByName(linked)
+        pairs = judged.join(linked, ["a", "b"], "left_anti").drop("near").checkpoint(eager=True)
+    return found.checkpoint(eager=True)
+
+
 def dbscan_locations(locs: DataFrame, eps: float, min_samples: int,
                      coords: Sequence[str] = COORDS) -> DataFrame:
     """(loc, cluster) for every collapsed location."""
@@ -76,13 +113,13 @@ def dbscan_locations(locs: DataFrame, eps: float, min_samples: int,
     cells = (cells.join(weight, list(KEYS))
              .withColumn("dense", F.col("_W") >= min_samples).checkpoint(eager=True))
 
-    # 3. pairs from sparse-cell locations only
+    # 3. pairs from sparse-cell locations only; the points of a dense cell count as its first one
     probe = _shifted(cells.where(~F.col("dense")).select(
         *KEYS, F.col("loc").alias("p"), *[F.col(c).alias(f"p_{c}") for c in coords]), REACH)
-    build = cells.select(*KEYS, F.col("loc").alias("q"), F.col("w").alias("wq"),
+    build = cells.select(*KEYS, F.when(F.col("dense"), F.col("_first")).otherwise(F.col("loc")).alias("q"), F.col("w").alias("wq"),
                          *[F.col(c).alias(f"q_{c}") for c in coords])
     near = (probe.join(build, list(KEYS)).withColumn("d", _dist("p", "q", coords))
-            .where(F.col("d") <= F.lit(eps)).select("p", "q", "wq").checkpoint(eager=True))
+            .where(F.col("d") <= F.lit(eps)).groupBy("p", "q").agg(F.sum("wq").alias("wq")).checkpoint(eager=True))
     reach = near.groupBy("p").agg(F.sum("wq").alias("_nw"))
     status = (cells.join(reach.withColumnRenamed("p", "loc"), "loc", "left")
               .withColumn("core", F.col("dense") | (F.coalesce("_nw", F.lit(0)) >= min_samples))
@@ -132,20 +169,15 @@ def dbscan_locations(locs: DataFrame, eps: float, min_samples: int,
     edges = sparse_edges.unionByName(linked).checkpoint(eager=True)
     comps = connected_components(nodes.select("node"), edges).checkpoint(eager=True)
 
-    # only open pairs of dense cells not yet connected are compared point by point
+    # only open pairs of dense cells not yet connected are looked into
     open_pairs = (judged.where(F.col("verdict") == "open")
                   .join(comps.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a")
                   .join(comps.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b")
                   .where(F.col("ra") != F.col("rb")))
     if not open_pairs.isEmpty():
-        pa = dense_pts.select(*[F.col(k).alias(f"o{k}") for k in KEYS],
-                              *[F.col(c).alias(f"p_{c}") for c in coords])
-        pb = dense_pts.select(*[F.col(k).alias(f"a{k}") for k in KEYS],
-                              *[F.col(c).alias(f"q_{c}") for c in coords])
-        exact = (open_pairs.select("a", "b", *[f"o{k}" for k in KEYS], *[f"a{k}" for k in KEYS])
-                 .join(pa, [f"o{k}" for k in KEYS]).join(pb, [f"a{k}" for k in KEYS])
-                 .where(_dist("p", "q", coords) <= F.lit(eps)).select("a", "b").distinct())
-        extra = exact.checkpoint(eager=True)
+        points = dense_pts.join(nodes.select(*KEYS, "node"), list(KEYS)).select("node", *coords)
+        extra = _touching(open_pairs.select("a", "b", *[F.col(f"o{k}").alias(f"a{k}") for k in KEYS],
+                                            *[F.col(f"a{k}").alias(f"b{k}") for k in KEYS]), points, eps, side, coords)
         if not extra.isEmpty():
             base = comps.where(F.col("node") != F.col("root")).select(
                 F.col("node").alias("a"), F.col("root").alias("b"))

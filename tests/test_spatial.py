@@ -189,3 +189,16 @@ def test_dbscan_links_dense_cells_by_exact_pairs(spark):
     want = brute_dbscan(p, 1.0, 4)
     assert list(want) == [0] * 8
     assert [got[i] for i in range(8)] == list(want)
+
+
+@pytest.mark.parametrize("distance", [0.99, 1.01])
+def test_dbscan_settles_curved_faces_of_dense_cells(spark, distance):
+    # two crowded cells with an empty one between them; only one pair of points decides
+    rng = np.random.default_rng(5)
+    a = np.column_stack([rng.uniform(0.02, 0.3, 200), rng.uniform(0.02, 0.5, (200, 2))])
+    b = np.column_stack([rng.uniform(1.45, 1.7, 200), rng.uniform(0.02, 0.5, (200, 2))])
+    a[7], b[9] = (0.5, 0.31, 0.22), (0.5 + distance, 0.31, 0.22)
+    a[8], b[10] = (0.56, 0.02, 0.02), (1.2, 0.57, 0.57)
+    p = np.concatenate([a, b]) if distance < 1 else np.concatenate([a[:8], b[:10]])
+    got = dict(dbscan(as_frame(spark, p), eps=1.0, min_samples=4).collect())
+    assert [got[i] for i in range(len(p))] == list(brute_dbscan(p, 1.0, 4))
