@@ -1,9 +1,10 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-Every line of a text is a paragraph. Those with a word of licence vocabulary are described
-by their words and word pairs; a multinomial logistic regression, trained on notices built
-from the templates below and on sentences that merely mention licences, gives each licence
-family a probability. A notice whose best family stays below the level that held-out notices
+Lines that go on in the next one are joined, so that a wrapped notice is one paragraph. A
+paragraph that has a general licence word, or a term that the examples of only one licence
+family have, is described by its words and word pairs; a multinomial logistic regression,
+trained on notices built from the templates and texts below and on other sentences, gives
+each licence family a probability. A notice whose best family stays below the level that held-out notices
 of known families reach is reported as `unknown`. The share of a family template's word
 pairs that the paragraph repeats then confirms the prediction or leaves it unconfirmed.
 
@@ -15,6 +16,7 @@ columns are not read.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -43,6 +45,23 @@ TEMPLATES = [
     "Available under {}. See the LICENSE file.", "SPDX-License-Identifier: {}", "License: {}",
     "The text of this page is made available under {}; additional terms may apply.",
 ]
+# how the licences' own texts and standard headers begin
+TEXTS = {
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"],
+    "apache": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
+    "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+            "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "lgpl": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+             "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."],
+    "agpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+             "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "public-domain": ["This is free and unencumbered software released into the public domain."],
+}
 # notices that keep all rights
 RESERVED = [
     "All rights reserved.", "Copyright 2021 Example Ltd. All rights reserved.", "(c) 2019 The authors. All rights reserved.",
@@ -57,7 +76,17 @@ MENTIONS = [
     "The licensed electrician arrived late.", "She is licensed to practise medicine in two states.", "An unlicensed taxi stopped at the corner.",
     "The patent was licensed to a rival company.", "MIT researchers built a robot.", "He studied physics at MIT.",
 ]
+# sentences on other matters, in words that notices have too
+OTHERS = [
+    "Sooner or later the public will hear of it.", "The public was not admitted to the general meeting.", "Version 2 of the plan is available to any person.",
+    "The work of this page is to show the terms of the text.", "The apache helicopter landed in the field.", "The source of the river is in the north.",
+    "It is a list of the conditions in the south and of the people who live there.", "You can see the file and the program in this library.",
+    "Alle gehen mit.", "Er kommt mit der Bahn und mit dem Rad.", "The new software was released in May and is free.", "The book was published in 2004 by the foundation.",
+]
+WORD = r"([a-z0-9]+(?:[.+-][a-z0-9]+)*)"
+WRAPPED_FROM = 40  # characters
 NONE, UNKNOWN, ALL_RIGHTS = "none", "unknown", "all-rights-reserved"
+# words of notices whatever their family, so that unknown licences are found too
 CUES = r"(?i:licen[cs]e|copyright|rights reserved|public domain|creative commons)|\b(?:CC0|CC[ -]BY|A?L?GPL|MPL-)"
 
 
@@ -68,12 +97,18 @@ def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
 
 def terms(text: Column) -> Column:
     """The different words and word pairs of a paragraph."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"([a-z0-9]+(?:[.+-][a-z0-9]+)*)"), F.lit(1))
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(1))
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
                        lambda a, b: F.concat_ws(" ", a, b))
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: F.contains(p, F.lit(" ")))))
 
 
+def constant_terms(text: str) -> list[str]:
+    """`terms` of a known text."""
+    words = re.findall(WORD, text.lower())
+    return list(dict.fromkeys(words + [f"{a} {b}" for a, b in zip(words, words[1:])]))
+
+
 @dataclass
 class Model:
     """Weights per term and class, and the probability from which a family is believed."""
@@ -82,16 +117,35 @@ class Model:
     intercepts: list[float]
     weights: dict[str, list[float]]
     level: float
+    cues: str
 
 
 def examples() -> list[dict]:
     rows = [{"family": family, "text": template.format(name)}
             for family, names in NAMES.items() for name in names for template in TEMPLATES]
+    rows += [{"family": family, "text": text} for family, texts in TEXTS.items() for text in texts for _ in range(4)]
     rows += [{"family": ALL_RIGHTS, "text": text} for text in RESERVED for _ in range(4)]
-    rows += [{"family": NONE, "text": text} for text in MENTIONS for _ in range(2)]
+    rows += [{"family": NONE, "text": text} for text in MENTIONS + OTHERS for _ in range(2)]
     return [row | {"held": i % 5 == 4} for i, row in enumerate(rows)]
 
 
+def family_cues(families: dict[str, set[str]]) -> str:
+    """A pattern, for text in lower case, of the terms that only one licence family has.
+
+    Single plain words, and pairs of words as short as "and this", say too little.
+    """
+    after: dict[str, set[str]] = {}
+    for term, own in families.items():
+        if len(own) == 1 and not own & {NONE, ALL_RIGHTS} and re.search("[^a-z]", term) and len(max(term.split(), key=len)) > 4:
+            first, _, second = term.partition(" ")
+            after.setdefault(first, set()).add(second)
+    letters: dict[str, list[str]] = {}  # few choices at each place keep the search fast
+    for first, seconds in sorted(after.items()):
+        rest = "" if "" in seconds else f"[^a-z0-9]+(?:{'|'.join(map(re.escape, sorted(seconds)))})"
+        letters.setdefault(first[0], []).append(re.escape(first[1:]) + rest)
+    return "|".join(f"{letter}(?:{'|'.join(rests)})" for letter, rests in letters.items())
+
+
 def fit(spark: SparkSession) -> Model:
     """Trains on four fifths of the examples and takes the level of belief from the rest."""
     rows = examples()
@@ -103,8 +157,11 @@ def fit(spark: SparkSession) -> Model:
     learned = LogisticRegression(regParam=0.002, family="multinomial", maxIter=60).fit(
         vocabulary.transform(table.where("NOT held")))
     weights = learned.coefficientMatrix.toArray()
+    families = table.select("family", F.explode("terms").alias("term")).groupBy("term").agg(F.collect_set("family").alias("families"))
+    own = family_cues({r["term"]: set(r["families"]) for r in families.collect()})
     model = Model(classes, learned.interceptVector.toArray().tolist(),
-                  {term: weights[:, i].tolist() for i, term in enumerate(vocabulary.vocabulary)}, 0.0)
+                  {term: weights[:, i].tolist() for i, term in enumerate(vocabulary.vocabulary)}, 0.0,
+                  rf"\b(?:{own})\b")
     held = classify(table.where("held").select(F.col("text").alias("paragraph"), "family").distinct(), model)
     right = held.where("predicted = family").select("probability").toPandas()["probability"]
     table.unpersist()
@@ -126,26 +183,54 @@ def classify(paragraphs: DataFrame, model: Model) -> DataFrame:
     best = F.array_max(F.array(*[F.struct(F.col(n).alias("odds"), F.lit(c).alias("family"))
                                  for n, c in zip(names, model.classes)]))
     total = sum((F.exp(F.col(n) - F.col("best.odds")) for n in names), F.lit(0.0))
-    return (sums.withColumn("best", best).withColumn("probability", 1 / total)
+    return (sums.withColumn("best", best).withColumn("probability", 1 / total).withColumn("own", terms(F.col("paragraph")))
             .select("paragraph", *others, F.col("best.family").alias("predicted"), "probability",
-                    _similarity(F.col("paragraph"), F.col("best.family")).alias("similarity")))
+                    _similarity(F.col("own"), F.col("best.family")).alias("similarity")))
 
 
-def _similarity(paragraph: Column, family: Column) -> Column:
-    """The largest share of a licence name's terms, in the family's templates, that the paragraph has."""
-    own = terms(paragraph)
+def _similarity(own: Column, family: Column) -> Column:
+    """The largest share of the terms of a name or text of the family that is among `own`."""
     out = F.lit(0.0)
-    for name, texts in {**NAMES, ALL_RIGHTS: ["All rights reserved"]}.items():
-        shares = [F.size(F.array_intersect(own, terms(F.lit(t)))) / F.size(terms(F.lit(t))) for t in texts]
+    known = {name: texts + TEXTS.get(name, []) for name, texts in NAMES.items()}
+    for name, texts in {**known, ALL_RIGHTS: ["All rights reserved"]}.items():
+        shares = [F.size(F.array_intersect(own, F.lit(t))) / len(t) for t in map(constant_terms, texts)]
         out = F.when(family == name, F.greatest(*shares, F.lit(0.0))).otherwise(out)
     return out
 
 
+def paragraphs(text: Column) -> Column:
+    """The text's paragraphs, unwrapped, each with the number of its first line.
+
+    A line goes on in the next one if it ends no sentence and either is long enough to have been
+    wrapped or the next one begins in lower case. A line that opens a notice always begins a paragraph.
+    """
+    lines = F.split(text, "\n")
+    opening = "|".join(re.escape(" ".join(t.format("").split()[:2])) for t in TEMPLATES)
+    word = r"[\p{L}\p{N}]"
+
+    def joined(line: Column, before: Column) -> Column:
+        return F.coalesce(
+            before.rlike(word) & line.rlike(word) & ~before.rlike(r"[.!?][\"')\]]*\s*$")
+            & ((F.length(before) >= WRAPPED_FROM) | line.rlike(r"^[^\p{L}\p{N}]*\p{Ll}"))
+            & ~line.rlike(rf"^[^\p{{L}}\p{{N}}]*(?:{opening})"), F.lit(False))
+
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice(lines, 1, F.size(lines) - 1))
+    begins = F.zip_with(lines, before, lambda line, last: ~joined(line, last))
+    unwrapped = F.array_join(F.zip_with(lines, begins, lambda line, new: F.concat(F.when(new, "\n").otherwise(" "), line)), "")
+    numbers = F.filter(F.transform(begins, lambda new, i: F.when(new, i)), lambda i: i.isNotNull())
+    return F.arrays_zip(numbers.alias("line"), F.split(F.substr(unwrapped, F.lit(2)), "\n").alias("paragraph"))
+
+
+def may_be_notice(text: Column, model: Model) -> Column:
+    """Whether the text has a general licence word or a term of one licence family."""
+    return text.rlike(CUES) | F.lower(text).rlike(model.cues)
+
+
 def find_notices(docs: DataFrame, model: Model, confirmed_from: float = 0.8) -> DataFrame:
     """doc_id, line, paragraph, family, probability, similarity and confirmed for every licence notice."""
-    found = (docs.where(F.col("text").rlike(CUES))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-             .where(F.col("paragraph").rlike(CUES)))
+    found = (docs.where(may_be_notice(F.col("text"), model))
+             .select("doc_id", F.inline(paragraphs(F.col("text"))).alias("line", "paragraph"))
+             .where(may_be_notice(F.col("paragraph"), model)))
     judged = classify(found.select("paragraph").distinct(), model).where(F.col("predicted") != NONE)
     family = F.when(F.col("probability") >= model.level, F.col("predicted")).otherwise(UNKNOWN)
     return (found.join(judged, "paragraph")

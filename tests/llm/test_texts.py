@@ -110,3 +110,18 @@ def test_licence_notices_and_mere_mentions(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = licence_notices.find_notices(docs, licence_notices.fit(spark)).collect()
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1, 1, "mit"), (2, 0, "cc-by-sa"), (4, 0, "unknown")]
+
+
+def test_licence_notices_without_a_general_cue_and_wrapped_ones(spark):
+    # made up for the test, after the usual wording of such notices
+    lgpl = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+            "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions\nare met:")
+    rows = [(1, "Released under Apache-2.0."), (2, "Distributed under MIT."), (3, "Published under BSD-2-Clause\nThe town is old."),
+            (4, f"A small library.\n\n{lgpl}"), (5, bsd), (6, "License: MIT\nLicense: Apache-2.0"),
+            (7, "Sooner or later the public finds out.\nEr kam mit der Bahn.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licence_notices.find_notices(docs, licence_notices.fit(spark)).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [
+        (1, 0, "apache"), (2, 0, "mit"), (3, 0, "bsd"), (4, 2, "lgpl"), (5, 0, "bsd"), (6, 0, "mit"), (6, 1, "apache")]
