@@ -1,7 +1,9 @@
 """Line-first cleaning: drop bad lines, then reject documents that lose too much.
 
-Every line is judged alone, on four kinds of evidence: navigation (cells parted
-by bars), symbol noise, shouting, and one word said over and over. Lines that
+Every line is judged on seven kinds of evidence: navigation (cells parted by bars),
+symbol noise, shouting, one word said over and over, boilerplate phrases (cookies,
+newsletters, copyright), no end mark in its second half, and being a repeat of an earlier
+line of its text. A line that was wrapped ends where its paragraph does. Lines that
 fail are cut out of the text. A document is rejected if more than `max_lost` of
 its word characters stood in failed lines, or if it fails the base limits: fewer
 than `min_words` words, or over `max_repeated` per cent of them in 8-word windows that the
@@ -13,6 +15,7 @@ repeated rows and ids get equal results; other columns are neither read nor need
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -27,6 +30,27 @@ BARS = np.arange(256) == ord("|")
 MARKS = SYMBOLS | (np.arange(256) == ord("!"))
 UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 LOWER = (np.arange(256) >= 97) & (np.arange(256) <= 122)
+WRAPPED_FROM = 40  # bytes of a line that may go on in the next one whatever that begins with
+WORDS_PER_PHRASE = 20  # a line with fewer words for each boilerplate phrase fails
+
+END_MARKS = [c.encode() for c in ".!?…。！？।؟۔"]
+ALNUM = UPPER | LOWER | (np.arange(256) >= 48) & (np.arange(256) <= 57)
+BOILERPLATE = re.compile((r"\b(?:" + "|".join([
+    # English
+    "(?:use|uses|accept|accept all|these|our) cookies", "cookie (?:policy|settings|notice)", "privacy policy", "terms of (?:use|service)",
+    "terms and conditions", "all rights reserved", "copyright (?:©|\\(c\\)|[12][0-9]{3})", "subscribe to (?:our|the|this)",
+    "(?:our|free|weekly|daily) newsletter", "sign up (?:for|to|now)", "(?:log|sign) in to", "click here", "read more", "share this",
+    "follow us", "skip to (?:main )?content", "back to top", "powered by wordpress", "enable javascript", "lorem ipsum",
+    # German
+    "(?:verwendet|verwenden|nutzt|nutzen|akzeptieren) cookies", "alle rechte vorbehalten", "datenschutzerklärung", "newsletter (?:abonnieren|anmelden)",
+    "unseren newsletter", "mehr lesen", "hier klicken",
+    # French
+    "(?:utilise|utilisons|accepter|accepter les|des) cookies", "tous droits réservés", "politique de confidentialité", "notre newsletter", "cliquez ici",
+    "lire la suite",
+    # Spanish
+    "(?:utiliza|utilizamos|usamos|aceptar) cookies", "todos los derechos reservados", "política de privacidad", "nuestro boletín", "haga clic aquí",
+    "leer más",
+]) + r")|© ?[12][0-9]{3}").encode())
 
 COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "base_failed boolean, kept boolean, n_lines long, n_failed_lines long, lost_share double, clean_text string")
@@ -52,6 +76,41 @@ def repeated_words(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray
     return np.bincount(row[np.cumsum(cover)[:len(row)] > 0], minlength=rows)
 
 
+def sentence_ends(data: np.ndarray, line_end: np.ndarray) -> np.ndarray:
+    """Marks the last byte of every end mark that no letter or digit follows directly on its line."""
+    followed = np.append(ALNUM[data[1:]], False)
+    followed[line_end - 1] = False
+    out = np.isin(data, [c[0] for c in END_MARKS if len(c) == 1]) & ~followed
+    for mark in END_MARKS:
+        if 1 < len(mark) <= len(data):
+            last = np.flatnonzero(data[len(mark) - 1:] == mark[-1]) + len(mark) - 1
+            for back in range(1, len(mark)):
+                last = last[data[last - back] == mark[-1 - back]]
+            out[last] = True
+    return out
+
+
+def finished(data: np.ndarray, line_row: np.ndarray, line_start: np.ndarray, line_end: np.ndarray,
+             first_word: np.ndarray) -> np.ndarray:
+    """Whether each line, or the wrapped paragraph that it is part of, ends with an end mark.
+
+    A few words after the last finished sentence do no harm, up to half of the line.
+    `first_word` is the place of each line's first word, -1 if it has none.
+    """
+    if not len(data):
+        return np.zeros(len(line_start), bool)
+    last = np.maximum.accumulate(np.where(sentence_ends(data, line_end), np.arange(len(data)), -1))
+    size = line_end - line_start
+    ended = (size > 0) & (2 * (last[line_end - 1] + 1 - line_start) > size)
+    following = np.append(data, 0)[first_word + 1]
+    lower = LOWER[data[first_word]] | (data[first_word] == 0xC3) & (following >= 0xA0)  # a-z, à-ÿ
+    goes_on = np.zeros(len(line_start), bool)
+    goes_on[:-1] = (~ended[:-1] & (line_row[1:] == line_row[:-1]) & (first_word[:-1] >= 0) & (first_word[1:] >= 0)
+                    & (lower[1:] | (size[:-1] >= WRAPPED_FROM)))
+    stop = np.where(goes_on, len(goes_on), np.arange(len(goes_on)))
+    return ended[np.minimum.accumulate(stop[::-1])[::-1]]
+
+
 def measure(block: tb.Block, max_lost: float, min_words: int, max_repeated: int) -> dict[str, np.ndarray | pa.Array]:
     data, rows = block.data, block.rows
     starts, ends = tb.words(block)
@@ -77,13 +136,23 @@ def measure(block: tb.Block, max_lost: float, min_words: int, max_repeated: int)
     seen = np.ones(len(keys), bool)
     seen[np.unique(keys, return_index=True)[1]] = False
     n_dup = np.bincount(line_row[full][seen], minlength=rows)
+    repeat = np.zeros(len(line_start), bool)
+    repeat[np.flatnonzero(full)[seen]] = True
+
+    first_word = np.full(len(line_start), -1)
+    first_word[line_of_word[::-1]] = starts[::-1]
+    phrases = [m.start() for m in BOILERPLATE.finditer(tb.LOWER[data].tobytes())]
+    line_phrases = np.bincount(np.searchsorted(line_start, phrases, "right") - 1, minlength=len(line_start))
 
     failed = full & (
         (of_line["bars"] * 4 >= line_words)                                       # navigation
         & (of_line["bars"] > 0)
         | (of_line["marks"] > line_words)                                         # symbol noise
         | (of_line["upper"] > 2 * of_line["lower"]) & (line_words >= 3)           # shouting
-        | (2 * line_again > line_words) & (line_words >= 4))                      # one word over and over
+        | (2 * line_again > line_words) & (line_words >= 4)                       # one word over and over
+        | (WORDS_PER_PHRASE * line_phrases > line_words)                          # boilerplate
+        | ~finished(data, line_row, line_start, line_end, first_word)
+        | repeat)
     word_chars = block.per_row(chars)
     lost = np.bincount(line_row[failed], of_line["chars"][failed], minlength=rows)
     lost_share = lost / np.maximum(word_chars, 1)

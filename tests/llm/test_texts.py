@@ -81,6 +81,21 @@ def test_bad_lines_are_cut_and_documents_that_lose_much_rejected(spark):
     assert got[2].clean_text == prose
 
 
+def test_boilerplate_repeats_and_lines_without_an_end_are_cut(spark):
+    # made up for the test
+    story = [f"Line {i} tells a quiet story about the number {i * 7} and its friends." for i in range(6)]
+    page = ["Home", "Latest offers", "We use cookies to improve your visit.", "Subscribe to our newsletter!", "Copyright 2020 Example Ltd."]
+    wrapped = ["Der Weg am Fluss ist lang und führt uns bis", "Köln, wo wir am Abend in einem alten Haus", "essen und (wie immer) „gut schlafen.“"]
+    rows = [(1, "\n".join(page[:2] + story + page[2:] + story[:1])), (2, "\n".join(page * 5)), (3, "\n".join(wrapped)),
+            (4, "他说今天天气很好。\n" + "\n".join(story)), (5, "\n".join(story[:2] * 3))]
+    got = {r.doc_id: r for r in line_rules.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].clean_text == "\n".join(story)
+    assert (got[2].kept, got[2].n_failed_lines, got[2].clean_text) == (False, 25, "")
+    assert (got[3].kept, got[3].clean_text) == (True, rows[2][1])
+    assert got[4].clean_text == rows[3][1]
+    assert (got[5].n_failed_lines, got[5].kept) == (4, False)
+
+
 def test_languages_of_held_out_documents(spark, sf001, odd_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language_mixture.fit(docs.where("doc_id % 4 <> 2"))
