@@ -18,10 +18,15 @@ from clickseg.session import output_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: those that are empty or have no letter."""
+    """Drops documents that are empty or have no letter, and names the language of those that lack one.
+
+    If no document has a language to learn from, it stays unknown and every text with a letter is kept.
+    """
     model = language_mixture.fit(docs.select("doc_id", "text", "lang"))
-    return language_mixture.predict(docs, model, keep=docs.columns).where(
-        F.col("lang_pred") != language_mixture.UNKNOWN).select(*docs.columns)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language_mixture.predict(docs, model, keep=docs.columns).where(F.col("lang_pred") != language_mixture.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
