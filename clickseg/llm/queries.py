@@ -13,6 +13,7 @@ from clickseg.llm import (
     licence_notices,
     line_rules,
     near_duplicates,
+    periodic_runs,
     quality_views,
     repeated_passages,
     token_counts,
@@ -96,3 +97,17 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return licence_notices.find_notices(_documents(spark, root), licence_notices.fit(spark))
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Every document's strongest run of repeated words, with digests of all its runs and of its text without the repeats."""
+    found = periodic_runs.word_runs(docs)
+    stronger = lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    nothing = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    lines = F.transform("runs", lambda run: F.concat(run["start"], F.lit(","), run["length"], F.lit(","), run["period"], F.lit("\n")))
+    return found.withColumn("best", F.reduce("runs", nothing, stronger)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
