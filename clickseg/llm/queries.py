@@ -13,6 +13,7 @@ from clickseg.llm import (
     licence_notices,
     line_rules,
     near_duplicates,
+    neighbour_graph,
     periodic_runs,
     quality_views,
     repeated_passages,
@@ -111,3 +112,9 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 rows nearest to every twentieth row of the embeddings, by inner product."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return neighbour_graph.search(neighbour_graph.build_graph(vectors), vectors.where("vec_id % 20 = 0"), k=20)
