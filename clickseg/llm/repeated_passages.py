@@ -34,7 +34,9 @@ from clickseg.llm import textbytes as tb
 RESULT = "n_bytes long, removed array<struct<start: long, end: long>>, kept "
 GRAM = 20
 CHUNK_BYTES = 8 << 20
-STRIDE = 1 << 20
+# Working arrays cover so many bytes of a chunk, or pieces of a bucket, at a time.
+STRIDE = 1 << 18
+PIECES = 1 << 13
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -104,14 +106,24 @@ class Chunk:
     def keep(self, repeated: np.ndarray) -> None:
         at = np.isin(self.code, repeated)
         self.start, self.windows, self.code, self.doc = self.start[at], self.windows[at], self.code[at], self.doc[at]
-        size = self.windows + self.length - 1
-        padded = np.concatenate((self.data, np.zeros(self.width, np.uint8)))
-        raw = np.lib.stride_tricks.sliding_window_view(padded, self.width)[self.start]
-        raw[np.arange(self.width) >= size[:, None]] = 0
-        named = np.concatenate((raw, size[:, None].astype(np.uint8)), axis=1)
-        self.pieces, first, self.piece = _distinct(named)
-        self.piece_code = self.code[first]
-        self.oldest, self.newest = _bounds(self.piece, self.doc, len(self.pieces))
+        names = np.zeros(len(self.start), np.uint64)
+        for begin in range(0, len(self.data), STRIDE):
+            own = slice(*np.searchsorted(self.start, (begin, begin + STRIDE)))
+            start = self.start[own] - begin
+            names[own] = tb.span_hashes(self.data[begin:begin + STRIDE + self.width], start, start + self.windows[own] + self.length - 1)
+        _, self.first, self.piece = np.unique(names ^ tb.mix(self.code), return_index=True, return_inverse=True)
+        self.piece_code = self.code[self.first]
+        self.oldest, self.newest = _bounds(self.piece, self.doc, len(self.first))
+
+    def pieces(self, which: np.ndarray) -> np.ndarray:
+        """The bytes of some of the different pieces, filled up with zeros, each with its size behind them."""
+        start, size = self.start[self.first[which]], self.windows[self.first[which]] + self.length - 1
+        rows = np.zeros((len(which), self.width + 1), np.uint8)
+        for i in range(self.width):
+            inside = size > i
+            rows[inside, i] = self.data[start[inside] + i]
+        rows[:, -1] = size
+        return rows
 
 
 def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,32 +151,42 @@ def maximal_repeats(pieces: np.ndarray, sizes: np.ndarray, owners: np.ndarray, l
     width = pieces.shape[1]
     per_piece = sizes - length + 1
     piece = np.repeat(np.arange(len(pieces)), per_piece)
-    start = np.arange(len(piece)) - np.repeat(np.cumsum(per_piece) - per_piece, per_piece)
+    start = (np.arange(len(piece)) - np.repeat(np.cumsum(per_piece) - per_piece, per_piece)).astype(np.int16)
     padded = np.concatenate((pieces, np.zeros((1, width), np.uint8))).ravel()
     place = piece * width + start
-    left_of = np.where(start > 0, padded[place - 1].astype(np.int64), -1)
-    rest = sizes[piece] - start
 
     # only windows whose first `length` bytes occur twice can belong to a repeat
-    again = tb.span_hashes(padded, place, place + length)
+    again = np.concatenate([tb.span_hashes(padded[begin * width:(begin + PIECES + 1) * width], own, own + length)
+                            for begin in range(0, len(pieces), PIECES)
+                            for own in [place[slice(*np.searchsorted(piece, (begin, begin + PIECES)))] - begin * width]]
+                           or [np.zeros(0, np.uint64)])
     order = np.argsort(again)
     same = again[order][1:] == again[order][:-1]
     at = order[np.r_[False, same] | np.r_[same, False]]
+    del again, order, same
     if not len(at):
         none = np.zeros(0, np.int64)
         return none, none, none, none
-    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[place[at]]
-    suffixes[np.arange(width) >= rest[at][:, None]] = 0
-    keys = np.concatenate((suffixes, rest[at][:, None].astype(np.uint8)), axis=1)
-    array = np.argsort(np.ascontiguousarray(keys).view(np.dtype((np.void, width + 1))).ravel())
-    at, suffixes = at[array], suffixes[array]
-    differ = suffixes[1:] != suffixes[:-1]
-    common = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
-    common = np.minimum(common, np.minimum(rest[at][1:], rest[at][:-1]))
+    piece, start, place = piece[at], start[at].astype(np.int64), place[at]
+    left_of = np.where(start > 0, padded[place - 1].astype(np.int64), -1)
+    rest = sizes[piece] - start
+    suffixes = np.zeros((len(at), width + 1), np.uint8)
+    for i in range(width):
+        inside = rest > i
+        suffixes[inside, i] = padded[place[inside] + i]
+    suffixes[:, -1] = rest
+    array = np.argsort(suffixes.view(np.dtype((np.void, width + 1))).ravel())
+    suffixes, rest = suffixes[array], rest[array]
+    common = np.minimum(rest[1:], rest[:-1])
+    for begin in range(0, len(common), PIECES):
+        differ = suffixes[begin + 1:begin + PIECES + 1, :-1] != suffixes[begin:begin + PIECES, :-1][:len(common) - begin]
+        common[begin:begin + PIECES] = np.minimum(common[begin:begin + PIECES], np.where(differ.any(axis=1), differ.argmax(axis=1), width))
+    del suffixes
+    piece, start, left_of = piece[array], start[array], left_of[array]
 
     # each stack entry: common prefix, first suffix, smallest owner, the left neighbour or -1 if they differ
     groups, stack = [], []
-    owner, left = owners[piece[at]].tolist(), left_of[at].tolist()
+    owner, left = owners[piece].tolist(), left_of.tolist()
     low, before = owner[0], left[0]
     for i, prefix in enumerate([*common.tolist(), 0]):
         low, before, first = owner[i], left[i], i
@@ -182,8 +204,8 @@ def maximal_repeats(pieces: np.ndarray, sizes: np.ndarray, owners: np.ndarray, l
     depth, first, last, low = np.array(groups, np.int64).reshape(-1, 4).T
     n = last - first
     member = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    begin = start[at][member]
-    return piece[at][member], begin, begin + np.repeat(depth, n), np.repeat(low, n)
+    begin = start[member]
+    return piece[member], begin, begin + np.repeat(depth, n), np.repeat(low, n)
 
 
 def _bucket_rows(groups: pa.Table, length: int) -> pa.Table:
@@ -263,31 +285,35 @@ def remove_repeats(docs: DataFrame, length: int = 50, keep: Sequence[str] = ("do
         order = np.argsort(bucket, kind="stable")
         parts = _slices(bucket[order])
         column = lambda x: pa.array([x[order[s]].tobytes() for _, s in parts], pa.binary())
+        pieces = pa.array([own.pieces(order[s]).tobytes() for _, s in parts], pa.binary())
         return pa.table({"bucket": pa.array([k for k, _ in parts], pa.int64()),
                          "chunk": pa.array([left.column("chunk")[0].as_py()] * len(parts), pa.int64()),
-                         "pieces": column(own.pieces), "number": column(np.arange(len(own.pieces))),
+                         "pieces": pieces, "number": column(np.arange(len(own.first))),
                          "oldest": column(own.oldest), "newest": column(own.newest)})
 
     def clean(left: pa.Table, right: pa.Table) -> pa.Table:
         own = Chunk(left, length)
         own.keep(repeated_in(right))
         spans = [np.frombuffer(x.as_py(), np.int64).reshape(-1, 4) for x in right.column("spans") if x.is_valid]
-        marks = np.zeros(len(own.data) + 1, np.int64)
+        marks = np.zeros(len(own.data) + 1, np.int32)
         if spans:
             found = np.concatenate(spans)
             found = found[np.argsort(found[:, 0], kind="stable")]
-            first = np.searchsorted(found[:, 0], np.arange(len(own.pieces) + 1))
+            first = np.searchsorted(found[:, 0], np.arange(len(own.first) + 1))
             n = (first[1:] - first[:-1])[own.piece]
             run = np.repeat(np.arange(len(own.piece)), n)
             span = found[np.repeat(first[:-1][own.piece] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
             later = span[:, 3] < own.doc[run]
             np.add.at(marks, own.start[run[later]] + span[later, 1], 1)
             np.add.at(marks, own.start[run[later]] + span[later, 2], -1)
-        removed = np.cumsum(marks[:-1]) > 0
+            del found, run, span, later
+        removed = np.cumsum(marks[:-1], out=marks[:-1]) > 0
         start, end = tb.spans(removed, own.offsets)
         row = np.searchsorted(own.offsets, start, "right") - 1
         places = pa.StructArray.from_arrays([pa.array(x - own.offsets[row]) for x in (start, end)], ["start", "end"])
-        kept = np.concatenate(([0], np.cumsum(~removed)))[own.offsets]
+        marks[0] = 0
+        np.cumsum(~removed, out=marks[1:])
+        kept = marks[own.offsets]
         raw = own.data[~removed].tobytes()
         left_over = [raw[a:b] for a, b in zip(kept[:-1], kept[1:])]
         carried = own.table.column("kept_columns").combine_chunks()
