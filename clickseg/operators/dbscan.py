@@ -11,7 +11,9 @@ regions cost linear, not quadratic, work:
    min_samples − 1 locations) probe the 125 surrounding cells. Their pairs
    within eps, one per dense cell, give their neighbour weight (itself
    included; a pair at exactly eps is in), hence core status, and later
-   their border labels.
+   their border labels. A dense cell is not compared point by point: parts of
+   it that lie wholly within eps count as one, parts wholly outside as none,
+   and only the others are halved, until min_samples points are counted.
 4. Core cells are the graph nodes. A sparse-cell core links its cell to the
    cells of cores it reaches. Two neighbouring dense cells are linked when
    their facing extreme points are within eps (a real pair, so a real
@@ -46,6 +48,8 @@ KEYS = ("_g0", "_g1", "_g2")
 _SIDE = (1.0 - 1e-9) / math.sqrt(3.0)
 REACH = list(itertools.product(range(-2, 3), repeat=3))
 HALF_REACH = [o for o in REACH if o > (0, 0, 0)]
+# Parts of a dense cell with so many locations at most are compared point by point.
+SMALL_PART = 32
 DIRECTIONS = [o for o in itertools.product((-1, 0, 1), repeat=3) if o != (0, 0, 0)]
 
 
@@ -103,6 +107,44 @@ def _touching(pairs: DataFrame, points: DataFrame, eps: float, side: float, coor
     return found.checkpoint(eager=True)
 
 
+def _reach_into_dense(probes: DataFrame, points: DataFrame, eps: float, side: float, min_samples: int,
+                      coords: Sequence[str]) -> DataFrame:
+    """(p, q, wq): the weight that probe p has within eps in dense cell q, if there is any.
+
+    Counting stops at min_samples, so the weight may be any part of the true one beyond that. `probes` holds
+    each p with the KEYS of one cell, `points` the cells' locations. Parts of at most SMALL_PART locations
+    are compared one by one, so a probe makes a bounded number of pairs next to a cell of any size.
+    """
+    at_p = [f"p_{c}" for c in coords]
+    open_parts = (probes.join(points.select(*KEYS, "q").distinct(), list(KEYS)).select("p", "q", *at_p, *KEYS))
+    counted = None
+    while True:
+        points = points.withColumns({k: F.floor(F.col(c) / F.lit(side)).cast("long") for k, c in zip(KEYS, coords)})
+        parts = points.groupBy("q", *KEYS).agg(
+            F.sum("w").alias("wq"), F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in coords],
+            *[F.max(c).alias(f"hi_{c}") for c in coords])
+        zero = [F.lit(0.0)] * len(coords)
+        nearest = euclidean([F.greatest(F.lit(0.0), F.col(f"lo_{c}") - F.col(f"p_{c}"), F.col(f"p_{c}") - F.col(f"hi_{c}"))
+                             for c in coords], zero)
+        farthest = euclidean([F.greatest(F.col(f"hi_{c}") - F.col(f"p_{c}"), F.col(f"p_{c}") - F.col(f"lo_{c}")) for c in coords], zero)
+        judged = (open_parts.join(parts, ["q", *KEYS]).where(nearest <= F.lit(eps))
+                  .select("p", "q", *at_p, *KEYS, "wq", "n", (farthest <= F.lit(eps)).alias("inside")).checkpoint(eager=True))
+        small = judged.where(~F.col("inside") & (F.col("n") <= SMALL_PART)).drop("wq")
+        one_by_one = (small.join(points.select("q", *KEYS, F.col("w").alias("wq"), *coords), ["q", *KEYS])
+                      .where(euclidean([F.col(c) for c in at_p], [F.col(c) for c in coords]) <= F.lit(eps)).select("p", "q", "wq"))
+        found = judged.where("inside").select("p", "q", "wq").unionByName(one_by_one)
+        counted = (found if counted is None else counted.unionByName(found)).groupBy("p", "q").agg(F.sum("wq").alias("wq")).checkpoint(eager=True)
+        large = (judged.where(~F.col("inside") & (F.col("n") > SMALL_PART))
+                 .join(counted.where(F.col("wq") >= min_samples).select("p", "q"), ["p", "q"], "left_anti"))
+        if large.isEmpty():
+            return counted
+        side /= 2.0
+        halves = F.explode(F.array(*[F.array(*map(F.lit, o)) for o in itertools.product((0, 1), repeat=len(coords))]))
+        open_parts = (large.withColumn("_half", halves)
+                      .withColumns({k: F.col(k) * 2 + F.col("_half")[i] for i, k in enumerate(KEYS)}).select("p", "q", *at_p, *KEYS))
+        points = points.join(large.select("q").distinct(), "q", "left_semi")
+
+
 def dbscan_locations(locs: DataFrame, eps: float, min_samples: int,
                      coords: Sequence[str] = COORDS) -> DataFrame:
     """(loc, cluster) for every collapsed location."""
@@ -116,10 +158,12 @@ def dbscan_locations(locs: DataFrame, eps: float, min_samples: int,
     # 3. pairs from sparse-cell locations only; the points of a dense cell count as its first one
     probe = _shifted(cells.where(~F.col("dense")).select(
         *KEYS, F.col("loc").alias("p"), *[F.col(c).alias(f"p_{c}") for c in coords]), REACH)
-    build = cells.select(*KEYS, F.when(F.col("dense"), F.col("_first")).otherwise(F.col("loc")).alias("q"), F.col("w").alias("wq"),
-                         *[F.col(c).alias(f"q_{c}") for c in coords])
-    near = (probe.join(build, list(KEYS)).withColumn("d", _dist("p", "q", coords))
-            .where(F.col("d") <= F.lit(eps)).groupBy("p", "q").agg(F.sum("wq").alias("wq")).checkpoint(eager=True))
+    build = cells.where(~F.col("dense")).select(*KEYS, F.col("loc").alias("q"), F.col("w").alias("wq"),
+                                                *[F.col(c).alias(f"q_{c}") for c in coords])
+    in_dense = _reach_into_dense(probe, cells.where("dense").select(F.col("_first").alias("q"), *KEYS, "w", *coords),
+                                 eps, side, min_samples, coords)
+    near = (probe.join(build, list(KEYS)).where(_dist("p", "q", coords) <= F.lit(eps)).select("p", "q", "wq")
+            .unionByName(in_dense).checkpoint(eager=True))
     reach = near.groupBy("p").agg(F.sum("wq").alias("_nw"))
     status = (cells.join(reach.withColumnRenamed("p", "loc"), "loc", "left")
               .withColumn("core", F.col("dense") | (F.coalesce("_nw", F.lit(0)) >= min_samples))

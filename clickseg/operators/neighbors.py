@@ -1,34 +1,36 @@
-"""Exact neighbour search for low-dimensional points with a grid equi-join.
+"""Exact neighbour search for low-dimensional points in compact blocks of bounded size.
 
-A distance predicate alone makes Spark run a nested-loop join. Here every
-point is placed in a cubic cell whose side is the search radius; two points
-within the radius lie in the same or adjacent cells, so the join is an
-equi-join on (cell + offset) and only neighbouring cells meet.
+A distance predicate alone makes Spark run a nested-loop join, and a grid of fixed cells puts
+all points of a dense region into one. Here points are sorted along a space-filling curve and cut
+into blocks of equal size, so that every task compares the same number of points however unevenly
+they lie:
 
-Identical points (one-visit users often coincide) are first collapsed into
-one weighted location, so a pile of a million identical users costs one row,
-not a trillion pairs.
+1. Each point finds its k nearest in its own block, which bounds its k-distance.
+2. Where the ball of that radius reaches into another block's bounding box, the point visits that
+   block too and brings back the k nearest it meets there. Most points visit none or a few.
+
+The boxes are all that the driver holds; blocks grow with the data beyond MAX_BLOCKS of them.
+
+Identical points (one-visit users often coincide) are first collapsed into one weighted location, so
+a pile of a million identical users costs one row, not a trillion pairs.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickseg.functions.geometry import euclidean
 from clickseg.session import ensure_checkpoint_dir
 
 COORDS = ("pc1", "pc2", "pc3")
-
-# A hair above one, so that floating-point division never puts two points
-# at exactly the radius more than one cell apart.
-_CELL_SLACK = 1.0 + 1e-9
-
-# The finest of the halving grids by which k_distance finds the scale of a location's surroundings.
-FINEST = 30
+BLOCK_ROWS = 1024
+MAX_BLOCKS = 1 << 16
+# Distances computed at a time in one task.
+_STRIP = 1 << 20
 
 
 def collapse_points(pts: DataFrame, id_col: str = "user_id",
@@ -38,75 +40,167 @@ def collapse_points(pts: DataFrame, id_col: str = "user_id",
             .agg(F.min(id_col).alias("loc"), F.count(F.lit(1)).alias("w")))
 
 
-def _probe(df: DataFrame, dims: int) -> DataFrame:
-    """Each row once for its own cell and for every adjacent one."""
-    around = F.array(*[F.array(*map(F.lit, o)) for o in itertools.product((-1, 0, 1), repeat=dims)])
-    return df.withColumn("_off", F.explode(around)).withColumns(
-        {f"_g{i}": F.col(f"_g{i}") + F.col("_off")[i] for i in range(dims)}).drop("_off")
+def curve_position(points: np.ndarray, low: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """Place of each point on a Z-order curve: the bits of its coordinates' cells, interleaved."""
+    dims = points.shape[1]
+    bits = 62 // dims
+    cells = np.clip((points - low) / span * 2.0 ** bits, 0, 2.0 ** bits - 1).astype(np.int64)
+    out = np.zeros(len(points), np.int64)
+    for bit in range(bits):
+        for i in range(dims):
+            out |= (cells[:, i] >> bit & 1) << (bit * dims + i)
+    return out
 
 
-def _level_cells(df: DataFrame, low: Sequence[float], span: float, coords: Sequence[str]) -> DataFrame:
-    """The cell of each row in the grid of its `level`, whose side is span / 2^level."""
-    side = F.lit(span) * F.pow(F.lit(2.0), -F.col("level"))
-    return df.withColumns({f"_g{i}": F.floor((F.col(c) - F.lit(lo)) / side).cast("long")
-                           for i, (c, lo) in enumerate(zip(coords, low))})
+def nearest(points: np.ndarray, others: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distances, ascending, from each point to its k nearest others, and their weights.
 
-
-def _start_levels(locs: DataFrame, k: int, low: Sequence[float], span: float, coords: Sequence[str]) -> DataFrame:
-    """Per location the finest grid level at which its own cell holds k points."""
-    keys = ["level", *[f"_g{i}" for i in range(len(coords))]]
-    levels = F.explode(F.sequence(F.lit(0), F.lit(FINEST))).alias("level")
-    cells = _level_cells(locs.select("loc", "w", *coords, levels), low, span, coords)
-    full = cells.groupBy(*keys).agg(F.sum("w").alias("_W")).where(F.col("_W") >= k).select(*keys)
-    return cells.join(full, keys).groupBy("loc", *coords).agg(F.max("level").alias("level"))
+    The sum of squares runs over the coordinates in order, as in `functions.geometry.euclidean`, so both
+    give the same last bit.
+    """
+    n = min(k, len(others))
+    distance, weight = np.empty((len(points), n)), np.empty((len(points), n), np.int64)
+    step = max(1, _STRIP // len(others))
+    for begin in range(0, len(points), step):
+        part = points[begin:begin + step]
+        total = np.zeros((len(part), len(others)))
+        for i in range(points.shape[1]):
+            diff = part[:, i, None] - others[:, i]
+            total += diff * diff
+        near = np.argpartition(total, n - 1, axis=1)[:, :n]
+        found = np.take_along_axis(total, near, 1)
+        order = np.argsort(found, axis=1)
+        distance[begin:begin + step] = np.sqrt(np.take_along_axis(found, order, 1))
+        weight[begin:begin + step] = weights[np.take_along_axis(near, order, 1)]
+    return distance, weight
+
+
+def _reached(distance: np.ndarray, weight: np.ndarray, k: int) -> np.ndarray:
+    """The distance at which the weights of each row add up to k; infinite if they do not."""
+    enough = np.cumsum(weight, axis=1) >= k
+    at = enough.argmax(axis=1)
+    return np.where(enough.any(axis=1), distance[np.arange(len(at)), at], np.inf)
+
+
+def _table(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    return np.column_stack([batch.column(c).to_numpy() for c in names])
+
+
+def _blocks(locs: DataFrame, k: int, rows: int, low: np.ndarray, span: np.ndarray, coords: Sequence[str]) -> DataFrame:
+    """(block, loc, w, coords, bound): every location with its block and its k-distance within it."""
+    fields = ["loc", "w", *coords]
+    schema = f"loc long, w long, {', '.join(f'{c} double' for c in coords)}"
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = curve_position(_table(batch, coords), low, span)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(at)], names=[*fields, "place"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def block() -> pa.RecordBatch:
+            part = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            at = _table(part, coords)
+            bound = _reached(*nearest(at, at, part.column("w").to_numpy(), k), k)
+            name = pa.array(np.full(part.num_rows, part.column("loc")[0].as_py()))  # no other block has its first location
+            return pa.RecordBatch.from_arrays([name, *(part.column(c) for c in fields), pa.array(bound)], names=["block", *fields, "bound"])
+
+        for batch in batches:
+            start = 0
+            while start < batch.num_rows:
+                held.append(batch.slice(start, rows - size))
+                size, start = size + held[-1].num_rows, start + held[-1].num_rows
+                if size == rows:
+                    yield block()
+                    held, size = [], 0
+        if held:
+            yield block()
+
+    return (locs.select("loc", F.col("w").cast("long").alias("w"), *[F.col(c).cast("double").alias(c) for c in coords])
+            .mapInArrow(place, f"{schema}, place long")
+            .repartitionByRange("place", "loc").sortWithinPartitions("place", "loc")
+            .mapInArrow(cut, f"block long, {schema}, bound double"))
+
+
+def _visits(blocks: DataFrame, boxes: np.ndarray, names: np.ndarray, coords: Sequence[str]) -> DataFrame:
+    """(block, loc, coords, bound) for each block but its own whose bounding box lies within a location's bound."""
+    dims = len(coords)
+    low, high = boxes[:, :dims], boxes[:, dims:]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column("block").to_numpy()
+            edges = np.flatnonzero(np.r_[True, own[1:] != own[:-1], True]) if len(own) else []
+            for begin, end in zip(edges[:-1], edges[1:]):
+                part = batch.slice(begin, end - begin)
+                at, bound = _table(part, coords), part.column("bound").to_numpy()
+                gap = np.maximum(0, np.maximum(low - at.max(axis=0), at.min(axis=0) - high))
+                # a hair more than the bound, for rounding must not hide a box at exactly that distance
+                near = np.flatnonzero((np.sqrt((gap ** 2).sum(axis=1)) <= bound.max() * (1 + 1e-9)) & (names != own[begin]))
+                for some in np.array_split(near, len(near) * len(at) // _STRIP + 1):
+                    gap = np.maximum(0, np.maximum(low[some] - at[:, None], at[:, None] - high[some]))
+                    row, box = np.nonzero(np.sqrt((gap ** 2).sum(axis=2)) <= bound[:, None] * (1 + 1e-9))
+                    row = pa.array(row)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(names[some[box]]), *(part.column(c).take(row) for c in ("loc", *coords, "bound"))],
+                        names=["block", "loc", *coords, "bound"])
+
+    return blocks.select("block", "loc", *coords, "bound").mapInArrow(
+        route, f"block long, loc long, {', '.join(f'{c} double' for c in coords)}, bound double")
+
+
+def _met(blocks: DataFrame, visits: DataFrame, k: int, coords: Sequence[str]) -> DataFrame:
+    """(loc, d, w): the k nearest that each visitor meets in a block, as far as they lie within its bound."""
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, points, weights = None, [], []
+        for batch in batches:  # a block's own rows come before its visitors
+            name, w = batch.column("block").to_numpy(), batch.column("w").to_numpy()
+            at, loc, bound = _table(batch, coords), batch.column("loc").to_numpy(), batch.column("bound").to_numpy()
+            edges = np.flatnonzero(np.r_[True, name[1:] != name[:-1], True]) if len(name) else []
+            for begin, end in zip(edges[:-1], edges[1:]):
+                if name[begin] != current:
+                    current, points, weights = name[begin], [], []
+                visitors = begin + int(np.count_nonzero(w[begin:end]))
+                points.append(at[begin:visitors])
+                weights.append(w[begin:visitors])
+                if visitors < end:
+                    points, weights = [np.concatenate(points)], [np.concatenate(weights)]
+                    distance, weight = nearest(at[visitors:end], points[0], weights[0], k)
+                    row, place = np.nonzero(distance <= bound[visitors:end, None])
+                    yield pa.RecordBatch.from_arrays([pa.array(loc[visitors + row]), pa.array(distance[row, place]), pa.array(weight[row, place])],
+                                                     names=["loc", "d", "w"])
+
+    rows = blocks.select("block", "loc", "w", *coords, "bound").unionByName(visits.withColumn("w", F.lit(0).cast("long")))
+    return (rows.repartition("block").sortWithinPartitions("block", F.desc("w"))
+            .mapInArrow(meet, "loc long, d double, w long"))
 
 
 def k_distance(pts: DataFrame, k: int = 4, id_col: str = "user_id",
                coords: Sequence[str] = COORDS) -> DataFrame:
     """Exact distance from every point to its k-th nearest point, itself first.
 
-    Each location searches at the scale of its own surroundings: grids of halving side are
-    laid over the points, and the finest one in which the location's cell holds k points bounds
-    its k-distance by the cell's diagonal. The search begins one level finer, with the cell side
-    as radius, and doubles the radius for locations that have not met k points; in three
-    dimensions the third radius exceeds the diagonal, so three rounds finish all. Of the points
-    met, only the k nearest per location and task are shuffled. Returns (id, k_distance); NULL
-    if there are fewer than k points.
+    Returns (id, k_distance); NULL if there are fewer than k points.
     """
-    spark = pts.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(pts.sparkSession)
     locs = collapse_points(pts, id_col, coords).checkpoint(eager=True)
-    box = locs.agg(F.sum("w").alias("n"), *[F.min(c).alias(f"lo{i}") for i, c in enumerate(coords)],
+    box = locs.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("locs"), *[F.min(c).alias(f"lo{i}") for i, c in enumerate(coords)],
                    *[F.max(c).alias(f"hi{i}") for i, c in enumerate(coords)]).first()
     if (box["n"] or 0) < k:
         return pts.select(id_col, F.lit(None).cast("double").alias("k_distance"))
-    dims = len(coords)
-    low = [box[f"lo{i}"] for i in range(dims)]
-    span = (max(box[f"hi{i}"] - low[i] for i in range(dims)) or 1.0) * _CELL_SLACK
-    keys = ["level", *[f"_g{i}" for i in range(dims)]]
-    per_loc = locs.where(F.col("w") >= k).select("loc", F.lit(0.0).alias("k_distance"))
-    pending = (_start_levels(locs, k, low, span, coords).join(locs.where(F.col("w") < k).select("loc"), "loc", "left_semi")
-               .withColumn("level", F.col("level") + 1).checkpoint(eager=True))
-    while levels := [r["level"] for r in pending.select("level").distinct().collect()]:  # at most FINEST + 2
-        probe = _probe(_level_cells(pending.select("level", F.col("loc").alias("p"), *[F.col(c).alias(f"p_{c}") for c in coords]),
-                                    low, span, [f"p_{c}" for c in coords]), dims)
-        build = _level_cells(locs.select("w", *[F.col(c).alias(f"q_{c}") for c in coords],
-                                         F.explode(F.array(*map(F.lit, levels))).alias("level")),
-                             low, span, [f"q_{c}" for c in coords])
-        # a hair below the side, so that rounding never puts a point within the radius two cells away
-        radius = F.lit(span * (1.0 - 1e-6)) * F.pow(F.lit(2.0), -F.col("level"))
-        near = (probe.join(build, keys)
-                .withColumn("d", euclidean([F.col(f"p_{c}") for c in coords], [F.col(f"q_{c}") for c in coords]))
-                .where(F.col("d") <= radius).select("p", "d", "w"))
-        by_distance = Window.partitionBy("p").orderBy("d")
-        nearest = near.withColumn("_rank", F.row_number().over(by_distance)).where(F.col("_rank") <= k)
-        reached = F.sum("w").over(by_distance.rowsBetween(Window.unboundedPreceding, 0))
-        hit = (nearest.withColumn("_reached", reached).where(F.col("_reached") >= k)
-               .groupBy(F.col("p").alias("loc")).agg(F.min("d").alias("k_distance")).checkpoint(eager=True))
-        per_loc = per_loc.unionByName(hit)
-        pending = (pending.join(hit.select("loc"), "loc", "left_anti")
-                   .withColumn("level", F.col("level") - 1).checkpoint(eager=True))
-    located = per_loc.join(locs.select("loc", *coords), "loc")
+    low = np.array([box[f"lo{i}"] for i in range(len(coords))], float)
+    span = max(max(box[f"hi{i}"] for i in range(len(coords))) - low.min(), 1e-300)
+    rows = max(BLOCK_ROWS, k, -(-box["locs"] // MAX_BLOCKS))
+    blocks = _blocks(locs, k, rows, low, np.full(len(coords), span), coords).checkpoint(eager=True)
+    boxes = np.array(blocks.groupBy("block").agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(coords)],
+                                                 *[F.max(c).alias(f"hi{i}") for i, c in enumerate(coords)]).toPandas())
+    visits = _visits(blocks, boxes[:, 1:].astype(float), boxes[:, 0].astype(np.int64), coords).checkpoint(eager=True)
+    at_home = blocks.join(visits.select("loc").distinct(), "loc", "left_semi").select("block", "loc", *coords, "bound")
+    by_distance = Window.partitionBy("loc").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+    settled = (_met(blocks, visits.unionByName(at_home), k, coords).withColumn("reached", F.sum("w").over(by_distance))
+               .where(F.col("reached") >= k).groupBy("loc").agg(F.min("d").alias("settled")))
+    located = (blocks.join(settled, "loc", "left").select("loc", F.coalesce("settled", "bound").alias("k_distance"))
+               .join(locs.select("loc", *coords), "loc"))
     return pts.select(id_col, *coords).join(located, list(coords)).select(id_col, "k_distance")
 
 

@@ -202,3 +202,23 @@ def test_dbscan_settles_curved_faces_of_dense_cells(spark, distance):
     p = np.concatenate([a, b]) if distance < 1 else np.concatenate([a[:8], b[:10]])
     got = dict(dbscan(as_frame(spark, p), eps=1.0, min_samples=4).collect())
     assert [got[i] for i in range(len(p))] == list(brute_dbscan(p, 1.0, 4))
+
+
+def test_k_distance_across_blocks(spark, monkeypatch):
+    from clickseg.operators import neighbors
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(9)
+    # sparse points around and one right beside a very dense pile
+    p = np.concatenate([rng.normal(0, 1e-3, (700, 3)), rng.uniform(-9, 9, (60, 3)), [[0.5, 0, 0]]])
+    out = dict(k_distance(as_frame(spark, p), k=5).collect())
+    assert np.allclose([out[i] for i in range(len(p))], brute_k_distance(p, 5), rtol=1e-12, atol=0)
+
+
+@pytest.mark.parametrize("gap", [0.95, 0.999, 1.2])
+def test_dbscan_beside_a_large_dense_cell(spark, gap):
+    rng = np.random.default_rng(4)
+    pile = rng.uniform(0, 0.5, (900, 3))
+    beside = [[0.5 + gap * x, 0.25, 0.25] for x in (1, 2, 3)] + [[0.25, -0.9, 0.1], [0.1, 0.2, 1.49]]
+    p = np.concatenate([pile, beside])
+    out = dict(dbscan(as_frame(spark, p), eps=1.0, min_samples=6).collect())
+    assert [out[i] for i in range(len(p))] == brute_dbscan(p, 1.0, 6).tolist()
