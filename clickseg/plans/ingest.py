@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,17 +107,20 @@ def store_exists(spark: SparkSession, store_path: str) -> bool:
     return latest(spark, f"{store_path}/base") is not None
 
 
+LOG_SCHEMA = "load string, version string, rows long"
+
+
 def _log(spark: SparkSession, store_path: str) -> list:
     if not path_exists(spark, f"{store_path}/applied"):
         return []
-    return spark.read.parquet(f"{store_path}/applied").collect()
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{store_path}/applied").collect()
 
 
-def applied_loads(spark: SparkSession, store_path: str) -> dict[str, datetime]:
-    """{load: latest load time applied} of every load recorded; rows that land later are still due."""
-    done: dict[str, datetime] = {}
+def applied_loads(spark: SparkSession, store_path: str) -> dict[str, int]:
+    """{load: how many of its rows had landed when it was last applied} of every load recorded."""
+    done: dict[str, int] = {}
     for r in _log(spark, store_path):
-        done[r["load"]] = max(r["upto"], done.get(r["load"], r["upto"]))
+        done[r["load"]] = max(r["rows"] or 0, done.get(r["load"], 0))
     return done
 
 
@@ -129,34 +131,32 @@ def load_key(loaded_at: Column) -> Column:
 
 def feed_loads(feed: DataFrame) -> list[str]:
     """The loads of a feed, one per load date, in loaded_at order."""
-    return list(_latest_rows(feed))
+    return list(landed_rows(feed))
 
 
-def _latest_rows(feed: DataFrame) -> dict[str, datetime]:
+def landed_rows(feed: DataFrame) -> dict[str, int]:
+    """{load: number of its rows} in loaded_at order."""
     rows = (feed.groupBy(load_key(F.col("loaded_at")).alias("load"))
-            .agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).orderBy("first").collect())
-    return {r["load"]: r["last"] for r in rows}
+            .agg(F.min("loaded_at").alias("first"), F.count(F.lit(1)).alias("rows")).orderBy("first").collect())
+    return {r["load"]: r["rows"] for r in rows}
 
 
 def _stored(spark: SparkSession, store_path: str) -> list[str]:
     return [latest(spark, f"{store_path}/base"), *(r["version"] for r in _log(spark, store_path))]
 
 
-def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str,
-               after: datetime | None, upto: datetime) -> None:
-    """Appends the new events of one load that landed later than `after` and not later than `upto`.
+def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str, landed: int) -> None:
+    """Appends the events of one load, of which `landed` rows are there, that the store does not hold yet.
 
     They are published as a new version of the load's own folder, which is then
-    recorded in an append-only log together with `upto`; a version written before
-    a crash but never recorded is ignored. A load that was still arriving when it
-    was first applied is completed by a later call. Only the store partitions of
-    the days the rows mention are read: their day keys (bounded by the load's
-    event dates) become a partition filter, so the anti-join never scans the
-    whole history.
+    recorded in an append-only log together with `landed`; a version written before
+    a crash but never recorded is ignored. A load that grows afterwards is applied
+    again, whatever load times its new rows carry, and what is stored is skipped. Only
+    the store partitions of the days the rows mention are read: their day keys
+    (bounded by the load's event dates) become a partition filter, so the anti-join
+    never scans the whole history.
     """
-    rows = feed.where((load_key(F.col("loaded_at")) == F.lit(load)) & (F.col("loaded_at") <= F.lit(upto)))
-    if after is not None:
-        rows = rows.where(F.col("loaded_at") > F.lit(after))
+    rows = feed.where(load_key(F.col("loaded_at")) == F.lit(load))
     distinct = rows.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
     distinct = distinct.withColumn("day", day_key(F.col("event_time"))).checkpoint(eager=True)
     days = [r["day"] for r in distinct.select("day").distinct().collect()]
@@ -170,21 +170,21 @@ def apply_load(spark: SparkSession, store_path: str, feed: DataFrame, load: str,
         new = distinct.join(stored, cond, "left_anti")
     new = new.select(*EVENT_COLUMNS, "loaded_at", "day")
     version = publish(new, f"{store_path}/loads/{load}", ("day",))
-    (spark.createDataFrame([(load, version, upto)], "load string, version string, upto timestamp")
+    (spark.createDataFrame([(load, version, landed)], LOG_SCHEMA)
      .write.mode("append").parquet(f"{store_path}/applied"))
 
 
 def feed_append(spark: SparkSession, store_path: str, feed: DataFrame,
                 stop_after: int | None = None) -> DataFrame:
-    """Applies every row that landed after what is recorded, load by load; returns the store.
+    """Applies every load that is new or has more rows than when it was last applied; returns the store.
 
     `stop_after` applies at most that many loads, to resume later.
     """
     ensure_checkpoint_dir(spark)
     done = applied_loads(spark, store_path)
-    due = [(load, last) for load, last in _latest_rows(feed).items() if load not in done or last > done[load]]
-    for load, last in due[:stop_after]:
-        apply_load(spark, store_path, feed, load, done.get(load), last)
+    due = [(load, rows) for load, rows in landed_rows(feed).items() if rows > done.get(load, 0)]
+    for load, rows in due[:stop_after]:
+        apply_load(spark, store_path, feed, load, rows)
     return read_store(spark, store_path)
 
 

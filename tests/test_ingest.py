@@ -55,3 +55,18 @@ def test_rows_that_land_after_a_load_was_applied_are_not_lost(spark, odd, scratc
 def test_another_input_gets_another_store(spark, odd, sf001):
     tags = {IN.source_tag(read_table(spark, root, "shop_events")) for root in (odd, odd, sf001)}
     assert len(tags) == 2
+
+
+def test_rows_that_share_a_load_time_or_come_with_an_earlier_one_are_not_lost(spark, odd, scratch_dir):
+    events, feed = read_table(spark, odd, "shop_events"), read_table(spark, odd, "event_feed")
+    first = IN.feed_loads(feed)[0]
+    one_time = feed.where(IN.load_key(F.col("loaded_at")) == first).withColumn("loaded_at", F.lit(first).cast("timestamp"))
+    early = feed.where(IN.load_key(F.col("loaded_at")) != first)
+    late = F.pmod(F.xxhash64("product_id", "user_id", "event_time"), F.lit(2)) == 0
+    store, whole = f"{scratch_dir}/store", f"{scratch_dir}/whole"
+    for path in (store, whole):
+        IN.init_event_store(events, path)
+    both = one_time.unionByName(early)
+    IN.feed_append(spark, store, both.where(late))
+    grown = IN.feed_append(spark, store, both).drop("loaded_at")
+    assert rows_of(grown) == rows_of(IN.feed_append(spark, whole, both).drop("loaded_at"))
