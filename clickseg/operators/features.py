@@ -200,6 +200,17 @@ def user_features(events: DataFrame, top: Sequence[int] | None = None, top_n: in
     return finish_features(per_user, top, ev.agg(F.max("ts")).scalar(), variant)
 
 
+def by_rank(features: DataFrame, n: int = 20) -> DataFrame:
+    """The feature table with its category columns named cat_1 to cat_<n> by rank, not by category id.
+
+    A name then means the same in every run, whatever sold best; ranks that no category has are 0.
+    """
+    shares = [c for c in features.columns if STORED_CATEGORY.match(c)]
+    first = [c for c in features.columns if c not in shares and c != "cat_others"]
+    ranked = [(F.col(shares[i]) if i < len(shares) else F.lit(0.0)).alias(f"cat_{i + 1}") for i in range(n)]
+    return features.select(*first, *ranked, "cat_others")
+
+
 STORED_CATEGORY = re.compile(r"^cat_(\d+)$")
 
 

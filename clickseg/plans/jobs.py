@@ -30,7 +30,7 @@ from clickseg.plans import scoring as SC
 from clickseg.plans import study as ST
 from clickseg.session import ensure_checkpoint_dir, output_path
 from clickseg.sources.tables import (
-    feature_columns, read_table, write_table, zero_filled_features)
+    feature_columns, read_table, table_path, write_table, zero_filled_features)
 
 # The radius and density threshold of the study's standard clustering.
 EPS = 0.3
@@ -168,8 +168,25 @@ def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def study_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The study's unrounded features of every user, categories named by rank."""
+    return FE.by_rank(FE.user_features(_events(spark, root), variant="study"))
+
+
 # ------------------------------------------------------------ scaling and PCA
 
+# The columns that the feature job standardises for modelling; the others are ratios and shares already.
+ZSCORE_COLUMNS = ("total_views", "total_cart", "total_purchase", "unique_categories",
+                  "total_spent", "avg_basket", "recency_days", "peak_hour")
+
+
+def zscore_features(spark: SparkSession, root: str) -> DataFrame:
+    """The stored features with eight columns as z-scores, which come first, and the others as they are."""
+    scaled = S.zscore_columns(_features(spark, root), ZSCORE_COLUMNS)
+    first = ["user_id", *[f"{c}_scaled" for c in ZSCORE_COLUMNS]]
+    return scaled.select(*first, *[c for c in scaled.columns if c not in first])
+
+
 def standard_scale_features(spark: SparkSession, root: str) -> DataFrame:
     features = _features(spark, root)
     cols = feature_columns(features)
@@ -235,6 +252,15 @@ def scoring_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_table(scored, output_path(spark, "scored_users")))
 
 
+def warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Both scheduled jobs over catalog tables, with the stored events under the name of the raw ones."""
+    ensure_checkpoint_dir(spark)
+    tag = IN.source_tag(_events(spark, root))
+    names = [f"{name}_{tag}" for name in ("raw_events", "features", "scored_users")]
+    spark.sql(f"CREATE OR REPLACE VIEW {names[0]} AS SELECT * FROM parquet.`{table_path(root, 'shop_events')}`")
+    return SC.warehouse_run(spark, *names, read_table(spark, root, "segment_model"), output_path(spark, "warehouse"))
+
+
 def scored_segment_profile(spark: SparkSession, root: str) -> DataFrame:
     scored = scoring_job(spark, root)
     cols = [c for c in scored.columns if c not in ("user_id", "cluster")]

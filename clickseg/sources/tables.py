@@ -102,6 +102,27 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return read_latest(spark, path)
 
 
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.replace("`", "").split("."))
+
+
+def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table by catalog name (in any case, with or without its database) or, if it has a slash, by path."""
+    return read_output(spark, table) if "/" in table else spark.table(_quoted(table))
+
+
+def write_named_table(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Replaces the table that the catalog knows as `name`, columns included, and reads it back by name.
+
+    The rows are published as a new version below `folder`; then the view `name` is moved to it in one
+    step. A reader sees the old table or the new one, and a run that stops half-way changes nothing. A
+    table of that name that is not such a view is left alone, with an error.
+    """
+    version = publish(df, f"{folder.rstrip('/')}/{name.lower()}")
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS SELECT * FROM parquet.`{version}`")
+    return scan_table(df.sparkSession, name)
+
+
 def feature_columns(features: DataFrame) -> list[str]:
     """The feature columns of a user feature table: all but user_id."""
     return [c for c in features.columns if c != "user_id"]
