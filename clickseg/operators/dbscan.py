@@ -49,7 +49,7 @@ _SIDE = (1.0 - 1e-9) / math.sqrt(3.0)
 REACH = list(itertools.product(range(-2, 3), repeat=3))
 HALF_REACH = [o for o in REACH if o > (0, 0, 0)]
 # Parts of a dense cell with so many locations at most are compared point by point.
-SMALL_PART = 32
+SMALL_PART = 512
 DIRECTIONS = [o for o in itertools.product((-1, 0, 1), repeat=3) if o != (0, 0, 0)]
 
 
@@ -133,11 +133,12 @@ def _reach_into_dense(probes: DataFrame, points: DataFrame, eps: float, side: fl
         one_by_one = (small.join(points.select("q", *KEYS, F.col("w").alias("wq"), *coords), ["q", *KEYS])
                       .where(euclidean([F.col(c) for c in at_p], [F.col(c) for c in coords]) <= F.lit(eps)).select("p", "q", "wq"))
         found = judged.where("inside").select("p", "q", "wq").unionByName(one_by_one)
-        counted = (found if counted is None else counted.unionByName(found)).groupBy("p", "q").agg(F.sum("wq").alias("wq")).checkpoint(eager=True)
-        large = (judged.where(~F.col("inside") & (F.col("n") > SMALL_PART))
-                 .join(counted.where(F.col("wq") >= min_samples).select("p", "q"), ["p", "q"], "left_anti"))
+        counted = (found if counted is None else counted.unionByName(found)).groupBy("p", "q").agg(F.sum("wq").alias("wq"))
+        large = judged.where(~F.col("inside") & (F.col("n") > SMALL_PART))
         if large.isEmpty():
             return counted
+        counted = counted.checkpoint(eager=True)
+        large = (large.join(counted.where(F.col("wq") >= min_samples).select("p", "q"), ["p", "q"], "left_anti"))
         side /= 2.0
         halves = F.explode(F.array(*[F.array(*map(F.lit, o)) for o in itertools.product((0, 1), repeat=len(coords))]))
         open_parts = (large.withColumn("_half", halves)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickseg.operators import customers as CU
 from clickseg.operators import evaluation as EV
 from clickseg.operators import features as FE
 from clickseg.operators import knee as KN
@@ -139,6 +140,16 @@ def daily_funnel(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_funnel(_events(spark, root))
 
 
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    return CU.abandoned_carts(_events(spark, root))
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Cohorts over the stored month and the loads that followed it."""
+    feed = read_table(spark, root, "event_feed").drop("loaded_at")
+    return CU.retention_cohorts(_events(spark, root).unionByName(feed))
+
+
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     return R.duplicate_rows(_events(spark, root))
 
