@@ -102,9 +102,9 @@ def _has_letter(block: tb.Block) -> np.ndarray:
 
 
 def mixture(block: tb.Block, table: np.ndarray, rounds: int, penalty: float) -> np.ndarray:
-    """Language shares of every row of the block; zeros where a row has no letter trigram."""
+    """Language shares of every row of the block, whatever rows stand beside it; zeros where a row is empty."""
     out = np.zeros((block.rows, len(table)))
-    if len(block.data) < 3 or not len(table):
+    if not len(block.data) or not len(table):
         return out
     # segments begin every SEGMENT bytes of a row, so none spans two rows
     per_row = -(-np.diff(block.offsets) // SEGMENT)
@@ -113,7 +113,11 @@ def mixture(block: tb.Block, table: np.ndarray, rounds: int, penalty: float) ->
         return out
     place = np.arange(len(row)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
     starts = block.offsets[:-1][row] + place * SEGMENT
-    grams = trigrams(np.concatenate((block.data, np.full(2, 0x20, np.uint8))))
+    # two spaces behind every row, so that its last bytes are not read together with the next row's first
+    place = np.arange(len(block.data)) + 2 * np.repeat(np.arange(block.rows), np.diff(block.offsets))
+    spaced = np.full(len(block.data) + 2 * block.rows, 0x20, np.uint8)
+    spaced[place] = block.data
+    grams = trigrams(spaced)[place]
     like = np.stack([np.add.reduceat(t[grams], starts) for t in table], axis=1).astype(float)
     rows = np.unique(row)
     allowed = np.ones((len(rows), len(table)), bool)

@@ -108,6 +108,16 @@ def test_languages_of_held_out_documents(spark, sf001, odd_docs):
     assert {r.lang_pred for r in language_mixture.predict(docs.limit(5), nothing).collect()} == {"und"}
 
 
+def test_a_language_does_not_depend_on_the_rows_beside_it(spark, sf001):
+    model = language_mixture.fit(spark.read.parquet(f"{sf001}/documents.parquet"))
+    rows = [(1, "é"), (2, "a"), (3, "the cat"), (4, "der Hund und"), (5, "?"), (6, "ß ist")]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    together = sorted(map(tuple, language_mixture.predict(docs.coalesce(1), model).collect()))
+    alone = sorted(tuple(r) for i, _ in rows for r in language_mixture.predict(docs.where(f"doc_id = {i}"), model).collect())
+    assert together == alone
+    assert [r[1] == "und" for r in alone] == [False, False, False, False, True, False]
+
+
 def test_quality_of_held_out_documents(spark, sf001, odd_docs):
     docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
     models = quality_views.fit(docs, labels.where("doc_id % 3 <> 0"))
