@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickseg.llm import benchmark_leaks, near_duplicates, repeated_passages, virtual_slots
+from clickseg.llm import textbytes as tb
 
 
 def _groups(rows, size, percent):
@@ -87,6 +89,36 @@ def test_benchmark_items_with_edits(spark):
     assert benchmark_leaks.find_leaks(docs, table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [15, 120, 500, 1000])
+def test_changed_items_are_found_at_any_length(size):
+    draw = random.Random(size)
+    words = [f"word{i}" for i in range(5000)]
+    items = [draw.choices(words, k=size) for _ in range(150)]
+    texts = []
+    for item in items:
+        text = list(item)
+        for place in draw.sample(range(size), size // 5):
+            text[place] = "changed"
+        texts.append(" ".join(draw.choices(words, k=30) + text + draw.choices(words, k=30)))
+    index = benchmark_leaks.ItemIndex(range(150), [_word_hashes(" ".join(item)) for item in items], 0.2, 8)
+    found = {(b.first + row, item) for b in tb.blocks(pa.array(texts)) for row, item, _ in index.matches(b)}
+    assert found <= {(i, i) for i in range(150)} and len(found) >= 0.99 * 150
+
+
+def _word_hashes(text):
+    return next(benchmark_leaks.word_hashes(b)[1] for b in tb.blocks(pa.array([text])))
+
+
+def test_short_items_and_items_without_spaces(spark):
+    items = [(1, "What is the capital of France?"), (2, "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u4e00\u4e2a\u57ce\u5e02\uff1f"), (3, "too short"), (None, "What is it that we see?")]
+    texts = [(1, "Quiz: what is the capital, of France - and why?"), (2, "What is the old capital of France?"), (None, items[0][1]),
+             (3, "\u95ee\u9898\uff1a\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u4e00\u4e2a\u57ce\u5e02\u5462"), (4, "This is too short. What is it that we see?"),
+             (5, "of France? What is the capital"), (6, "What is the capital"), (7, "of France")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 0), (3, 2, 0)}
+
+
 def test_shards_are_even_and_rebalancing_moves_little(spark, scratch_dir):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 97 as int))").alias("text"))
     slots = virtual_slots.measure_slots(docs)
