@@ -1,10 +1,11 @@
-"""Reports on what single customers do next: carts they leave behind, and days on which they come back."""
+"""Reports on what customers do: carts they leave behind, days on which they come back, how often they visit."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickseg.functions.numeric import money
 from clickseg.operators.events import is_type, valid_events
 
 
@@ -34,6 +35,20 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
         (F.lit(100.0) * F.col("active_users") / F.col("cohort_users")).alias("retention"))
 
 
+def cart_visit_groups(events: DataFrame) -> DataFrame:
+    """Users grouped by their number of visits and of cart events, with what each group bought.
+
+    Visits are counted by way of one row per user and session, so no task holds a user's set of sessions.
+    """
+    bought = is_type("purchase")
+    sessions = valid_events(events).groupBy("user_id", "user_session").agg(
+        F.count_if(is_type("cart")).alias("carts"), F.count_if(bought).alias("purchases"), F.sum(F.when(bought, money(F.col("price")))).alias("revenue"))
+    users = sessions.groupBy("user_id").agg(F.count("user_session").alias("visits"), *[F.sum(c).alias(c) for c in ("carts", "purchases", "revenue")])
+    return users.groupBy("visits", "carts").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.col("purchases") > 0).alias("buyers"), F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"))
+
+
 # Cross-check SQL (DuckDB), with a row-by-row search for what happened after the last cart event.
 _VALID = """
 SELECT * FROM (SELECT *, CASE WHEN regexp_full_match(event_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC')
@@ -60,3 +75,14 @@ SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_later,
        count(*) AS active_users, 100.0::DOUBLE * count(*) / (SELECT count(*) FROM f g WHERE g.cohort_date = f.cohort_date) AS retention
 FROM d JOIN f USING (user_id) GROUP BY cohort_date, days_later
 """
+
+CART_VISIT_GROUPS_SQL = f"""
+WITH e AS ({_VALID.replace('{table}', 'shop_events')}),
+     u AS (SELECT user_id, count(DISTINCT user_session) AS visits, count(*) FILTER (event_type = 'cart') AS carts,
+                  count(*) FILTER (event_type = 'purchase') AS purchases,
+                  sum(CAST(price AS DECIMAL(18,2))) FILTER (event_type = 'purchase') AS revenue
+           FROM e GROUP BY user_id)
+SELECT visits, carts, count(*) AS users, count(*) FILTER (purchases > 0) AS buyers, CAST(sum(purchases) AS BIGINT) AS purchases,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue
+FROM u GROUP BY visits, carts
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickseg.functions.numeric import money, round_ratio_half_up
 from clickseg.functions.timeparse import PERIODS, time_period, utc_date, utc_hour
-from clickseg.operators.events import is_type, valid_events
+from clickseg.operators.events import dated_events, is_type, valid_events
 
 _TWO_PI = 2 * math.pi
 
@@ -196,8 +196,40 @@ def user_features(events: DataFrame, top: Sequence[int] | None = None, top_n: in
     _check_names(top)
     ev = prepare_events(valid_events(events))
     per_user = user_statistics(ev, top, variant)
-    # the latest event of the whole input, kept in the plan as a scalar subquery
-    return finish_features(per_user, top, ev.agg(F.max("ts")).scalar(), variant)
+    return finish_features(per_user, top, latest_time(events), variant)
+
+
+def latest_time(events: DataFrame) -> Column:
+    """The latest event time of the whole input, events without a user included, as a scalar subquery."""
+    return dated_events(events).agg(F.max("ts")).scalar()
+
+
+def feature_history(events: DataFrame) -> DataFrame:
+    """The behavioural features (all but the category shares) as they stood at the end of each day of the log.
+
+    Each user's days are summed up first, and then added from day to day, so that an event is read once
+    however long the log is. Recency counts to the day itself.
+    """
+    ev, sums = prepare_events(valid_events(events)), _additive()
+    in_category = Window.partitionBy("user_id", "category_id").orderBy("event_date")
+    parts = (ev.groupBy("user_id", "category_id", "event_date").agg(*(c.alias(n) for n, c in sums.items()), F.max("ts").alias("_last"))
+             .withColumn("unique_categories", (F.col("category_id").isNotNull() & (F.row_number().over(in_category) == 1)).cast("long")))
+    daily = parts.groupBy("user_id", "event_date").agg(*(F.sum(n).alias(n) for n in [*sums, "unique_categories"]), F.max("_last").alias("_last"))
+    by_day = Window.partitionBy("user_id").orderBy("event_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    days = dated_events(events).agg(F.sort_array(F.collect_set("event_date"))).scalar()  # one entry per day of the log
+    return _day_rows(daily.select("user_id", "event_date", "_last", F.lead("event_date").over(by_day).alias("_next"),
+                                  *[F.sum(n).over(so_far).alias(n) for n in [*sums, "unique_categories"]]), days)
+
+
+def _day_rows(per_day: DataFrame, days: Column) -> DataFrame:
+    """One finished feature row for each of `days` from a user's event date up to the next one."""
+    lasting = F.filter("_days", lambda d: (d >= F.col("event_date")) & (F.col("_next").isNull() | (d < F.col("_next"))))
+    rows = (per_day.withColumn("_days", days).withColumn("as_of", F.explode(lasting))
+            .withColumns({"_spent": F.col("_spent").cast("decimal(28,2)"), "_c_other": F.lit(0), "user_id": F.struct("as_of", "user_id")}))
+    midnight = F.timestamp_seconds(F.unix_date("as_of").cast("long") * 86_400)
+    finished = finish_features(rows, [], midnight)
+    return finished.select("user_id.*", *[c for c in finished.columns if c not in ("user_id", "cat_others")])
 
 
 def by_rank(features: DataFrame, n: int = 20) -> DataFrame:
@@ -269,7 +301,7 @@ def _family(events: DataFrame, cols: Sequence[str], top: Sequence[int] = (),
             variant: str = "job") -> DataFrame:
     ev = prepare_events(valid_events(events))
     per_user = user_statistics(ev, top, variant)
-    return finish_features(per_user, top, ev.agg(F.max("ts")).scalar(), variant).select(
+    return finish_features(per_user, top, latest_time(events), variant).select(
         "user_id", *cols)
 
 

@@ -9,17 +9,22 @@ loads, model fitting) write below the shared work root of the session's
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickseg.operators import customers as CU
 from clickseg.operators import evaluation as EV
 from clickseg.operators import features as FE
+from clickseg.operators import forecast as FO
 from clickseg.operators import knee as KN
 from clickseg.operators import profiles as PR
 from clickseg.operators import reports as R
 from clickseg.operators import scaling as S
 from clickseg.operators import segments as SG
+from clickseg.operators import significance as SI
 from clickseg.operators.dbscan import dbscan
 from clickseg.functions.numeric import money
 from clickseg.operators.events import event_time_parts as _time_parts
@@ -37,6 +42,8 @@ from clickseg.sources.tables import (
 EPS = 0.3
 MIN_SAMPLES = 4
 SWEEP = (0.15, 0.3, 0.6)
+# The end of the stored month; purchases after it are forecast.
+FORECAST_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -150,6 +157,29 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return CU.retention_cohorts(_events(spark, root).unionByName(feed))
 
 
+def cart_visit_groups(spark: SparkSession, root: str) -> DataFrame:
+    return CU.cart_visit_groups(_events(spark, root))
+
+
+def purchase_chi_square(spark: SparkSession, root: str) -> DataFrame:
+    return SI.purchase_chi_square(_events(spark, root))
+
+
+def purchase_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Who of the stored month's users buys in the loads that followed; model and quality are saved beside the forecast."""
+    folder = f"{output_path(spark, 'purchase_forecast')}/{uuid.uuid4().hex}"
+    examples = FO.forecast_examples(_events(spark, root), read_table(spark, root, "event_feed"), FORECAST_CUTOFF)
+    examples.write.parquet(f"{folder}/examples")
+    examples = spark.read.parquet(f"{folder}/examples")
+    model = FO.train_forecast(examples)
+    if model is not None:
+        model.save(f"{folder}/model")
+    FO.purchase_forecast(examples, model).write.parquet(f"{folder}/forecast")
+    forecast = spark.read.parquet(f"{folder}/forecast")
+    FO.forecast_quality(forecast).write.parquet(f"{folder}/quality")
+    return forecast
+
+
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     return R.duplicate_rows(_events(spark, root))
 
@@ -179,6 +209,18 @@ def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def feature_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's features at the end of each day of the log, written as a table."""
+    return spark.read.parquet(write_table(FE.feature_history(_events(spark, root)), output_path(spark, "feature_history")))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the features of today's events have moved from the stored ones; categories have a report of their own."""
+    stored = _features(spark, root).where("user_id IS NOT NULL")
+    cols = [c for c in feature_columns(stored) if not c.startswith("cat_")]
+    return SI.feature_drift(stored, FE.user_features(_events(spark, root)), cols)
+
+
 def study_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The study's unrounded features of every user, categories named by rank."""
     return FE.by_rank(FE.user_features(_events(spark, root), variant="study"))
@@ -263,6 +305,21 @@ def scoring_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_table(scored, output_path(spark, "scored_users")))
 
 
+def daily_segment_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Takes in new loads, rebuilds all features, scores them with the saved model, and sets each user's segment beside the last one.
+
+    The model and its categories stay as they were fitted, so that only behaviour moves a user.
+    """
+    ensure_checkpoint_dir(spark)
+    stored = _features(spark, root).where("user_id IS NOT NULL")
+    model, centres = SC.ensure_model(_features(spark, root), read_table(spark, root, "segment_model"), _model_path(spark, root))
+    features = FE.user_features(feed_append(spark, root), FE.stored_vocabulary(stored))
+    features = spark.read.parquet(write_table(features, output_path(spark, "refreshed_features")))
+    scored = spark.read.parquet(write_table(SC.score_users(features, model, centres), output_path(spark, "refreshed_segments")))
+    before = SC.score_users(stored, model, centres).select("user_id", F.col("cluster").alias("previous_cluster"))
+    return before.join(scored.select("user_id", "cluster"), "user_id", "full_outer").select("user_id", "previous_cluster", "cluster")
+
+
 def warehouse_run(spark: SparkSession, root: str) -> DataFrame:
     """Both scheduled jobs over catalog tables, with the stored events under the name of the raw ones."""
     ensure_checkpoint_dir(spark)
@@ -398,6 +455,13 @@ def assign_segments(spark: SparkSession, root: str) -> DataFrame:
     return SG.assign_segments(_points(spark, root), read_table(spark, root, "segment_model"))
 
 
+def segment_anova(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored features differ between the segments of the projected users."""
+    features = _features(spark, root)
+    segments = assign_segments(spark, root).select("user_id", "cluster")
+    return SI.segment_anova(zero_filled_features(features).join(segments, "user_id"), feature_columns(features))
+
+
 def train_segment_model(spark: SparkSession, root: str) -> DataFrame:
     """k-means warm-started from the stored model, written as a new model table."""
     trained = SG.train_kmeans(_points(spark, root), read_table(spark, root, "segment_model"))

@@ -6,7 +6,8 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("job,sql", [(jobs.abandoned_carts, CU.ABANDONED_CARTS_SQL), (jobs.retention_cohorts, CU.RETENTION_COHORTS_SQL)])
+@pytest.mark.parametrize("job,sql", [(jobs.abandoned_carts, CU.ABANDONED_CARTS_SQL), (jobs.retention_cohorts, CU.RETENTION_COHORTS_SQL),
+                                     (jobs.cart_visit_groups, CU.CART_VISIT_GROUPS_SQL)])
 def test_customer_reports_match_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", sql)
 
