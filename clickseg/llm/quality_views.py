@@ -146,7 +146,8 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 def _features(docs: DataFrame, keep: Sequence[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Both views of a bounded sample of documents, and its other columns."""
     found = tb.annotate(docs, "features array<double>", lambda block: [
-        pa.array(list(text_features(block)), pa.list_(pa.float64()))], [*META, *keep]).collect()
+        pa.array(list(text_features(block)), pa.list_(pa.float64()))], ["doc_id", *META, *keep]).collect()
+    found.sort(key=lambda r: [(x is not None, x or 0) for x in r])  # so that the order of rows changes nothing
     text = np.array([r["features"] for r in found]).reshape(-1, TEXT_FEATURES)
     return text, metadata_features(*([r[c] for r in found] for c in META)), [np.array([r[c] for r in found]) for c in keep]
 

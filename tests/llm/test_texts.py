@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickseg.llm import language_mixture, licence_notices, line_rules, quality_views, token_counts
@@ -124,6 +125,8 @@ def test_quality_of_held_out_documents(spark, sf001, odd_docs):
     held = labels.where("doc_id % 3 = 0")
     right = quality_views.score(docs, models).join(held, "doc_id").where("kept = (quality = 1)").count()
     assert right >= 0.95 * held.count()
+    again = quality_views.fit(docs.repartition(7).orderBy(F.rand(3)), labels.where("doc_id % 3 <> 0").orderBy(F.desc("doc_id")))
+    assert all((a.weights == b.weights).all() and (a.slope, a.shift) == (b.slope, b.shift) for a, b in zip(models, again))
     assert quality_views.fit(docs, labels.limit(0)) is None
     assert {r.quality_score for r in quality_views.score(docs.limit(5), None).collect()} == {0.5}
 
