@@ -2,19 +2,21 @@
 
 One logistic regression sees the text (its words, lines, letters and symbols), the other only
 the metadata (source, language and stated length). Both start from the labelled documents. In
-each round either one labels the documents of an unlabelled pool that it is surest of, and
-these become training rows of the other. Both are then calibrated on labelled rows that took
-no part, and their log odds are added to score every document.
-
-Learning uses seeded samples of at most about `labelled` labelled and `pool` unlabelled
-documents; scoring reads all of them. Null texts and metadata count as empty. Without labels
-of both classes every document scores 0.5. Repeated rows get equal scores.
+each round either one labels all unlabelled documents that it is sure of, and the other learns
+from them beside the labelled ones. Both are then calibrated on labelled rows that took no
+part, and their log odds are added to score every document.
+
+Only the labelled rows are sampled, to about `labelled` of them. The features of every other
+document are stored once; each learning step reads them, and its tasks send sums, not rows.
+The documents labelled by the other classifier weigh as much in all as the labelled ones, so
+learning is alike at every size. Null texts and metadata count as empty. Without labels of
+both classes every document scores 0.5. Repeated rows get equal scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickseg.llm import textbytes as tb
+from clickseg.session import ensure_checkpoint_dir
 
 _BYTES = np.arange(256)
 _KINDS = {
@@ -60,13 +63,20 @@ def text_features(block: tb.Block) -> np.ndarray:
         np.log1p(n_lines), own_lines / n_lines, n_words < 10], axis=1).astype(np.float64)
 
 
-def metadata_features(source: Sequence[str | None], lang: Sequence[str | None], n_chars: Sequence[int | None]) -> np.ndarray:
-    out = np.zeros((len(source), SOURCES + LANGUAGES + 2))
-    for i, (where, tongue, size) in enumerate(zip(source, lang, n_chars)):
-        out[i, crc32((where or "").encode()) % SOURCES] = 1
-        out[i, SOURCES + crc32((tongue or "").encode()) % LANGUAGES] = 1
-        out[i, -2:] = np.log1p(max(size or 0, 0)) / 10, size is None
-    return out
+def _bucket(column: str, n: int) -> Column:
+    return (F.crc32(F.coalesce(column, F.lit("")).cast("binary")) % n).cast("int")
+
+
+def _metadata() -> list[Column]:
+    """What the metadata classifier sees: buckets of source and language, the stated length, and whether it is missing."""
+    return [_bucket("source", SOURCES).alias("source"), _bucket("lang", LANGUAGES).alias("lang"),
+            (F.log1p(F.greatest(F.coalesce("n_chars", F.lit(0)), F.lit(0))) / 10).alias("size"),
+            F.col("n_chars").isNull().cast("int").alias("no_size")]
+
+
+def metadata_features(source: np.ndarray, lang: np.ndarray, size: np.ndarray, no_size: np.ndarray) -> np.ndarray:
+    """One column per source and language bucket, and two for the length."""
+    return np.c_[source[:, None] == np.arange(SOURCES), lang[:, None] == np.arange(LANGUAGES), size, no_size].astype(float)
 
 
 @dataclass
@@ -80,21 +90,40 @@ class Logistic:
     shift: float = 0.0
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> Logistic:
+    def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
         """Newton's method; both classes weigh the same."""
-        mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-        z = np.c_[(x - mean) / scale, np.ones(len(x))]
-        share = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
-        w = np.zeros(z.shape[1])
+        spread = x.std(axis=0)
+        model = cls(x.mean(axis=0), np.where(spread > 1e-3, spread, 1.0), np.zeros(x.shape[1] + 1))
         for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-            slope = z.T @ (share * (p - y)) + ridge * w
-            curve = (z * (share * p * (1 - p))[:, None]).T @ z + ridge * np.eye(len(w))
-            step = np.linalg.solve(curve, slope)
-            w -= step
-            if np.abs(step).max() < 1e-6:
+            if model.step(x, y) < 1e-6:
                 break
-        return cls(mean, scale, w)
+        return model
+
+    def step(self, x: np.ndarray, y: np.ndarray, taught: Sequence[np.ndarray] = (), ridge: float = 1.0) -> float:
+        """One step towards the labels y, and towards the `taught` sums of both classes; returns its size."""
+        z = self.standard(x)
+        p = _chance(z @ self.weights)
+        share = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
+        slope = z.T @ (share * (p - y)) + ridge * self.weights
+        curve = (z * (share * p * (1 - p))[:, None]).T @ z + ridge * np.eye(len(slope))
+        if taught and min(sums[0] for sums in taught) > 0:  # one class alone would only shift the odds
+            for sums in taught:
+                weight = 0.5 * len(y) / sums[0]
+                slope += weight * sums[1:len(slope) + 1] / (FINE * GRID)
+                curve += weight * sums[len(slope) + 1:].reshape(curve.shape) / (FINE * GRID * GRID)
+        change = np.linalg.solve(curve, slope)
+        self.weights = self.weights - change
+        return float(np.abs(change).max())
+
+    def sums(self, x: np.ndarray, label: int) -> np.ndarray:
+        """Number, slope and curvature of rows with one label, in whole numbers: their order changes no digit."""
+        z = np.round(self.standard(x) * GRID)
+        p = _chance(z @ self.weights / GRID)
+        return np.concatenate(([len(x)], z.T @ np.round((p - label) * FINE),
+                               ((z * np.round(p * (1 - p) * FINE)[:, None]).T @ z).ravel())).astype(np.int64)
+
+    def standard(self, x: np.ndarray) -> np.ndarray:
+        return np.c_[np.clip((x - self.mean) / self.scale, -128, 128), np.ones(len(x))]
 
     def odds(self, x: np.ndarray) -> np.ndarray:
         raw = (x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1]
@@ -102,64 +131,97 @@ class Logistic:
 
     def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
         """Fits slope and shift so that the odds hold on rows not learned from."""
-        fitted = Logistic.fit(self.odds(x)[:, None], y)
+        raw = replace(self, slope=1.0, shift=0.0).odds(x)
+        fitted = Logistic.fit(raw[:, None], y)
         self.slope = max(0.0, fitted.weights[0] / fitted.scale[0])
         self.shift = fitted.weights[1] - self.slope * fitted.mean[0]
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, pools: tuple[np.ndarray, np.ndarray],
-             rounds: int = 5, share: float = 0.05) -> tuple[Logistic, Logistic]:
-    """Both calibrated classifiers, from labelled rows and a pool seen through both views."""
-    held = np.arange(len(y)) % 4 == 0
+GRID, FINE = 64, 1 << 14  # steps per unit, of standardised features and of chances
+SURE = 3.0  # log odds: surer than 95 in a hundred
+VIEWS = ["features", "source", "lang", "size", "no_size"]
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows as the text classifier and as the metadata classifier see them."""
+    features, *metadata = (batch.column(c) for c in VIEWS)
+    return (features.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, TEXT_FEATURES),
+            metadata_features(*(column.to_numpy(zero_copy_only=False) for column in metadata)))
+
+
+def _features(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """What both classifiers see of every document, and its `keep` columns."""
+    return tb.annotate(docs.select("text", *keep, *_metadata()), "features array<float>", lambda block: [
+        pa.array(list(text_features(block).astype(np.float32)), pa.list_(pa.float32()))], [*keep, *VIEWS[1:]])
+
+
+def taught_sums(others: DataFrame, teachers: Sequence[Logistic], pupils: Sequence[Logistic]) -> list[list[np.ndarray]]:
+    """For each pupil, the sums of all documents that the other view's teacher is sure are bad, and are good."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            views = _views(batch)
+            odds = [teacher.odds(view) for teacher, view in zip(teachers, views)]
+            total = total + np.concatenate([
+                pupil.sums(view[(taught > SURE) if label else (taught < -SURE)], label)
+                for pupil, view, taught in zip(pupils, views, reversed(odds)) for label in (0, 1)])
+        if not np.isscalar(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["place", "amount"])
+
+    widths = [1 + n + n * n for n in (len(pupil.weights) for pupil in pupils) for _ in (0, 1)]
+    total = np.zeros(sum(widths))
+    for row in others.mapInArrow(run, "place int, amount long").groupBy("place").agg(F.sum("amount").alias("amount")).collect():
+        total[row["place"]] = row["amount"]
+    parts = np.split(total, np.cumsum(widths)[:-1])
+    return [parts[:2], parts[2:]]
+
+
+def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, held: np.ndarray, others: DataFrame,
+             rounds: int = 5, steps: int = 2) -> tuple[Logistic, Logistic]:
+    """Both calibrated classifiers, from labelled rows and the features of all other documents.
+
+    Labelled rows marked in `held` serve for calibration only.
+    """
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
         held = np.zeros(len(y), bool)  # too few labels to hold any out
     check = held if held.any() else ~held
-    rows = [[view[~held]] for view in views]
-    labels = [[y[~held]], [y[~held]]]
-    free = np.ones(len(pools[0]), bool)
     models = [Logistic.fit(view[~held], y[~held]) for view in views]
     for _ in range(rounds):
-        for model, view, own, other in zip(models, views, (0, 1), (1, 0)):
+        for model, view in zip(models, views):
             model.calibrate(view[check], y[check])
-            odds = np.where(free, model.odds(pools[own]), 0)
-            n = int(share * len(free))
-            order = np.argsort(odds, kind="stable")
-            sure = np.concatenate((order[:n], order[len(order) - n:])) if n else order[:0]
-            sure = sure[np.abs(odds[sure]) > 3]  # surer than 95 in a hundred
-            rows[other].append(pools[other][sure])
-            labels[other].append((odds[sure] > 0).astype(float))
-            free[sure] = False
-        models = [Logistic.fit(np.concatenate(x), np.concatenate(t)) for x, t in zip(rows, labels)]
+        teachers = [replace(model) for model in models]
+        for _ in range(steps):
+            for model, view, taught in zip(models, views, taught_sums(others, teachers, models)):
+                model.step(view[~held], y[~held], taught)
     for model, view in zip(models, views):
         model.calibrate(view[check], y[check])
     return models[0], models[1]
 
 
-META = ["source", "lang", "n_chars"]
-
-
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    share = size / max(rows.count(), 1)
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000))
-
-
-def _features(docs: DataFrame, keep: Sequence[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Both views of a bounded sample of documents, and its other columns."""
-    found = tb.annotate(docs, "features array<double>", lambda block: [
-        pa.array(list(text_features(block)), pa.list_(pa.float64()))], ["doc_id", *META, *keep]).collect()
-    found.sort(key=lambda r: [(x is not None, x or 0) for x in r])  # so that the order of rows changes nothing
-    text = np.array([r["features"] for r in found]).reshape(-1, TEXT_FEATURES)
-    return text, metadata_features(*([r[c] for r in found] for c in META)), [np.array([r[c] for r in found]) for c in keep]
-
-
-def fit(docs: DataFrame, labels: DataFrame, labelled: int = 6000, pool: int = 6000) -> tuple[Logistic, Logistic] | None:
+def fit(docs: DataFrame, labels: DataFrame, labelled: int = 6000) -> tuple[Logistic, Logistic] | None:
     """Co-trains on labels (doc_id, quality 0 or 1); None if one of the classes has no label."""
-    known = _sample(labels.where("quality IN (0, 1)").select("doc_id", "quality"), labelled)
-    text, meta, (y,) = _features(docs.join(F.broadcast(known), "doc_id"), ["quality"])  # bounded by `labelled`
+    ensure_checkpoint_dir(docs.sparkSession)
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    share = min(1.0, labelled / max(known.count(), 1))
+    known = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = (_features(docs.join(F.broadcast(known), "doc_id"), ["doc_id", "quality"])
+            .groupBy("doc_id").agg(F.min(F.struct("quality", *VIEWS)).alias("seen")).select("doc_id", "seen.*")
+            .collect())  # one row per id, so bounded by `labelled`
+    rows.sort(key=lambda r: [(x is not None, x or 0) for x in r])  # so that the order of rows changes nothing
+    y = np.array([r["quality"] for r in rows], float)
     if len(set(y.tolist())) < 2:
         return None
-    pool_text, pool_meta, _ = _features(_sample(docs, pool), [])
-    return co_train((text, meta), y.astype(float), (pool_text, pool_meta))
+    views = (np.array([r["features"] for r in rows], float), metadata_features(*(np.array([r[c] for r in rows]) for c in VIEWS[1:])))
+    held = np.array([crc32(str(r["doc_id"]).encode()) % 4 == 0 for r in rows])
+    others = _features(docs.join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti"), []).checkpoint()
+    return co_train(views, y, held, others)
+
+
+META = ["source", "lang", "n_chars"]
 
 
 def score(docs: DataFrame, models: tuple[Logistic, Logistic] | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -131,6 +131,23 @@ def test_quality_of_held_out_documents(spark, sf001, odd_docs):
     assert {r.quality_score for r in quality_views.score(docs.limit(5), None).collect()} == {0.5}
 
 
+def test_quality_learns_from_every_unlabelled_document(spark):
+    # made up for the test: the labels know one source only, the others show their quality in the text alone
+    good, bad = "The river runs past the old mill, and people walk there. ", "BUY $$$ ### 99 | WIN | %%% 77 "
+    rows = [(i, (good if i % 2 else bad) * (1 + i % 3), "seen" if i < 400 else ("clean" if i % 2 else "spam"), "en", 50) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long").repartition(5)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    text, metadata = quality_views.fit(docs, labels)
+    others = docs.where("doc_id >= 400")
+    seen = quality_views.score(others, (text, metadata), ["doc_id", "source"]).groupBy("source").agg(F.avg("metadata_odds")).collect()
+    learned = dict(map(tuple, seen))
+    sums = quality_views.taught_sums(quality_views._features(others, []), (text, metadata), (text, metadata))
+    assert sums[1][0][0] == sums[1][1][0] == 800
+    assert metadata.weights[quality_views.crc32(b"clean") % quality_views.SOURCES] > 0.1
+    assert metadata.weights[quality_views.crc32(b"spam") % quality_views.SOURCES] < -0.1
+    assert learned["clean"] >= learned["spam"]
+
+
 def test_licence_notices_and_mere_mentions(spark):
     # made up for the test
     rows = [(1, "Some text.\nReleased under the MIT License."), (2, "Data under CC BY-SA 4.0."), (3, "My licence plate is red."),
