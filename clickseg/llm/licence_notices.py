@@ -4,11 +4,12 @@ Lines that go on in the next one are joined, so that a wrapped notice is one par
 paragraph that has a general licence word, or a term that the examples of only one licence
 family have, is described by its words and word pairs; a multinomial logistic regression,
 trained on notices built from the templates and texts below and on other sentences, gives
-each licence family a probability. A notice whose best family stays below the level that held-out notices
-of known families reach is reported as `unknown`. The share of a family template's word
-pairs that the paragraph repeats then confirms the prediction or leaves it unconfirmed.
+each licence family a probability. A notice whose best family stays below a level is reported as
+`unknown`; the level is the one that best parts held-out notices of the known families from notices
+of other licences. The share of a whole notice's word pairs that the paragraph repeats then confirms
+the prediction or leaves it unconfirmed, so naming a licence is not enough.
 
-Equal paragraphs are classified once, however many documents have them. A null or empty text
+The texts are searched once. Equal paragraphs are classified once, however many documents have them. A null or empty text
 has no paragraph. Rows that repeat an id and text are reported as often as they occur; other
 columns are not read.
 """
@@ -24,6 +25,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickseg.session import ensure_checkpoint_dir
+
 # the licences of each family as notices name them
 NAMES = {
     "mit": ["the MIT License", "the MIT license (MIT)", "MIT"],
@@ -36,6 +39,7 @@ NAMES = {
     "cc-by": ["CC BY 4.0", "the Creative Commons Attribution 4.0 International License", "CC-BY-4.0"],
     "cc-by-sa": ["CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike 4.0 License", "CC-BY-SA-3.0"],
     "cc-by-nc": ["CC BY-NC 4.0", "the Creative Commons Attribution-NonCommercial 4.0 License", "CC BY-NC-SA 4.0"],
+    "isc": ["the ISC License", "the ISC license (ISC)", "ISC"],
     "public-domain": ["CC0 1.0", "the Unlicense", "the public domain", "the CC0 Public Domain Dedication"],
 }
 # how notices introduce a licence
@@ -45,6 +49,21 @@ TEMPLATES = [
     "Available under {}. See the LICENSE file.", "SPDX-License-Identifier: {}", "License: {}",
     "The text of this page is made available under {}; additional terms may apply.",
 ]
+# the same in German, French and Spanish, with the licences' short names
+SHORT_NAMES = {
+    "mit": ["MIT"], "apache": ["Apache 2.0", "Apache"], "gpl": ["GPL", "GPLv3", "GNU GPL"], "lgpl": ["LGPL"], "agpl": ["AGPL"],
+    "bsd": ["BSD"], "mpl": ["MPL 2.0"], "cc-by": ["CC BY 4.0"], "cc-by-sa": ["CC BY-SA 4.0"], "cc-by-nc": ["CC BY-NC 4.0"], "isc": ["ISC"],
+}
+FOREIGN_TEMPLATES = [
+    "Lizenziert unter der {}-Lizenz.", "Veröffentlicht unter der {}-Lizenz.", "Dieses Werk steht unter der Lizenz {}.",
+    "Publié sous licence {}.", "Distribué sous la licence {}.", "Publicado bajo la licencia {}.", "Distribuido bajo licencia {}.",
+]
+# licences of no family above, to learn from which probability on a family is to be believed
+OTHER_LICENCES = [
+    "the Eclipse Public License, version 2.0", "the Boost Software License 1.0", "the zlib License", "the Artistic License 2.0",
+    "the European Union Public Licence, version 1.2", "the SIL Open Font License, version 1.1", "the Open Database License",
+    "the Microsoft Public License", "the Academic Free License, version 3.0", "the Python Software Foundation License",
+]
 # how the licences' own texts and standard headers begin
 TEXTS = {
     "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -52,6 +71,9 @@ TEXTS = {
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
             "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
             "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies.",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"],
     "apache": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
             "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
@@ -76,6 +98,12 @@ MENTIONS = [
     "The licensed electrician arrived late.", "She is licensed to practise medicine in two states.", "An unlicensed taxi stopped at the corner.",
     "The patent was licensed to a rival company.", "MIT researchers built a robot.", "He studied physics at MIT.",
 ]
+# sentences that speak of a licence by its name
+TALK = [
+    "{} is older than most others.", "The article compares {} with its rivals.", "Many people prefer {} to other licences.",
+    "What does {} allow?", "Lawyers have written much about {}, says the author.", "The talk explained {} to students.",
+    "{} was written long ago.", "They argued about {} for hours.",
+]
 # sentences on other matters, in words that notices have too
 OTHERS = [
     "Sooner or later the public will hear of it.", "The public was not admitted to the general meeting.", "Version 2 of the plan is available to any person.",
@@ -87,7 +115,7 @@ WORD = r"([a-z0-9]+(?:[.+-][a-z0-9]+)*)"
 WRAPPED_FROM = 40  # characters
 NONE, UNKNOWN, ALL_RIGHTS = "none", "unknown", "all-rights-reserved"
 # words of notices whatever their family, so that unknown licences are found too
-CUES = r"(?i:licen[cs]e|copyright|rights reserved|public domain|creative commons)|\b(?:CC0|CC[ -]BY|A?L?GPL|MPL-)"
+CUES = r"(?i:licen[cs]e|lizenz|licencia|copyright|rights reserved|public domain|creative commons)|\b(?:CC0|CC[ -]BY|A?L?GPL|MPL-)"
 
 
 def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
@@ -123,6 +151,9 @@ class Model:
 def examples() -> list[dict]:
     rows = [{"family": family, "text": template.format(name)}
             for family, names in NAMES.items() for name in names for template in TEMPLATES]
+    rows += [{"family": family, "text": template.format(name)}
+             for family, names in SHORT_NAMES.items() for name in names for template in FOREIGN_TEMPLATES]
+    rows += [{"family": NONE, "text": talk.format(name)} for names in NAMES.values() for name in names for talk in TALK]
     rows += [{"family": family, "text": text} for family, texts in TEXTS.items() for text in texts for _ in range(4)]
     rows += [{"family": ALL_RIGHTS, "text": text} for text in RESERVED for _ in range(4)]
     rows += [{"family": NONE, "text": text} for text in MENTIONS + OTHERS for _ in range(2)]
@@ -146,8 +177,14 @@ def family_cues(families: dict[str, set[str]]) -> str:
     return "|".join(f"{letter}(?:{'|'.join(rests)})" for letter, rests in letters.items())
 
 
+def believed_from(known: list[float], strange: list[float]) -> float:
+    """The level that the largest share of `known` reaches and of `strange` does not."""
+    right = lambda level: sum(p >= level for p in known) / len(known) + sum(p < level for p in strange) / max(len(strange), 1)
+    return max(sorted(known), key=right)
+
+
 def fit(spark: SparkSession) -> Model:
-    """Trains on four fifths of the examples and takes the level of belief from the rest."""
+    """Trains on four fifths of the examples; takes the level of belief from the rest and from notices of other licences."""
     rows = examples()
     classes = sorted({row["family"] for row in rows})
     rows = [row | {"label": float(classes.index(row["family"]))} for row in rows]
@@ -162,10 +199,12 @@ def fit(spark: SparkSession) -> Model:
     model = Model(classes, learned.interceptVector.toArray().tolist(),
                   {term: weights[:, i].tolist() for i, term in enumerate(vocabulary.vocabulary)}, 0.0,
                   rf"\b(?:{own})\b")
-    held = classify(table.where("held").select(F.col("text").alias("paragraph"), "family").distinct(), model)
-    right = held.where("predicted = family").select("probability").toPandas()["probability"]
+    strange = _table(spark, [{"family": UNKNOWN, "text": t.format(name)} for name in OTHER_LICENCES for t in TEMPLATES], "family: string, text: string")
+    judged = classify(table.where("held").select("family", "text").union(strange).distinct().withColumnRenamed("text", "paragraph"), model)
+    rows = judged.where((F.col("predicted") != NONE) & F.col("family").isin(UNKNOWN, F.col("predicted"))).select("family", "probability").collect()
     table.unpersist()
-    model.level = float(right.quantile(0.02)) * 0.9
+    model.level = believed_from([r["probability"] for r in rows if r["family"] != UNKNOWN],
+                                [r["probability"] for r in rows if r["family"] == UNKNOWN])
     return model
 
 
@@ -183,19 +222,27 @@ def classify(paragraphs: DataFrame, model: Model) -> DataFrame:
     best = F.array_max(F.array(*[F.struct(F.col(n).alias("odds"), F.lit(c).alias("family"))
                                  for n, c in zip(names, model.classes)]))
     total = sum((F.exp(F.col(n) - F.col("best.odds")) for n in names), F.lit(0.0))
-    return (sums.withColumn("best", best).withColumn("probability", 1 / total).withColumn("own", terms(F.col("paragraph")))
-            .select("paragraph", *others, F.col("best.family").alias("predicted"), "probability",
-                    _similarity(F.col("own"), F.col("best.family")).alias("similarity")))
+    judged = sums.select("paragraph", *others, best.alias("best"), *names)
+    return (judged.withColumn("probability", 1 / total).withColumn("predicted", F.col("best.family"))
+            .join(F.broadcast(_table(spark, notices(), "predicted: string, notices: array<array<string>>")), "predicted", "left")
+            .select("paragraph", *others, "predicted", "probability",
+                    _similarity(terms(F.col("paragraph")), F.col("notices")).alias("similarity")))
+
+
+def notices() -> list[dict]:
+    """The word pairs of every whole notice of each family."""
+    whole: dict[str, list[str]] = {family: list(texts) for family, texts in TEXTS.items()} | {ALL_RIGHTS: ["All rights reserved"]}
+    for names, templates in ((NAMES, TEMPLATES), (SHORT_NAMES, FOREIGN_TEMPLATES)):
+        for family, own in names.items():
+            whole.setdefault(family, []).extend(template.format(name) for name in own for template in templates)
+    return [{"predicted": family, "notices": [[t for t in constant_terms(text) if " " in t] for text in texts]}
+            for family, texts in whole.items()]
 
 
-def _similarity(own: Column, family: Column) -> Column:
-    """The largest share of the terms of a name or text of the family that is among `own`."""
-    out = F.lit(0.0)
-    known = {name: texts + TEXTS.get(name, []) for name, texts in NAMES.items()}
-    for name, texts in {**known, ALL_RIGHTS: ["All rights reserved"]}.items():
-        shares = [F.size(F.array_intersect(own, F.lit(t))) / len(t) for t in map(constant_terms, texts)]
-        out = F.when(family == name, F.greatest(*shares, F.lit(0.0))).otherwise(out)
-    return out
+def _similarity(own: Column, known: Column) -> Column:
+    """The largest share of the word pairs of a `known` notice that is among `own`."""
+    shares = F.transform(known, lambda pairs: F.size(F.array_intersect(own, pairs)) / F.size(pairs))
+    return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
 def paragraphs(text: Column) -> Column:
@@ -228,9 +275,10 @@ def may_be_notice(text: Column, model: Model) -> Column:
 
 def find_notices(docs: DataFrame, model: Model, confirmed_from: float = 0.8) -> DataFrame:
     """doc_id, line, paragraph, family, probability, similarity and confirmed for every licence notice."""
+    ensure_checkpoint_dir(docs.sparkSession)
     found = (docs.where(may_be_notice(F.col("text"), model))
              .select("doc_id", F.inline(paragraphs(F.col("text"))).alias("line", "paragraph"))
-             .where(may_be_notice(F.col("paragraph"), model)))
+             .where(may_be_notice(F.col("paragraph"), model)).checkpoint())  # so that the texts are searched once
     judged = classify(found.select("paragraph").distinct(), model).where(F.col("predicted") != NONE)
     family = F.when(F.col("probability") >= model.level, F.col("predicted")).otherwise(UNKNOWN)
     return (found.join(judged, "paragraph")

@@ -170,3 +170,29 @@ def test_licence_notices_without_a_general_cue_and_wrapped_ones(spark):
     found = licence_notices.find_notices(docs, licence_notices.fit(spark)).collect()
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [
         (1, 0, "apache"), (2, 0, "mit"), (3, 0, "bsd"), (4, 2, "lgpl"), (5, 0, "bsd"), (6, 0, "mit"), (6, 1, "apache")]
+
+
+def test_licence_notices_confirmed_and_in_other_words(spark):
+    # made up for the test: sentences that are in none of the templates
+    notices = {
+        "mit": ["Lizenziert unter der MIT-Lizenz.", "All code in this folder is licensed under the MIT License.", "The tool is released under MIT."],
+        "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided"],
+        "apache": ["Our samples are distributed under the Apache License, Version 2.0.", "Ce logiciel est publié sous licence Apache 2.0."],
+        "cc-by-sa": ["Photos on this site are licensed under CC BY-SA 4.0, unless stated."],
+        "gpl": ["The game is released under GPLv3 and comes with its maps."],
+        "unknown": ["This work is licensed under the Sleepycat License."]}
+    mentions = ["The MIT License is older than the Apache License, says the article.", "Students asked why GPL-3.0 was written at all.",
+                "Is the Apache License better for a small firm?", "He read the Mozilla Public License on the train."]
+    texts = [(family, text) for family, own in notices.items() for text in own] + [(None, text) for text in mentions]
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, (_, text) in enumerate(texts)], "doc_id long, text string, family string, line int")
+    model = licence_notices.fit(spark)
+    found = {r.doc_id: r for r in licence_notices.find_notices(docs, model).collect()}
+    for i, (family, text) in enumerate(texts):
+        if family is None:
+            assert i not in found or not found[i].confirmed, text
+        else:
+            assert found[i].family == family, (text, found[i])
+            assert found[i].confirmed == (family != "unknown"), (text, found[i])
+    assert licence_notices.find_notices(docs.limit(0), model).count() == 0
+    long = spark.createDataFrame([(1, "word " * 200_000 + "\n\nReleased under the MIT License.")], "doc_id long, text string")
+    assert [r.family for r in licence_notices.find_notices(long, model).collect()] == ["mit"]
