@@ -1,24 +1,29 @@
 """Nearest-centre segment models: scoring, training and storage.
 
 A segment model is a small table of centres. Assigning users never joins
-them with it: the centres (their number is checked) become literals of one
-projection that computes every distance and keeps the nearest with
-`array_min` over (distance, cluster) structs, so ties go to the smaller
-cluster and the user rows are never shuffled.
+them with it: up to FEW centres become literals of one projection that
+computes every distance and keeps the nearest with `array_min` over
+(distance, cluster) structs. More centres (their number is checked) go to
+the tasks as a grid that gives each point a few candidates. Either way ties
+go to the smaller cluster and the user rows are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickseg.functions.geometry import euclidean
+from clickseg.operators.centre_grid import CentreGrid
 from clickseg.session import ensure_checkpoint_dir
 
 COORDS = ("pc1", "pc2", "pc3")
 MAX_CENTRES = 10_000
+FEW = 100
 
 
 def load_centres(model: DataFrame, coords: Sequence[str] = COORDS) -> list[tuple[int, list[float]]]:
@@ -32,12 +37,29 @@ def load_centres(model: DataFrame, coords: Sequence[str] = COORDS) -> list[tuple
 
 def nearest(centres: Sequence[tuple[int, Sequence[float]]], coords: Sequence[str] = COORDS):
     """Struct column (distance, cluster) of the nearest centre."""
+    if len(centres) > FEW:
+        return _nearest_by_grid(centres, coords)
     options = [F.struct(euclidean([F.col(c) for c in coords], [F.lit(x) for x in centre]).alias("distance"),
                         F.lit(cluster).alias("cluster"))
                for cluster, centre in centres]
     return F.array_min(F.array(*options))
 
 
+def _nearest_by_grid(centres: Sequence[tuple[int, Sequence[float]]], coords: Sequence[str]):
+    clusters, places = zip(*centres)
+
+    @F.pandas_udf("distance double, cluster int")
+    def search(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        grid = CentreGrid(clusters, places)
+        for batch in columns:
+            distance, cluster = grid.nearest(np.column_stack([c.to_numpy(float) for c in batch]))
+            yield pd.DataFrame({"distance": distance, "cluster": cluster})
+
+    found = search(*[F.col(c).cast("double") for c in coords])
+    missing = F.greatest(*[F.col(c).isNull() for c in coords])
+    return F.struct(F.when(~missing, found["distance"]).alias("distance"), found["cluster"].alias("cluster"))
+
+
 def assign_segments(pts: DataFrame, model: DataFrame, id_col: str = "user_id",
                     coords: Sequence[str] = COORDS) -> DataFrame:
     """(id, cluster, distance) of every point's nearest model centre."""

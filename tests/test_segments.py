@@ -42,6 +42,24 @@ def test_assign_ties_to_smaller_cluster(spark):
     assert out[2][1] == pytest.approx(0.1)
 
 
+def test_many_centres_give_the_nearest_one(spark):
+    # made up for the test: clumps, exact ties on a lattice, far, missing and infinite points
+    draw = np.random.default_rng(3)
+    lattice = np.stack(np.meshgrid(*[np.arange(6.0)] * 3), axis=-1).reshape(-1, 3)
+    centres = np.r_[lattice, draw.normal(2, 0.01, (500, 3)), draw.normal(0, 300, (300, 3)), lattice[:5]]
+    places = np.r_[lattice[:100] + 0.5, draw.normal(2, 0.02, (500, 3)), draw.normal(0, 400, (500, 3)), draw.normal(0, 1e7, (50, 3)), centres[:50]]
+    clusters = draw.permutation(len(centres))
+    model = spark.createDataFrame([(int(c), *map(float, x)) for c, x in zip(clusters, centres)], "cluster int, pc1 double, pc2 double, pc3 double")
+    rows = [(i, *map(float, x)) for i, x in enumerate(places)] + [(-1, None, 0.0, 0.0), (-2, float("inf"), 0.0, 0.0)]
+    pts = spark.createDataFrame(rows, "user_id bigint, pc1 double, pc2 double, pc3 double").repartition(3)
+    out = {r.user_id: (r.distance, r.cluster) for r in SG.assign_segments(pts, model).collect()}
+    assert out.pop(-1) == (None, 0) and out.pop(-2) == (float("inf"), 0)
+    gaps = places[:, None, :] - centres[None]
+    apart = np.sqrt(gaps[..., 0] ** 2 + gaps[..., 1] ** 2 + gaps[..., 2] ** 2)
+    want = {i: min(zip(map(float, row), map(int, clusters))) for i, row in enumerate(apart)}
+    assert out == want
+
+
 def test_scoring_reuses_the_saved_model(spark, sf001, scratch_dir):
     features, centres = read_table(spark, sf001, "user_features"), read_table(spark, sf001, "segment_model")
     first = scoring.scoring_job(features, centres, scratch_dir)
