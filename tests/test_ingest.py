@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from clickseg.plans import ingest as IN
-from clickseg.sources.tables import read_table
+from clickseg.sources.tables import RAW_EVENTS_SCHEMA, read_table
 from clickseg.sources.versions import latest, publish, read_latest
 from tests.oracle import assert_same, rows_of
 
@@ -70,3 +71,22 @@ def test_rows_that_share_a_load_time_or_come_with_an_earlier_one_are_not_lost(sp
     IN.feed_append(spark, store, both.where(late))
     grown = IN.feed_append(spark, store, both).drop("loaded_at")
     assert rows_of(grown) == rows_of(IN.feed_append(spark, whole, both).drop("loaded_at"))
+
+
+def test_the_store_is_compared_once_with_all_loads(spark, odd, scratch_dir, monkeypatch):
+    feed, reads = read_table(spark, odd, "event_feed"), []
+    read = IN.read_versions
+    monkeypatch.setattr(IN, "read_versions", lambda *args: reads.append(args) or read(*args))
+    IN.init_event_store(read_table(spark, odd, "shop_events"), f"{scratch_dir}/store")
+    assert len(IN.feed_loads(feed)) > 2
+    IN.feed_append(spark, f"{scratch_dir}/store", feed)
+    assert len(reads) == 2  # for the comparison and for the result
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_stored_events_are_found_by_all_columns(spark, monkeypatch, few):
+    monkeypatch.setattr(IN, "FEW_HASHES", few)
+    rows = [("t", "view", 1, None, None, "b", 1.0, 3, "s"), ("t", "view", 1, None, None, "B", 1.0, 3, "s"), (None, None, 1, None, None, None, None, None, None)]
+    events, stored = (spark.createDataFrame(r, RAW_EVENTS_SCHEMA) for r in (rows, [rows[0], rows[2], rows[2]]))
+    IN.ensure_checkpoint_dir(spark)
+    assert [tuple(r) for r in IN.not_stored(events, stored).collect()] == rows[1:2]
