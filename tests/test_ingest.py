@@ -90,3 +90,10 @@ def test_stored_events_are_found_by_all_columns(spark, monkeypatch, few):
     events, stored = (spark.createDataFrame(r, RAW_EVENTS_SCHEMA) for r in (rows, [rows[0], rows[2], rows[2]]))
     IN.ensure_checkpoint_dir(spark)
     assert [tuple(r) for r in IN.not_stored(events, stored).collect()] == rows[1:2]
+
+
+def test_each_date_is_written_by_few_tasks(spark, odd, scratch_dir):
+    raw = IN.read_events(spark, f"{odd}/shop_events.parquet").repartition(6)
+    IN.events_ingest(raw, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine")
+    clean = read_latest(spark, f"{scratch_dir}/clean")
+    assert len(clean.inputFiles()) == clean.select("event_date").distinct().count()
