@@ -1,9 +1,12 @@
 import hashlib
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickseg.operators import evaluation as EV
+from clickseg.operators import events as EVENTS
+from clickseg.operators import reports as R
 from clickseg.operators.events import sample_events
 from clickseg.sources.tables import read_table
 from tests.oracle import rows_of
@@ -41,3 +44,12 @@ def test_evaluation_sample_uses_md5_rule(spark):
         return int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16)
     want = sorted(sorted((h(i), i) for i, *_, c in rows if c != -1)[:1000])
     assert got == sorted(i for _, i in want)
+
+
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_only_repeated_rows_are_grouped(spark, monkeypatch, few):
+    monkeypatch.setattr(EVENTS, "FEW_HASHES", few)
+    rows = spark.createDataFrame([(i, None if i % 2 else "a") for i in range(2000)] + [(7, None)] * 3 + [(8, "a")], "n long, t string")
+    assert EVENTS.repeated_hashes(rows, ["n", "t"]).count() == 2
+    assert sorted(tuple(r) for r in R.duplicate_rows(rows).collect()) == [(7, None, 4), (8, "a", 2)]
+    assert rows_of(sample_events(rows, 1.0, 42, ["n", "t"])) == rows_of(rows)
