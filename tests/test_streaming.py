@@ -88,3 +88,19 @@ def test_segment_assignment_equals_batch_scoring(spark, odd, scratch_dir):
     want = {r.user_id: r.cluster for r in batch.collect()}
     have = {r.user_id: r.cluster for r in got.collect()}
     assert have == want and len(have) > 0
+
+
+def test_segment_assignment_reads_its_state_once(spark, odd, scratch_dir, monkeypatch):
+    from clickseg.plans.scoring import fit_scoring_model, score_users
+    centres = read_table(spark, odd, "segment_model")
+    plans = []
+
+    def scored(features, *model):
+        plans.append(features._jdf.queryExecution().withCachedData().toString())
+        return score_users(features, *model)
+
+    monkeypatch.setattr(FD, "score_users", scored)
+    land(spark, odd, f"{scratch_dir}/landing", 0, 1)
+    FD.segment_assignment(spark, FD.feed_stream(spark, f"{scratch_dir}/landing/*"), fit_scoring_model(read_table(spark, odd, "user_features")),
+                          centres, f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    assert plans and all("InMemoryRelation" in p for p in plans)
