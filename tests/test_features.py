@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,13 @@ def test_families_agree_with_the_fused_table(spark, odd):
         assert [attached[uid][c] for c in cat_cols] == [row[c] for c in cat_cols]
 
 
+def test_pairs_of_user_and_category_hold_no_statistics(spark):
+    ev = FE.prepare_events(FE.valid_events(fixture_events(spark)))
+    plan = FE.user_statistics(ev, [10])._jdf.queryExecution().sparkPlan().toString()
+    by_pair = [line for line in plan.splitlines() if re.search(r"Aggregate\(keys=\[user_id#\w+, category_id#\w+\]", line)]
+    assert by_pair and all("functions=[]" in line for line in by_pair)
+
+
 def test_zscore_columns(spark):
     from clickseg.operators.scaling import zscore_columns
     df = spark.createDataFrame([(1, 1.0, 5.0), (2, 3.0, 5.0)], "id bigint, a double, b double")
