@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clickseg.functions.timeparse import parse_event_time
 from clickseg.operators import features as FE
 from clickseg.sources.tables import RAW_EVENTS_SCHEMA, read_table
 from tests.oracle import assert_same
@@ -120,6 +121,24 @@ def test_pairs_of_user_and_category_hold_no_statistics(spark):
     assert by_pair and all("functions=[]" in line for line in by_pair)
 
 
+def test_latest_time_parses_each_time_once(spark):
+    latest = spark.range(1).select(FE.latest_time(fixture_events(spark)).alias("t"))
+    assert latest.select(F.col("t").cast("string")).first()[0] == "2024-01-03 00:10:00"
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
+def test_impossible_times_are_null_in_any_time_zone(spark):
+    texts = {"2024-02-29 23:59:59 UTC": 1709251199, "1969-12-31 23:59:59 UTC": -1, "2025-03-09 02:30:00 UTC": 1741487400,
+             "2025-02-30 00:00:00 UTC": None, "2025-01-01 24:00:00 UTC": None, "2025-01-01 00:60:00 UTC": None,
+             "2025-01-01 00:00:60 UTC": None, "2025-00-01 00:00:00 UTC": None, "2025-01-01 00:00:00": None, "": None, None: None}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_event_time(F.col("t")).cast("long").alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {r.t: r.s for r in rows} == texts
+
+
 def test_zscore_columns(spark):
     from clickseg.operators.scaling import zscore_columns
     df = spark.createDataFrame([(1, 1.0, 5.0), (2, 3.0, 5.0)], "id bigint, a double, b double")
